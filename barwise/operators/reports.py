@@ -73,24 +73,19 @@ PIVOT_MEASURES = ("avg_open", "avg_close", "avg_daily_return", "sum_daily_return
 def yearly_ticker_pivot(returns: DataFrame, tickers: Sequence[str]) -> DataFrame:
     """One row per year, one column per ticker and measure (``AAPL_avg_open``...).
 
-    The ticker list is an argument: the output width grows with it, so a
-    caller chooses the universe to lay out. Each cell is a conditional
-    aggregate computed in one pass, with a partial step before the shuffle.
-    A year without bars for a ticker gives NULLs.
+    The ticker list is an argument. The output width grows with it, so the
+    caller chooses the universe to lay out; ``yearly_ticker_measures`` holds
+    the same values in long form for any universe. With the values given,
+    Spark skips its discovery job and aggregates by (year, ticker) first, then
+    folds the tickers into columns. A year without bars for a ticker gives
+    NULLs.
     """
-    t = F.col("ticker")
-    cells = []
-    for sym in tickers:
-        hit = t == F.lit(sym)
-        cells += [
-            F.avg(F.when(hit, F.col("open"))).alias(f"{sym}_avg_open"),
-            F.avg(F.when(hit, F.col("close"))).alias(f"{sym}_avg_close"),
-            F.avg(F.when(hit, F.col("daily_return"))).alias(f"{sym}_avg_daily_return"),
-            F.sum(F.when(hit, F.col("daily_return"))).alias(f"{sym}_sum_daily_return"),
-            F.sum(F.when(hit, F.col("volume"))).cast("long").alias(f"{sym}_sum_volume"),
-            F.avg(F.when(hit, F.col("volume"))).alias(f"{sym}_avg_volume"),
-        ]
-    return returns.groupBy(period_column("year")).agg(*cells)
+    return (returns.groupBy(period_column("year")).pivot("ticker", list(tickers)).agg(
+        F.avg("open").alias("avg_open"), F.avg("close").alias("avg_close"),
+        F.avg("daily_return").alias("avg_daily_return"),
+        F.sum("daily_return").alias("sum_daily_return"),
+        F.sum("volume").cast("long").alias("sum_volume"),
+        F.avg("volume").alias("avg_volume")))
 
 
 def ticker_scorecard(returns: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -64,3 +65,14 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def scratch_path(spark: SparkSession, name: str) -> str:
+    """A fresh output location under the session's shared checkpoint folder.
+
+    Jobs that must write and read back (exports, quarantine tables, state)
+    use it when the caller names no location; it lives on the storage the
+    cluster shares, never on one machine's disk.
+    """
+    base = ensure_checkpoint_dir(spark).rstrip("/")
+    return f"{base}/barwise-{name}-{uuid.uuid4().hex[:12]}"
