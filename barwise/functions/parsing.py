@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 # Plain decimal number: optional sign, digits, optional fraction; no separators or exponent.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
+# Decimal number as a machine writes it, optionally with an exponent (6.95E-4).
+FLOAT_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 # Plain integer: optional sign and digits only.
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 
@@ -45,3 +47,10 @@ def parse_long(c: str | Column) -> Column:
     """
     text = _col(c)
     return F.when(text.rlike(INTEGER_PATTERN), text.try_cast("long"))
+
+
+def parse_double(c: str | Column) -> Column:
+    """Decimal text, exponent allowed, to double; for values written by a
+    machine (CSV hand-offs), where ``6.95E-4`` is a valid number."""
+    text = _col(c)
+    return F.when(text.rlike(FLOAT_PATTERN), text.try_cast("double"))

@@ -49,8 +49,8 @@ def validate_bars(raw_history: DataFrame, key: str = "record_id",
 def route_records(checked: DataFrame, valid_path: str, quarantine_path: str,
                   mode: str = "overwrite", key: str = "record_id",
                   stamps: tuple[str, ...] = ()) -> None:
-    """Write valid records as typed bars and rejected ones, with raw text and
-    reason, to the quarantine table.
+    """Write valid records as typed bars and rejected ones, with their typed
+    fields, raw text and reason, to the quarantine table.
 
     ``checked`` is checkpointed first, so the source is scanned and
     de-duplicated once and both tables come from the same rows.
@@ -60,5 +60,6 @@ def route_records(checked: DataFrame, valid_path: str, quarantine_path: str,
     raw_cols = [c for c in checked.columns if c.startswith("raw_")]
     (checked.where(F.col("status") == "valid").select(*typed_cols)
      .write.mode(mode).parquet(valid_path))
-    (checked.where(F.col("status") == "rejected").select(key, *stamps, *raw_cols, "reason")
+    (checked.where(F.col("status") == "rejected")
+     .select(*typed_cols, *raw_cols, "reason")
      .write.mode(mode).parquet(quarantine_path))

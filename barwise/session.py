@@ -21,9 +21,13 @@ RECOMMENDED_CONF = {
 
 def build_session(master: str = "local[*]", app_name: str = "barwise",
                   shuffle_partitions: int | None = None,
-                  extra_conf: dict[str, str] | None = None) -> SparkSession:
+                  extra_conf: dict[str, str] | None = None,
+                  driver_memory: str = "12g") -> SparkSession:
     """Create (or reuse) a session with the recommended settings."""
     builder = SparkSession.builder.master(master).appName(app_name)
+    if master.startswith("local"):
+        # In local mode the driver JVM runs every task; give it room.
+        builder = builder.config("spark.driver.memory", driver_memory)
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
     if shuffle_partitions is not None:
