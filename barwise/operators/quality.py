@@ -41,7 +41,8 @@ def validate_bars(raw_history: DataFrame, key: str = "record_id",
     Raw fields are kept as ``raw_<name>`` so a quarantined record can be
     inspected exactly as delivered.
     """
-    raw = distinct_records(raw_history, key)
+    text = [c for c in BAR_TEXT_FIELDS if c in raw_history.columns]
+    raw = distinct_records(raw_history, key, [key, *stamps, *text])
     raw_cols = [F.col(c).alias(f"raw_{c}") for c in BAR_TEXT_FIELDS if c in raw.columns]
     return with_status(raw.select(key, *stamps, *typed_fields(), *raw_cols))
 

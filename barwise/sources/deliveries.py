@@ -82,15 +82,20 @@ def typed_fields() -> list:
     ]
 
 
-def distinct_records(raw: DataFrame, key: str) -> DataFrame:
-    """Keep one copy of each record.
+def distinct_records(raw: DataFrame, key: str, columns: list[str] | None = None) -> DataFrame:
+    """Keep one copy of each record, projected to ``columns`` (key included).
 
-    Copies share every column, so any one may stay. ``dropDuplicates`` is a
-    hash aggregate with a map-side partial step: copies collapse inside each
+    A record delivered twice repeats with every column equal, so the distinct
+    rows of any projection that contains the key are exactly one row per key.
+    ``distinct`` is a hash aggregate on the row itself, with no aggregate
+    buffers, and it has a map-side partial step. Copies collapse inside each
     input split before the shuffle, so even a record copied a great many times
     sends at most one row per split to its reducer.
     """
-    return raw.dropDuplicates([key])
+    cols = list(columns) if columns else list(raw.columns)
+    if key not in cols:
+        cols = [key, *cols]
+    return raw.select(*cols).distinct()
 
 
 def typed_bars(raw_history: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -100,11 +105,12 @@ def typed_bars(raw_history: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     records stay, so ``(ticker, date)`` may repeat. ``keep`` names raw columns
     to carry along unchanged (e.g. ``exchange``, ``source_file``).
     """
-    raw = distinct_records(raw_history, "record_id")
+    raw = distinct_records(raw_history, "record_id", ["record_id", *TYPED_BAR_COLUMNS, *keep])
     return raw.select("record_id", *typed_fields(), *keep)
 
 
 def typed_updates(raw_updates: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One typed bar line per distinct ``update_id``, with its delivery stamps."""
-    raw = distinct_records(raw_updates, "update_id")
-    return raw.select("update_id", "batch_id", "received_at", *typed_fields(), *keep)
+    stamps = ["update_id", "batch_id", "received_at"]
+    raw = distinct_records(raw_updates, "update_id", [*stamps, *TYPED_BAR_COLUMNS, *keep])
+    return raw.select(*stamps, *typed_fields(), *keep)
