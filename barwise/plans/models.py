@@ -82,18 +82,21 @@ def price_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def _encoded(rows: DataFrame, formula_text: str) -> DataFrame:
     stage = ml.formula_stage(formula_text)
     encoded = stage.fit(rows).transform(rows)
-    return encoded.select("record_id", "date", "ticker", ml.as_array("features").alias("features"),
-                          "label")
+    return encoded.select("record_id", "date", "ticker", "features", "label")
 
 
 def return_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The return model's label and features (ticker indicators and ticker
-    interactions), with the vector given as an array."""
+    interactions).
+
+    The vector stays an MLlib sparse vector: its width grows with the number
+    of tickers (four slots per ticker), while each row fills only a few.
+    """
     return _encoded(return_rows(spark, data_dir), RETURN_FORMULA)
 
 
 def price_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The price model's label and features, with the vector given as an array."""
+    """The price model's label and features, as a sparse vector."""
     return _encoded(price_rows(spark, data_dir), PRICE_FORMULA)
 
 

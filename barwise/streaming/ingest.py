@@ -17,22 +17,40 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from barwise.operators.quality import validate_bars
-from barwise.sources.deliveries import RAW_UPDATES_SCHEMA
+from barwise.sources.deliveries import BAR_TEXT_FIELDS, RAW_UPDATES_SCHEMA
 
 TYPED_LINE_COLUMNS = ["update_id", "batch_id", "received_at", "date", "open", "high", "low",
                       "close", "volume", "ticker"]
 
-
-def _existing_ids(spark: SparkSession, path: str, batch_ids: list) -> DataFrame | None:
+VALID_SCHEMA = T.StructType([
+    T.StructField("update_id", T.LongType()), T.StructField("received_at", T.TimestampType()),
+    T.StructField("date", T.DateType()), T.StructField("open", T.DoubleType()),
+    T.StructField("high", T.DoubleType()), T.StructField("low", T.DoubleType()),
+    T.StructField("close", T.DoubleType()), T.StructField("volume", T.LongType()),
+    T.StructField("ticker", T.StringType()), T.StructField("batch_id", T.LongType()),
+])
+QUARANTINE_SCHEMA = T.StructType(
+    VALID_SCHEMA.fields[:-1]
+    + [T.StructField(f"raw_{c}", T.StringType()) for c in BAR_TEXT_FIELDS]
+    + [T.StructField("reason", T.StringType()), VALID_SCHEMA.fields[-1]])
+
+
+def read_sink(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A sink table with its declared schema; empty when nothing was written."""
     try:
-        table = spark.read.parquet(path)
+        return spark.read.schema(schema).parquet(path)
     except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return None
+            return spark.createDataFrame([], schema)
         raise
+
+
+def _existing_ids(spark: SparkSession, path: str, schema: T.StructType, batch_ids: list) -> DataFrame:
+    table = read_sink(spark, path, schema)
     return table.where(F.col("batch_id").isin(batch_ids)).select("update_id")
 
 
@@ -46,10 +64,8 @@ def ingest_micro_batch(batch: DataFrame, valid_path: str, quarantine_path: str)
         if not batch_ids:
             return
         fresh = checked
-        for path in (valid_path, quarantine_path):
-            seen = _existing_ids(spark, path, batch_ids)
-            if seen is not None:
-                fresh = fresh.join(seen, "update_id", "left_anti")
+        for path, schema in ((valid_path, VALID_SCHEMA), (quarantine_path, QUARANTINE_SCHEMA)):
+            fresh = fresh.join(_existing_ids(spark, path, schema, batch_ids), "update_id", "left_anti")
         fresh = fresh.persist()
         raw_cols = [c for c in fresh.columns if c.startswith("raw_")]
         (fresh.where(F.col("status") == "valid").select(*TYPED_LINE_COLUMNS)
@@ -84,9 +100,9 @@ def start_bar_ingest(spark: SparkSession, landing_dir: str, valid_path: str, qua
 
 def ingested_lines(spark: SparkSession, valid_path: str, quarantine_path: str) -> DataFrame:
     """Every ingested line with its status and reason, from both tables."""
-    valid = spark.read.parquet(valid_path).select(
+    valid = read_sink(spark, valid_path, VALID_SCHEMA).select(
         *TYPED_LINE_COLUMNS, F.lit("valid").alias("status"),
         F.lit(None).cast("string").alias("reason"))
-    rejected = spark.read.parquet(quarantine_path).select(
+    rejected = read_sink(spark, quarantine_path, QUARANTINE_SCHEMA).select(
         *TYPED_LINE_COLUMNS, F.lit("rejected").alias("status"), "reason")
     return valid.unionByName(rejected).select(*TYPED_LINE_COLUMNS, "status", "reason")
