@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from barwise.operators import models as ml
 from barwise.operators import returns as return_ops
 from barwise.plans import tables
+from barwise.plans.tables import DATE_VOLUME_TICKER
 from barwise.plans.bars import TYPED_BARS_CTE
 
 ASSEMBLE_FEATURES_SQL = "WITH " + TYPED_BARS_CTE + """
@@ -65,7 +66,7 @@ PRICE_FORMULA = ml.formula("open", ml.PRICE_NUMERIC, ml.PRICE_CROSSED)
 
 def return_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ticker-day report rows with every return-model input present."""
-    report = return_ops.ticker_day_report(tables.returns(spark, data_dir))
+    report = return_ops.ticker_day_report(tables.returns(spark, data_dir, DATE_VOLUME_TICKER))
     cols = ["daily_return", *ml.RETURN_NUMERIC, "ticker"]
     return ml.complete_rows(report, cols).select("record_id", "date", *cols)
 
@@ -130,14 +131,14 @@ def train_test_split(spark: SparkSession, data_dir: str, seed: int = 2020) -> Da
 def elastic_net_one_feature(spark: SparkSession, data_dir: str) -> DataFrame:
     """Opening price on closing price alone: n, slope, intercept, RMSE, R^2."""
     s = ml.PRICE_SETTINGS
-    return ml.one_feature_fit(tables.bars(spark, data_dir), "close", "open", s.reg_param,
+    return ml.one_feature_fit(tables.bars(spark, data_dir, ("open", "close")), "close", "open", s.reg_param,
                               s.elastic_net_param)
 
 
 def one_feature_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-row predictions and residuals of the one-feature fit."""
     s = ml.PRICE_SETTINGS
-    bars = tables.bars(spark, data_dir)
+    bars = tables.bars(spark, data_dir, ("open", "close"))
     _, slope, intercept = ml.one_feature_coefficients(bars, "close", "open", s.reg_param,
                                                       s.elastic_net_param)
     scored = ml.one_feature_predictions(bars, "close", "open", slope or 0.0, intercept or 0.0)

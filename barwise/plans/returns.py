@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from barwise.operators import reports
 from barwise.operators import returns as ops
 from barwise.plans import tables
+from barwise.plans.tables import DATE_ONLY, DATE_TICKER, DATE_VOLUME_TICKER, TICKER_ONLY
 from barwise.plans.bars import TYPED_BARS_CTE
 
 _RETURN_WINDOW = ("PARTITION BY ticker ORDER BY daily_return DESC NULLS LAST, date ASC NULLS FIRST, "
@@ -106,78 +107,78 @@ def _order_by(df: DataFrame, *cols) -> DataFrame:
 
 def running_avg_return(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per ticker, running mean of returns in return order."""
-    df = tables.returns(spark, data_dir).select("record_id", "ticker", "date", "daily_return")
+    df = tables.returns(spark, data_dir, DATE_TICKER).select("record_id", "ticker", "date", "daily_return")
     return ops.with_return_order_stats(df, ("avg",))
 
 
 def running_max_return(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per ticker, running maximum of returns in return order (the ticker's best)."""
-    df = tables.returns(spark, data_dir).select("record_id", "ticker", "date", "daily_return")
+    df = tables.returns(spark, data_dir, DATE_TICKER).select("record_id", "ticker", "date", "daily_return")
     return ops.with_return_order_stats(df, ("max",))
 
 
 def running_min_return(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per ticker, running minimum of returns in return order (the row's own)."""
-    df = tables.returns(spark, data_dir).select("record_id", "ticker", "date", "daily_return")
+    df = tables.returns(spark, data_dir, DATE_TICKER).select("record_id", "ticker", "date", "daily_return")
     return ops.with_return_order_stats(df, ("min",))
 
 
 def cumulative_return(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per ticker, running sum of returns in date order."""
-    df = tables.returns(spark, data_dir).select("record_id", "ticker", "date", "daily_return")
+    df = tables.returns(spark, data_dir, DATE_TICKER).select("record_id", "ticker", "date", "daily_return")
     return ops.with_cumulative_return(df)
 
 
 def ticker_day_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bar with its ticker's running return statistics, newest first."""
-    return ops.newest_first(ops.ticker_day_report(tables.returns(spark, data_dir)))
+    return ops.newest_first(ops.ticker_day_report(tables.returns(spark, data_dir, DATE_VOLUME_TICKER)))
 
 
 def top_returns(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` highest daily returns across all stocks."""
-    return ops.top_returns(tables.returns(spark, data_dir), k)
+    return ops.top_returns(tables.returns(spark, data_dir, DATE_VOLUME_TICKER), k)
 
 
 def lowest_return(spark: SparkSession, data_dir: str, k: int = 1) -> DataFrame:
     """The ``k`` lowest daily returns across all stocks."""
-    return ops.lowest_return(tables.returns(spark, data_dir), k)
+    return ops.lowest_return(tables.returns(spark, data_dir, DATE_TICKER), k)
 
 
 def lowest_cumulative_return(spark: SparkSession, data_dir: str, text: str = "GOOG",
                              k: int = 5) -> DataFrame:
     """For tickers containing ``text``, the days of lowest cumulative return."""
-    return ops.lowest_cumulative_return(tables.returns(spark, data_dir), text, k)
+    return ops.lowest_cumulative_return(tables.returns(spark, data_dir, DATE_VOLUME_TICKER), text, k)
 
 
 def returns_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Market-day summary, best average return first."""
-    return _order_by(reports.returns_by_date(tables.returns(spark, data_dir)),
+    return _order_by(reports.returns_by_date(tables.returns(spark, data_dir, DATE_ONLY)),
                      F.col("average_daily_return").desc_nulls_last(),
                      F.col("date").asc_nulls_first())
 
 
 def returns_by_year_ticker(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return statistics per calendar year and ticker."""
-    return _order_by(reports.returns_by_period_ticker(tables.returns(spark, data_dir), "year"),
+    return _order_by(reports.returns_by_period_ticker(tables.returns(spark, data_dir, DATE_TICKER), "year"),
                      F.col("year").asc_nulls_first(), F.col("avg_daily_return").desc_nulls_last())
 
 
 def returns_by_quarter_ticker(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return statistics per quarter of the year (all years pooled) and ticker."""
-    return _order_by(reports.returns_by_period_ticker(tables.returns(spark, data_dir), "quarter"),
+    return _order_by(reports.returns_by_period_ticker(tables.returns(spark, data_dir, DATE_TICKER), "quarter"),
                      F.col("quarter").asc_nulls_first(),
                      F.col("avg_daily_return").desc_nulls_last())
 
 
 def returns_by_ticker(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole-history return profile per ticker, best maximum first."""
-    return _order_by(reports.returns_by_ticker(tables.returns(spark, data_dir)),
+    return _order_by(reports.returns_by_ticker(tables.returns(spark, data_dir, TICKER_ONLY)),
                      F.col("max_daily_return").desc_nulls_last())
 
 
 def yearly_ticker_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six yearly measures per ticker, in long form."""
-    return reports.yearly_ticker_measures(tables.returns(spark, data_dir))
+    return reports.yearly_ticker_measures(tables.returns(spark, data_dir, DATE_VOLUME_TICKER))
 
 
 def yearly_ticker_pivot(spark: SparkSession, data_dir: str,
@@ -189,7 +190,7 @@ def yearly_ticker_pivot(spark: SparkSession, data_dir: str,
     dictionary, not by the bars. Collecting it to lay out the columns is the
     one driver-side step, and it holds ticker names only.
     """
-    returns = tables.returns(spark, data_dir)
+    returns = tables.returns(spark, data_dir, DATE_VOLUME_TICKER)
     if tickers is None:
         known = tables.profiles(spark, data_dir).select("ticker")
         present = known.join(returns.select("ticker").distinct(), "ticker", "left_semi")
@@ -199,11 +200,11 @@ def yearly_ticker_pivot(spark: SparkSession, data_dir: str,
 
 def top_market_days(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` days with the best average return across all stocks."""
-    by_date = reports.returns_by_date(tables.returns(spark, data_dir))
+    by_date = reports.returns_by_date(tables.returns(spark, data_dir, DATE_ONLY))
     return ops.top_k(by_date, [F.col("average_daily_return").desc_nulls_last(),
                                F.col("date").asc_nulls_first()], k)
 
 
 def return_quantiles_by_ticker(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate quartiles of each ticker's daily returns."""
-    return reports.return_quantiles_by_ticker(tables.returns(spark, data_dir))
+    return reports.return_quantiles_by_ticker(tables.returns(spark, data_dir, TICKER_ONLY))

@@ -21,6 +21,14 @@ from barwise.sources.deliveries import (
 )
 
 
+# Typed columns a report reads besides open and close (projected at the scan).
+DATE_ONLY = ("date",)
+TICKER_ONLY = ("ticker",)
+DATE_TICKER = ("date", "ticker")
+DATE_VOLUME = ("date", "volume")
+DATE_VOLUME_TICKER = ("date", "volume", "ticker")
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Path of table ``name`` inside ``data_dir``."""
     return os.path.join(data_dir, f"{name}.parquet")
@@ -38,9 +46,9 @@ def profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_company_profiles(spark, table_path(data_dir, "company_profiles"))
 
 
-def bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed bars, one per distinct record."""
-    return typed_bars(raw_history(spark, data_dir))
+def bars(spark: SparkSession, data_dir: str, columns: tuple[str, ...] | None = None) -> DataFrame:
+    """Typed bars, one per distinct record (all typed columns, or ``columns``)."""
+    return typed_bars(raw_history(spark, data_dir), columns=columns)
 
 
 def updates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,6 +56,9 @@ def updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return typed_updates(raw_updates(spark, data_dir))
 
 
-def returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed bars with their intraday return."""
-    return with_daily_return(bars(spark, data_dir))
+def returns(spark: SparkSession, data_dir: str, columns: tuple[str, ...] | None = None) -> DataFrame:
+    """Typed bars with their intraday return (``columns`` limits the typed
+    columns; open and close are always read)."""
+    if columns is not None:
+        columns = tuple(dict.fromkeys(("open", "close", *columns)))
+    return with_daily_return(bars(spark, data_dir, columns))

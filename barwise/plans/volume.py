@@ -12,6 +12,7 @@ from barwise.operators import returns as return_ops
 from barwise.operators import volume as ops
 from barwise.operators.lookup import ticker_descriptions
 from barwise.plans import tables
+from barwise.plans.tables import DATE_TICKER, DATE_VOLUME, DATE_VOLUME_TICKER
 from barwise.plans.bars import TYPED_BARS_CTE
 from barwise.plans.returns import TICKER_DAY_CTE
 
@@ -134,7 +135,7 @@ FROM freq GROUP BY 1, 2 ORDER BY year ASC NULLS FIRST, avg_trading_frequency DES
 
 
 def _volume_input(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tables.returns(spark, data_dir).select("record_id", "ticker", "date", "volume")
+    return tables.returns(spark, data_dir, DATE_VOLUME_TICKER).select("record_id", "ticker", "date", "volume")
 
 
 def running_avg_volume(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,7 +168,7 @@ def volume_report(spark: SparkSession, data_dir: str) -> DataFrame:
     Only the running mean return of the ticker-day report is needed here, so
     the date-order pass for the cumulative return is skipped.
     """
-    base = tables.returns(spark, data_dir).select(
+    base = tables.returns(spark, data_dir, DATE_VOLUME_TICKER).select(
         "record_id", "date", "open", "close", "daily_return", "volume", "ticker")
     report = return_ops.with_return_order_stats(base, ("avg",))
     return ops.volume_day_report(report, tables.profiles(spark, data_dir))
@@ -203,40 +204,40 @@ def top_volume_days(spark: SparkSession, data_dir: str, k: int = 10) -> DataFram
 
 def ticker_description(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each traded ticker with its company description or the fallback."""
-    return ticker_descriptions(tables.bars(spark, data_dir), tables.profiles(spark, data_dir))
+    return ticker_descriptions(tables.bars(spark, data_dir, ("ticker",)), tables.profiles(spark, data_dir))
 
 
 def ticker_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole-history profile per ticker with its description, best maximum first."""
     from barwise.operators.lookup import with_description
 
-    card = reports.ticker_scorecard(tables.returns(spark, data_dir))
+    card = reports.ticker_scorecard(tables.returns(spark, data_dir, DATE_TICKER))
     return with_description(card, tables.profiles(spark, data_dir)).orderBy(
         F.col("max_daily_return").desc_nulls_last())
 
 
 def volume_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Market volume per day, highest mean volume first."""
-    out = reports.volume_by_date(tables.returns(spark, data_dir))
+    out = reports.volume_by_date(tables.returns(spark, data_dir, DATE_VOLUME))
     return out.orderBy(F.col("_avg_volume_exact").desc_nulls_last()).drop("_avg_volume_exact")
 
 
 def volume_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Market volume per month of the year, highest mean volume first."""
-    out = reports.volume_by_month(tables.returns(spark, data_dir))
+    out = reports.volume_by_month(tables.returns(spark, data_dir, DATE_VOLUME))
     return out.orderBy(F.col("_avg_volume_exact").desc_nulls_last()).drop("_avg_volume_exact")
 
 
 def busiest_months(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """The ``k`` months of the year with the highest mean volume per bar."""
-    out = reports.volume_by_month(tables.returns(spark, data_dir))
+    out = reports.volume_by_month(tables.returns(spark, data_dir, DATE_VOLUME))
     return return_ops.top_k(out, [F.col("_avg_volume_exact").desc_nulls_last(),
                                   F.col("month").asc_nulls_first()], k).drop("_avg_volume_exact")
 
 
 def volume_by_quarter_ticker(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume per quarter of the year and ticker."""
-    return reports.volume_by_quarter_ticker(tables.returns(spark, data_dir)).orderBy(
+    return reports.volume_by_quarter_ticker(tables.returns(spark, data_dir, DATE_VOLUME_TICKER)).orderBy(
         F.col("quarter").asc_nulls_first(), F.col("avg_volume").desc_nulls_last())
 
 

@@ -69,17 +69,13 @@ def read_company_profiles(spark: SparkSession, path: str, fmt: str = "parquet")
     return _read(spark, path, PROFILE_SCHEMA, fmt)
 
 
-def typed_fields() -> list:
-    """The typed bar columns as expressions over the raw text columns."""
-    return [
-        parse_date("date").alias("date"),
-        parse_price("open").alias("open"),
-        parse_price("high").alias("high"),
-        parse_price("low").alias("low"),
-        parse_price("close").alias("close"),
-        parse_long("volume").alias("volume"),
-        F.col("ticker").alias("ticker"),
-    ]
+def typed_fields(columns=None) -> list:
+    """The typed bar columns (all, or those named) as expressions over the raw
+    text columns."""
+    parsers = {"date": parse_date, "open": parse_price, "high": parse_price, "low": parse_price,
+               "close": parse_price, "volume": parse_long, "ticker": F.col}
+    names = [c for c in TYPED_BAR_COLUMNS if columns is None or c in columns]
+    return [parsers[c](c).alias(c) for c in names]
 
 
 def distinct_records(raw: DataFrame, key: str, columns: list[str] | None = None) -> DataFrame:
@@ -98,15 +94,19 @@ def distinct_records(raw: DataFrame, key: str, columns: list[str] | None = None)
     return raw.select(*cols).distinct()
 
 
-def typed_bars(raw_history: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def typed_bars(raw_history: DataFrame, keep: tuple[str, ...] = (),
+               columns: tuple[str, ...] | None = None) -> DataFrame:
     """One typed bar per distinct ``record_id``.
 
     Malformed text becomes NULL and no row is dropped for a NULL. Restated
     records stay, so ``(ticker, date)`` may repeat. ``keep`` names raw columns
-    to carry along unchanged (e.g. ``exchange``, ``source_file``).
+    to carry along unchanged (e.g. ``exchange``, ``source_file``). ``columns``
+    limits the typed columns to those a report needs. The projection sits
+    below the de-duplication, so the scan reads only those columns.
     """
-    raw = distinct_records(raw_history, "record_id", ["record_id", *TYPED_BAR_COLUMNS, *keep])
-    return raw.select("record_id", *typed_fields(), *keep)
+    names = [c for c in TYPED_BAR_COLUMNS if columns is None or c in columns]
+    raw = distinct_records(raw_history, "record_id", ["record_id", *names, *keep])
+    return raw.select("record_id", *typed_fields(names), *keep)
 
 
 def typed_updates(raw_updates: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
