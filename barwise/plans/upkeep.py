@@ -238,3 +238,29 @@ def incremental_ticker_report(spark: SparkSession, data_dir: str,
     reopened = TickerReportStore(spark, store_root)
     reopened.run(updates)
     return reopened.report()
+
+
+RESTATED_BARS_SQL = "WITH " + TYPED_BARS_CTE + """
+SELECT ticker, date, count(*) AS n_versions, max(record_id) AS kept_record_id,
+  arg_max(close, record_id) AS kept_close, min(close) AS min_close, max(close) AS max_close,
+  min(volume) AS min_volume, max(volume) AS max_volume
+FROM bars WHERE ticker IS NOT NULL AND date IS NOT NULL
+GROUP BY ticker, date HAVING count(*) > 1"""
+
+
+def restated_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audit of restated history: every (ticker, date) delivered as more than
+    one distinct record, with the number of versions, the version the merge
+    keeps (the largest record_id) and the spread of close and volume.
+
+    One partial aggregate per key, so a key with many versions is combined
+    before the shuffle.
+    """
+    bars = tables.bars(spark, data_dir, ("date", "close", "volume", "ticker"))
+    keyed = bars.where(F.col("ticker").isNotNull() & F.col("date").isNotNull())
+    return (keyed.groupBy("ticker", "date").agg(
+        F.count(F.lit(1)).alias("n_versions"), F.max("record_id").alias("kept_record_id"),
+        F.max_by("close", "record_id").alias("kept_close"), F.min("close").alias("min_close"),
+        F.max("close").alias("max_close"), F.min("volume").alias("min_volume"),
+        F.max("volume").alias("max_volume"))
+        .where(F.col("n_versions") > 1))

@@ -11,10 +11,12 @@ from barwise.operators import reports
 from barwise.operators import returns as return_ops
 from barwise.operators import volume as ops
 from barwise.operators.lookup import ticker_descriptions
+from barwise.operators.returns import with_daily_return
 from barwise.plans import tables
 from barwise.plans.tables import DATE_TICKER, DATE_VOLUME, DATE_VOLUME_TICKER
 from barwise.plans.bars import TYPED_BARS_CTE
 from barwise.plans.returns import TICKER_DAY_CTE
+from barwise.sources.deliveries import typed_bars
 
 _VOLUME_WINDOW = ("PARTITION BY ticker ORDER BY volume DESC NULLS LAST, date ASC NULLS FIRST, "
                   "record_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW")
@@ -253,3 +255,25 @@ def frequency_by_year_ticker(spark: SparkSession, data_dir: str) -> DataFrame:
     freq = ops.with_trading_frequency(volume_report(spark, data_dir))
     return reports.frequency_by_period_ticker(freq, "year").orderBy(
         F.col("year").asc_nulls_first(), F.col("avg_trading_frequency").desc_nulls_last())
+
+
+# Typed bars keeping the listing venue, in DuckDB.
+_VENUE_BARS_CTE = TYPED_BARS_CTE.replace("    ticker\n  FROM raw_once",
+                                         "    ticker, exchange\n  FROM raw_once")
+
+VENUE_MONTHLY_VOLUME_SQL = "WITH " + _VENUE_BARS_CTE + """
+SELECT exchange, CAST(date_trunc('month', date) AS DATE) AS month, count(*) AS n_bars,
+  CAST(sum(volume) AS BIGINT) AS sum_volume, avg(daily_return) AS avg_daily_return
+FROM returns GROUP BY 1, 2"""
+
+
+def venue_monthly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trading activity per listing venue and calendar month: bar count, total
+    volume and mean return. A venue that lists a large share of all bars is
+    combined inside each task before the shuffle (partial aggregation)."""
+    typed = typed_bars(tables.raw_history(spark, data_dir), keep=("exchange",),
+                       columns=("date", "open", "close", "volume"))
+    return with_daily_return(typed).groupBy(
+        "exchange", F.trunc("date", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("n_bars"), F.sum("volume").cast("long").alias("sum_volume"),
+        F.avg("daily_return").alias("avg_daily_return"))
