@@ -73,19 +73,16 @@ PIVOT_MEASURES = ("avg_open", "avg_close", "avg_daily_return", "sum_daily_return
 def yearly_ticker_pivot(returns: DataFrame, tickers: Sequence[str]) -> DataFrame:
     """One row per year, one column per ticker and measure (``AAPL_avg_open``...).
 
-    The ticker list is an argument. The output width grows with it, so the
-    caller chooses the universe to lay out; ``yearly_ticker_measures`` holds
-    the same values in long form for any universe. With the values given,
-    Spark skips its discovery job and aggregates by (year, ticker) first, then
-    folds the tickers into columns. A year without bars for a ticker gives
-    NULLs.
+    The measures are aggregated once in long form (one row per year and
+    ticker, with a partial step before the shuffle). Only that small table is
+    then folded into columns, so the wide step never touches the bars. The
+    ticker list is an argument: the output width grows with it, so the caller
+    chooses the universe to lay out; ``yearly_ticker_measures`` holds the same
+    values for any universe. A year without bars for a ticker gives NULLs.
     """
-    return (returns.groupBy(period_column("year")).pivot("ticker", list(tickers)).agg(
-        F.avg("open").alias("avg_open"), F.avg("close").alias("avg_close"),
-        F.avg("daily_return").alias("avg_daily_return"),
-        F.sum("daily_return").alias("sum_daily_return"),
-        F.sum("volume").cast("long").alias("sum_volume"),
-        F.avg("volume").alias("avg_volume")))
+    long = yearly_ticker_measures(returns)
+    return long.groupBy("year").pivot("ticker", list(tickers)).agg(
+        *[F.first(m).alias(m) for m in PIVOT_MEASURES])
 
 
 def ticker_scorecard(returns: DataFrame) -> DataFrame:
