@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barwise.functions.numeric import intraday_return_pct, round_half_up
+from barwise.operators.ordering import report_head
 from barwise.operators.running import RunningAgg, running_aggregates
 
 def return_order() -> list[Column]:
@@ -89,7 +90,7 @@ def newest_first(report: DataFrame) -> DataFrame:
 def top_k(df: DataFrame, order: list[Column], k: int) -> DataFrame:
     """The first ``k`` rows in ``order``; Spark plans it as a per-partition top-k
     followed by a merge, never a full sort."""
-    return df.orderBy(*order).limit(k)
+    return report_head(df, order, k)
 
 
 def _tie_break() -> list[Column]:

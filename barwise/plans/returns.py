@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from barwise.operators import reports
 from barwise.operators import returns as ops
+from barwise.operators.ordering import sort_desc, sort_period_then_measure
 from barwise.plans import tables
 from barwise.plans.tables import DATE_ONLY, DATE_TICKER, DATE_VOLUME_TICKER, TICKER_ONLY
 from barwise.plans.bars import TYPED_BARS_CTE
@@ -101,10 +102,6 @@ ORDER BY average_daily_return DESC NULLS LAST, date ASC NULLS FIRST
 LIMIT 10"""
 
 
-def _order_by(df: DataFrame, *cols) -> DataFrame:
-    return df.orderBy(*cols)
-
-
 def running_avg_return(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per ticker, running mean of returns in return order."""
     df = tables.returns(spark, data_dir, DATE_TICKER).select("record_id", "ticker", "date", "daily_return")
@@ -152,28 +149,27 @@ def lowest_cumulative_return(spark: SparkSession, data_dir: str, text: str = "GO
 
 def returns_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Market-day summary, best average return first."""
-    return _order_by(reports.returns_by_date(tables.returns(spark, data_dir, DATE_ONLY)),
-                     F.col("average_daily_return").desc_nulls_last(),
-                     F.col("date").asc_nulls_first())
+    return sort_desc(reports.returns_by_date(tables.returns(spark, data_dir, DATE_ONLY)),
+                     "average_daily_return", F.col("date").asc_nulls_first())
 
 
 def returns_by_year_ticker(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return statistics per calendar year and ticker."""
-    return _order_by(reports.returns_by_period_ticker(tables.returns(spark, data_dir, DATE_TICKER), "year"),
-                     F.col("year").asc_nulls_first(), F.col("avg_daily_return").desc_nulls_last())
+    by_year = reports.returns_by_period_ticker(tables.returns(spark, data_dir, DATE_TICKER), "year")
+    return sort_period_then_measure(by_year, "year", "avg_daily_return")
 
 
 def returns_by_quarter_ticker(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return statistics per quarter of the year (all years pooled) and ticker."""
-    return _order_by(reports.returns_by_period_ticker(tables.returns(spark, data_dir, DATE_TICKER), "quarter"),
-                     F.col("quarter").asc_nulls_first(),
-                     F.col("avg_daily_return").desc_nulls_last())
+    by_quarter = reports.returns_by_period_ticker(tables.returns(spark, data_dir, DATE_TICKER),
+                                                  "quarter")
+    return sort_period_then_measure(by_quarter, "quarter", "avg_daily_return")
 
 
 def returns_by_ticker(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole-history return profile per ticker, best maximum first."""
-    return _order_by(reports.returns_by_ticker(tables.returns(spark, data_dir, TICKER_ONLY)),
-                     F.col("max_daily_return").desc_nulls_last())
+    return sort_desc(reports.returns_by_ticker(tables.returns(spark, data_dir, TICKER_ONLY)),
+                     "max_daily_return")
 
 
 def yearly_ticker_measures(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from barwise.operators import reports
 from barwise.operators import returns as return_ops
 from barwise.operators import volume as ops
 from barwise.operators.lookup import ticker_descriptions
+from barwise.operators.ordering import sort_desc, sort_period_then_measure
 from barwise.operators.returns import with_daily_return
 from barwise.plans import tables
 from barwise.plans.tables import DATE_TICKER, DATE_VOLUME, DATE_VOLUME_TICKER
@@ -178,13 +179,12 @@ def volume_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def volume_day_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bars with running volume statistics and descriptions, busiest first."""
-    return volume_report(spark, data_dir).orderBy(F.col("average_volume").desc_nulls_last())
+    return sort_desc(volume_report(spark, data_dir), "average_volume")
 
 
 def trading_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per bar trading-frequency figure, largest first."""
-    return ops.with_trading_frequency(volume_report(spark, data_dir)).orderBy(
-        F.col("trading_frequency").desc_nulls_last())
+    return sort_desc(ops.with_trading_frequency(volume_report(spark, data_dir)), "trading_frequency")
 
 
 def _tie_break():
@@ -214,20 +214,19 @@ def ticker_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     from barwise.operators.lookup import with_description
 
     card = reports.ticker_scorecard(tables.returns(spark, data_dir, DATE_TICKER))
-    return with_description(card, tables.profiles(spark, data_dir)).orderBy(
-        F.col("max_daily_return").desc_nulls_last())
+    return sort_desc(with_description(card, tables.profiles(spark, data_dir)), "max_daily_return")
 
 
 def volume_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Market volume per day, highest mean volume first."""
     out = reports.volume_by_date(tables.returns(spark, data_dir, DATE_VOLUME))
-    return out.orderBy(F.col("_avg_volume_exact").desc_nulls_last()).drop("_avg_volume_exact")
+    return sort_desc(out, "_avg_volume_exact").drop("_avg_volume_exact")
 
 
 def volume_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Market volume per month of the year, highest mean volume first."""
     out = reports.volume_by_month(tables.returns(spark, data_dir, DATE_VOLUME))
-    return out.orderBy(F.col("_avg_volume_exact").desc_nulls_last()).drop("_avg_volume_exact")
+    return sort_desc(out, "_avg_volume_exact").drop("_avg_volume_exact")
 
 
 def busiest_months(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
@@ -239,22 +238,22 @@ def busiest_months(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
 
 def volume_by_quarter_ticker(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume per quarter of the year and ticker."""
-    return reports.volume_by_quarter_ticker(tables.returns(spark, data_dir, DATE_VOLUME_TICKER)).orderBy(
-        F.col("quarter").asc_nulls_first(), F.col("avg_volume").desc_nulls_last())
+    by_quarter = reports.volume_by_quarter_ticker(tables.returns(spark, data_dir, DATE_VOLUME_TICKER))
+    return sort_period_then_measure(by_quarter, "quarter", "avg_volume")
 
 
 def frequency_by_quarter_ticker(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trading-frequency statistics per quarter of the year and ticker."""
     freq = ops.with_trading_frequency(volume_report(spark, data_dir))
-    return reports.frequency_by_period_ticker(freq, "quarter").orderBy(
-        F.col("quarter").asc_nulls_first(), F.col("avg_trading_frequency").desc_nulls_last())
+    return sort_period_then_measure(reports.frequency_by_period_ticker(freq, "quarter"),
+                                    "quarter", "avg_trading_frequency")
 
 
 def frequency_by_year_ticker(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trading-frequency statistics per calendar year and ticker."""
     freq = ops.with_trading_frequency(volume_report(spark, data_dir))
-    return reports.frequency_by_period_ticker(freq, "year").orderBy(
-        F.col("year").asc_nulls_first(), F.col("avg_trading_frequency").desc_nulls_last())
+    return sort_period_then_measure(reports.frequency_by_period_ticker(freq, "year"),
+                                    "year", "avg_trading_frequency")
 
 
 # Typed bars keeping the listing venue, in DuckDB.
