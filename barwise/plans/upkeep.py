@@ -189,9 +189,12 @@ class TickerReportStore:
         self._log(step, first, last, "staged")
         self._finish(step, first, last)
 
-    def run(self, typed_updates: DataFrame, until_batch: int | None = None) -> int:
-        """Apply every pending batch up to ``until_batch`` (all when None) as one
-        step, after finishing any staged step. Returns the last applied batch."""
+    def run(self, typed_updates: DataFrame, until_batch: int | None = None,
+            batches_per_step: int | None = None) -> int:
+        """Apply every pending batch up to ``until_batch`` (all when None),
+        after finishing any staged step. Batches go in ``batch_id`` order,
+        ``batches_per_step`` at a time (all pending ones in one step when None).
+        Progress is logged per step. Returns the last applied batch."""
         step, committed, pending = self.state()
         if pending:
             self._finish(pending["step"], pending["first_batch"], pending["last_batch"])
@@ -200,11 +203,15 @@ class TickerReportStore:
         window = typed_updates.where(F.col("batch_id") > start)
         if until_batch is not None:
             window = window.where(F.col("batch_id") <= until_batch)
-        bounds = window.agg(F.min("batch_id").alias("lo"), F.max("batch_id").alias("hi")).first()
-        if bounds.lo is None:
+        # One row per pending delivery day: a calendar-sized list.
+        ids = [r.batch_id for r in window.select("batch_id").distinct().orderBy("batch_id").collect()]
+        if not ids:
             return start
-        self.apply(typed_updates, bounds.lo, bounds.hi)
-        return bounds.hi
+        size = batches_per_step or len(ids)
+        for i in range(0, len(ids), size):
+            chunk = ids[i:i + size]
+            self.apply(typed_updates, chunk[0], chunk[-1])
+        return ids[-1]
 
     def report(self) -> DataFrame:
         return self.spark.read.parquet(self._path("report")).select(*REPORT_COLUMNS)

@@ -100,3 +100,21 @@ def test_store_resumes_after_stop_and_equals_full_recompute(spark, history, upda
                 assert got[key][col] == value, (key, col)
     with pytest.raises(ValueError):
         again.apply(updates, 3, 3)
+
+
+def test_batch_by_batch_equals_one_step(spark, history, updates, out_dir):
+    one = TickerReportStore(spark, out_dir + "/one", num_buckets=3)
+    one.initialize(history)
+    one.run(updates)
+    each = TickerReportStore(spark, out_dir + "/each", num_buckets=3)
+    each.initialize(history)
+    assert each.run(updates, batches_per_step=1) == 3
+    assert each.state()[0] == 5  # the initial step plus one step per batch
+    a, b = as_dict(one.report()), as_dict(each.report())
+    assert a.keys() == b.keys()
+    for key, row in a.items():
+        for col, value in row.items():
+            if isinstance(value, float):
+                assert b[key][col] == pytest.approx(value, rel=1e-9), (key, col)
+            else:
+                assert b[key][col] == value, (key, col)
