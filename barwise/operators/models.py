@@ -153,8 +153,8 @@ class ModelRun:
     metrics: DataFrame
 
 
-def fit_and_score(rows: DataFrame, pipeline: Pipeline, keys: Sequence[str] = ("record_id", "date",
-                                                                           "ticker")) -> ModelRun:
+def fit_and_score(rows: DataFrame, pipeline: Pipeline,
+                  keys: Sequence[str] = ("record_id", "date", "ticker")) -> ModelRun:
     """Fit on all rows and score them."""
     rows = materialize(rows)
     model = pipeline.fit(rows)

@@ -173,8 +173,7 @@ def price_vector_run(spark: SparkSession, data_dir: str) -> ml.ModelRun:
     rows = ml.with_label(rows, "open").select("record_id", "date", "ticker", "high", "low",
                                               "close", "label")
     pipeline = ml.vector_pipeline(["high", "low", "close"], "open", ml.VECTOR_SETTINGS)
-    run = ml.fit_and_score(rows, pipeline, keys=("record_id", "date", "ticker", "features"))
-    return run
+    return ml.fit_and_score(rows, pipeline, keys=("record_id", "date", "ticker", "features"))
 
 
 def return_model(spark: SparkSession, data_dir: str) -> DataFrame:

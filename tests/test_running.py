@@ -99,3 +99,16 @@ def test_row_count_preserved(spark, blocks):
     assert out.count() == 500
     last = out.where(F.col("id") == 0).first()
     assert last.c == 500 and last.s == sum(range(500))
+
+
+def test_result_does_not_depend_on_input_partitioning(spark):
+    rng = random.Random(3)
+    rows = [(i, rng.choice(["A", "B", None]), float(rng.randint(-3, 3))) for i in range(600)]
+    df = spark.createDataFrame(rows, "id long, g string, v double")
+    order = [F.col("v").desc_nulls_last(), F.col("id").asc()]
+    base = {r.id: (r.s, r.c) for r in running_aggregates(df, "g", order, AGGS, 4).collect()}
+    for parts in (1, 13):
+        again = running_aggregates(df.repartition(parts), "g", order, AGGS, 7).collect()
+        for r in again:
+            assert r.c == base[r.id][1]
+            assert math.isclose(r.s, base[r.id][0], rel_tol=1e-12, abs_tol=1e-12)
