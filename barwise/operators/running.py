@@ -67,6 +67,14 @@ def _agg_fn(kind: str):
     return {"sum": F.sum, "count": F.count, "max": F.max, "min": F.min}[kind]
 
 
+def number_blocks(df: DataFrame, group: str, order: Sequence[Column], num_blocks: int) -> DataFrame:
+    """Rows of ``df`` with ``_rb_block``: the index of their contiguous range of
+    (group, order), checkpointed so that every later read sees the same blocks.
+    Blocks have similar row counts whatever the group sizes."""
+    ranged = df.repartitionByRange(num_blocks, F.col(group).asc_nulls_first(), *order)
+    return materialize(ranged.withColumn(_BLOCK, F.spark_partition_id()))
+
+
 def running_aggregates(df: DataFrame, group: str, order: Sequence[Column],
                        aggs: Sequence[RunningAgg], num_blocks: int | None = None) -> DataFrame:
     """Add running aggregates per ``group`` along ``order``.
@@ -85,9 +93,7 @@ def running_aggregates(df: DataFrame, group: str, order: Sequence[Column],
         for kind, name in _partial_names(agg).items():
             partials[name] = (kind, agg.column)
 
-    g = F.col(group)
-    keyed = materialize(df.repartitionByRange(num_blocks, g.asc_nulls_first(), *order)
-                        .withColumn(_BLOCK, F.spark_partition_id()))
+    keyed = number_blocks(df, group, order, num_blocks)
 
     in_block = (Window.partitionBy(group, _BLOCK).orderBy(*order)
                 .rowsBetween(Window.unboundedPreceding, Window.currentRow))

@@ -112,3 +112,21 @@ def test_result_does_not_depend_on_input_partitioning(spark):
         for r in again:
             assert r.c == base[r.id][1]
             assert math.isclose(r.s, base[r.id][0], rel_tol=1e-12, abs_tol=1e-12)
+
+
+def test_hot_group_is_spread_evenly_over_blocks(spark):
+    from barwise.operators.running import number_blocks
+
+    # Half the rows belong to one ticker, a sixth to the NULL ticker.
+    df = spark.range(60000).select(
+        "id",
+        F.when(F.col("id") % 2 == 0, F.lit("HOT"))
+        .when(F.col("id") % 6 == 1, F.lit(None).cast("string"))
+        .otherwise(F.concat(F.lit("T"), (F.col("id") % 97).cast("string"))).alias("g"),
+        (F.col("id") % 5).cast("double").alias("v"))
+    blocks = number_blocks(df, "g", [F.col("v").desc_nulls_last(), F.col("id").asc()], 12)
+    sizes = [r["count"] for r in blocks.groupBy("_rb_block").count().collect()]
+    assert sum(sizes) == 60000
+    assert max(sizes) <= 2.5 * (60000 / 12)
+    hot_blocks = blocks.where(F.col("g") == "HOT").select("_rb_block").distinct().count()
+    assert hot_blocks >= 5
