@@ -53,6 +53,16 @@ def formula(label: str, numeric: Sequence[str], crossed: Sequence[str], group: s
     return f"{label} ~ " + " + ".join(terms)
 
 
+def as_categorical(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Cast the named columns to text so a formula one-hot encodes them.
+
+    Numbers are kept numeric by default. Encoding a column such as ``volume``
+    or ``date`` by level gives one feature per distinct value, so the width
+    grows with the data. Use it only where that is wanted.
+    """
+    return df.withColumns({c: F.col(c).cast("string") for c in columns})
+
+
 def complete_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Rows where every named column is present; a missing feature or label
     cannot enter a fit."""
@@ -63,11 +73,12 @@ def complete_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def formula_stage(text: str, features_col: str = "features") -> RFormula:
-    """Encode a formula. Strings become indicators (most frequent level first,
-    the last level dropped). A level not seen in fitting gets no indicator
-    instead of an error."""
+    """Encode a formula. Strings become indicators: most frequent level first,
+    ties alphabetical, and the last level dropped (it is the all-zero case).
+    Levels must have been seen in fitting; :func:`fit_holdout` maps unseen
+    ones to the dropped level first."""
     return RFormula(formula=text, featuresCol=features_col, labelCol="label",
-                    handleInvalid="keep", stringIndexerOrderType="frequencyDesc")
+                    stringIndexerOrderType="frequencyDesc")
 
 
 def scaler_stage(input_col: str = "old_features", output_col: str = "features") -> StandardScaler:
@@ -165,11 +176,28 @@ def fit_and_score(rows: DataFrame, pipeline: Pipeline,
 
 def fit_holdout(rows: DataFrame, pipeline: Pipeline, seed: int = 2020,
                 weights: Sequence[float] = (0.7, 0.3),
-                keys: Sequence[str] = ("record_id", "date", "ticker")) -> ModelRun:
-    """Fit on the training split only and score both splits."""
+                keys: Sequence[str] = ("record_id", "date", "ticker"),
+                group: str = "ticker") -> ModelRun:
+    """Fit on the training split only and score both splits.
+
+    Indicator levels come from the training rows. A ``group`` value seen only
+    in test rows is encoded as the dropped level, so it gets no indicator and
+    no interaction, and scoring never fails.
+    """
     tagged = split_rows(rows, weights, seed)
-    model = pipeline.fit(tagged.where(F.col("split") == "train"))
-    out = model.transform(tagged).select(*keys, "split", "label", "prediction")
+    train = tagged.where(F.col("split") == "train")
+    model = pipeline.fit(train)
+    counts = train.groupBy(group).agg(F.count(F.lit(1)).alias("_n"))
+    dropped = counts.orderBy(F.col("_n").asc(), F.col(group).desc()).first()
+    seen = counts.select(F.col(group).alias("_seen"))
+    scored_in = tagged.join(seen, tagged[group] == seen["_seen"], "left")
+    if dropped is not None:
+        scored_in = scored_in.withColumn("_orig", F.col(group)).withColumn(
+            group, F.when(F.col("_seen").isNotNull(), F.col(group)).otherwise(F.lit(dropped[0])))
+    else:
+        scored_in = scored_in.withColumn("_orig", F.col(group))
+    out = model.transform(scored_in.drop("_seen")).withColumn(group, F.col("_orig"))
+    out = out.select(*keys, "split", "label", "prediction")
     return ModelRun(model, out, error_metrics(out, ["split"]))
 
 

@@ -84,3 +84,35 @@ def test_model_comparison_has_every_model_and_split(spark, folder):
         assert r.rmse >= 0 and r.r2 <= 1
         if r.split in ("all", "train"):
             assert r.r2 >= 0
+
+
+def test_categorical_columns_are_encoded_by_level(spark):
+    rows = spark.createDataFrame([(1.0, 2, "A"), (2.0, 3, "B"), (3.0, 2, "A"), (4.0, 5, "B")],
+                                 "y double, k long, ticker string")
+    plain = ml.formula_stage("y ~ k + ticker").fit(rows).transform(rows).first().features.size
+    coded = ml.as_categorical(rows, ["k"])
+    wide = ml.formula_stage("y ~ k + ticker").fit(coded).transform(coded).first().features.size
+    assert plain == 2 and wide == 3
+
+
+def test_bundled_dictionary_and_fallback(spark):
+    from barwise.operators.lookup import default_profiles, with_description
+
+    bars = spark.createDataFrame([("AAPL",), ("ZZZZ",), (None,)], "ticker string")
+    got = {r.ticker: r.Company_description
+           for r in with_description(bars, default_profiles(spark)).collect()}
+    assert got["ZZZZ"] == "not value" and got[None] == "not value"
+    assert got["AAPL"].startswith("Consumer electronics")
+
+
+def test_holdout_scores_tickers_seen_only_in_test(spark):
+    # Made-up rows: ticker "NEW" has a single row; some seeds put it in test only.
+    rows = [(i, f"2020-01-{i % 28 + 1:02d}", "OLD" if i % 3 else "MID", float(i), float(i) * 2 + 1)
+            for i in range(60)] + [(99, "2020-02-01", "NEW", 5.0, 11.0)]
+    df = spark.createDataFrame(rows, "record_id long, date string, ticker string, x double, y double")
+    pipeline = ml.formula_pipeline("y ~ x + ticker + ticker:x", ml.FitSettings(10, 0.0, 0.0))
+    for seed in range(6):
+        run = ml.fit_holdout(df, pipeline, seed=seed)
+        got = {r.record_id: r for r in run.scored.collect()}
+        assert len(got) == 61 and got[99].ticker == "NEW"
+        assert got[99].prediction is not None
