@@ -30,7 +30,7 @@ from barwise.session import materialize, scratch_path
 TYPED_UPDATES_CTE = """
 upd_once AS (SELECT DISTINCT * FROM price_updates),
 upd AS (
-  SELECT update_id, batch_id, received_at,
+  SELECT update_id, batch_id, CAST(received_at AS TIMESTAMP) AS received_at,
     CASE WHEN regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
          THEN CAST(try_strptime(date, '%Y-%m-%d') AS DATE) END AS date,
     CASE WHEN regexp_full_match(open, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)') THEN TRY_CAST(open AS DOUBLE) END AS open,
@@ -46,7 +46,7 @@ upd AS (
 _MERGED_CTE = TYPED_BARS_CTE + "," + TYPED_UPDATES_CTE + """,
 versions AS (
   SELECT ticker, date, open, high, low, close, volume, 'history' AS source, record_id AS source_id,
-    CAST(NULL AS TIMESTAMPTZ) AS received_at, 0 AS u
+    CAST(NULL AS TIMESTAMP) AS received_at, 0 AS u
   FROM bars WHERE ticker IS NOT NULL AND date IS NOT NULL
   UNION ALL
   SELECT ticker, date, open, high, low, close, volume, 'update', update_id, received_at, 1
