@@ -153,7 +153,7 @@ class TickerReportStore:
     def _finish(self, step: int, first: int, last: int) -> None:
         """Copy a staged step over the store's buckets and log it committed."""
         for table in ("bars", "report"):
-            staged = self.spark.read.parquet(self._path("staging", f"step={step}", table))
+            staged = self.spark.read.parquet(self._path("staging", table))
             self._write_buckets(staged, table, dynamic=True)
         self._log(step, first, last, "committed")
 
@@ -183,7 +183,8 @@ class TickerReportStore:
         merged = latest_versions(current.select(*MERGED_COLUMNS).unionByName(
             incoming.select(*MERGED_COLUMNS))).withColumn("bucket", self.bucket_of())
         merged = materialize(merged)
-        stage = self._path("staging", f"step={step}")
+        # One staging slot: a pending step is always finished before a new one.
+        stage = self._path("staging")
         merged.write.mode("overwrite").partitionBy("bucket").parquet(f"{stage}/bars")
         merged_report(merged).write.mode("overwrite").partitionBy("bucket").parquet(f"{stage}/report")
         self._log(step, first, last, "staged")

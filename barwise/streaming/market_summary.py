@@ -10,12 +10,14 @@ partitioned by month of ``date``. Each micro-batch:
 
 1. reduces its lines to one candidate per key (a partial aggregate),
 2. reads only the months it touches from ``latest``,
-3. merges by version rank and rewrites those months (dynamic overwrite),
-4. recomputes the summary rows of those months from the merged state and
-   rewrites them in the ``summary`` table.
+3. merges by version rank and writes the merged months, and their summary
+   rows, whole to a staging folder, then logs them as staged,
+4. copies the staged months over ``latest`` and ``summary`` (dynamic
+   partition overwrite), then logs them as committed.
 
 Version merging is idempotent, so a micro-batch replayed after a stop
-leaves both tables as they were and nothing is counted twice.
+leaves both tables as they were and nothing is counted twice. A stop in the
+middle of a copy is repaired by copying again from the complete staged months.
 """
 
 from __future__ import annotations
@@ -26,7 +28,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from barwise.functions.numeric import intraday_return_pct
 from barwise.operators.merge import MERGED_COLUMNS, latest_versions, update_versions
-from barwise.session import materialize
 from barwise.sources.deliveries import typed_updates
 from barwise.streaming.ingest import read_line_stream
 
@@ -59,34 +60,80 @@ def _read_months(spark: SparkSession, path: str, months: list) -> DataFrame | No
     return table.where(F.col("month").isin(months))
 
 
-def summarize_micro_batch(batch: DataFrame, latest_path: str, summary_path: str) -> None:
-    """Fold one micro-batch of raw lines into the state and the summary."""
+def _overwrite_months(df: DataFrame, path: str) -> None:
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("month").parquet(path))
+
+
+def _staged_epochs(spark: SparkSession, staging: str) -> list:
+    """Epochs whose staged months are complete but not yet copied over."""
+    try:
+        log = spark.read.schema("epoch long, phase string").parquet(f"{staging}/_log")
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+            return []
+        raise
+    rows = log.groupBy("epoch").agg(F.collect_set("phase").alias("phases")).collect()
+    return sorted(r.epoch for r in rows if "committed" not in r.phases)
+
+
+def _log(spark: SparkSession, staging: str, epoch: int, phase: str) -> None:
+    spark.createDataFrame([(epoch, phase)], "epoch long, phase string").write.mode(
+        "append").parquet(f"{staging}/_log")
+
+
+def _copy_staged(spark: SparkSession, staging: str, epoch: int, latest_path: str,
+                 summary_path: str) -> None:
+    _overwrite_months(spark.read.parquet(f"{staging}/slot/latest"), latest_path)
+    _overwrite_months(spark.read.parquet(f"{staging}/slot/summary"), summary_path)
+    _log(spark, staging, epoch, "committed")
+
+
+def summarize_micro_batch(batch: DataFrame, epoch: int, latest_path: str, summary_path: str,
+                          staging: str) -> None:
+    """Fold one micro-batch of raw lines into the state and the summary.
+
+    The touched months are first written whole to ``staging`` and logged,
+    then copied over the state and summary tables. A stop during the copy is
+    repaired by copying the staged months again on the next micro-batch.
+    """
     spark = batch.sparkSession
+    for pending in _staged_epochs(spark, staging):
+        _copy_staged(spark, staging, pending, latest_path, summary_path)
     incoming = latest_versions(update_versions(typed_updates(batch)))
-    incoming = materialize(incoming.withColumn("month", _month()))
-    months = [r.month for r in incoming.select("month").distinct().collect()]
-    if not months:
-        return
-    current = _read_months(spark, latest_path, months)
-    versions = incoming.select(*MERGED_COLUMNS)
-    if current is not None:
-        versions = current.select(*MERGED_COLUMNS).unionByName(versions)
-    merged = materialize(latest_versions(versions).withColumn("month", _month()))
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("month").parquet(latest_path))
-    (daily_summary(merged).withColumn("month", _month())
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("month").parquet(summary_path))
+    incoming = incoming.withColumn("month", _month()).persist()
+    try:
+        months = [r.month for r in incoming.select("month").distinct().collect()]
+        if not months:
+            return
+        current = _read_months(spark, latest_path, months)
+        versions = incoming.select(*MERGED_COLUMNS)
+        if current is not None:
+            versions = current.select(*MERGED_COLUMNS).unionByName(versions)
+        merged = latest_versions(versions).withColumn("month", _month())
+        # One staging slot: a pending stage is always copied before a new one.
+        stage = f"{staging}/slot"
+        merged.write.mode("overwrite").partitionBy("month").parquet(f"{stage}/latest")
+        staged = spark.read.parquet(f"{stage}/latest")
+        (daily_summary(staged).withColumn("month", _month())
+         .write.mode("overwrite").partitionBy("month").parquet(f"{stage}/summary"))
+        _log(spark, staging, epoch, "staged")
+        _copy_staged(spark, staging, epoch, latest_path, summary_path)
+    finally:
+        incoming.unpersist()
 
 
 def start_market_summary(spark: SparkSession, landing_dir: str, latest_path: str,
                          summary_path: str, checkpoint_location: str,
                          max_files_per_trigger: int = 1,
                          available_now: bool = True) -> StreamingQuery:
-    """Start the summary stream over delivery files under ``landing_dir``."""
+    """Start the summary stream over delivery files under ``landing_dir``.
+    Staged months live beside the summary table, under ``<summary>_staging``."""
+    staging = summary_path.rstrip("/") + "_staging"
     stream = read_line_stream(spark, landing_dir, max_files_per_trigger)
     writer = (stream.writeStream
-              .foreachBatch(lambda df, _epoch: summarize_micro_batch(df, latest_path, summary_path))
+              .foreachBatch(lambda df, epoch: summarize_micro_batch(
+                  df, epoch, latest_path, summary_path, staging))
               .option("checkpointLocation", checkpoint_location))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()

@@ -80,7 +80,7 @@ def test_store_resumes_after_stop_and_equals_full_recompute(spark, history, upda
     step, committed, pending = reopened.state()
     assert committed == 1 and pending is None
     reopened._log(step, 2, 2, "staged")
-    stage = reopened._path("staging", f"step={step}")
+    stage = reopened._path("staging")
     cur = reopened.bars().withColumn("bucket", reopened.bucket_of())
     merged = upsert(cur, update_versions(updates.where(F.col("batch_id") == 2)))
     merged = merged.withColumn("bucket", reopened.bucket_of())
