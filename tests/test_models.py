@@ -116,3 +116,35 @@ def test_holdout_scores_tickers_seen_only_in_test(spark):
         got = {r.record_id: r for r in run.scored.collect()}
         assert len(got) == 61 and got[99].ticker == "NEW"
         assert got[99].prediction is not None
+
+
+def expected_features(row, x_cols, crossed, levels):
+    """Brute-force encoding: numbers, indicators for all but the last level,
+    then each crossed number times an indicator for every level."""
+    vec = [row[c] for c in x_cols]
+    vec += [1.0 if row["ticker"] == lv else 0.0 for lv in levels[:-1]]
+    for c in crossed:
+        vec += [row[c] if row["ticker"] == lv else 0.0 for lv in levels]
+    return vec
+
+
+def test_formula_encoding_matches_brute_force(spark):
+    # Made-up bars: three tickers with distinct frequencies and one tie broken by name.
+    data = [(float(i), 10.0 + i, 20.0 - i, t) for i, t in enumerate("AAABBCDD")]
+    df = spark.createDataFrame(data, "y double, high double, low double, ticker string")
+    stage = ml.formula_stage(ml.formula("y", ["high", "low"], ["high", "low"]))
+    got = stage.fit(df).transform(df).collect()
+    levels = ["A", "B", "D", "C"]  # frequency descending, ties alphabetical
+    for r in got:
+        assert list(r.features.toArray()) == expected_features(
+            r.asDict(), ["high", "low"], ["high", "low"], levels)
+
+
+def test_feature_builders_width_follows_the_ticker_count(spark, folder):
+    ret = models.return_features(spark, folder)
+    levels = ret.select("ticker").distinct().count()
+    width = ret.first().features.size
+    assert width == len(ml.RETURN_NUMERIC) + (levels - 1) + len(ml.RETURN_CROSSED) * levels
+    price = models.price_features(spark, folder)
+    plevels = price.select("ticker").distinct().count()
+    assert price.first().features.size == len(ml.PRICE_NUMERIC) + (plevels - 1) + 3 * plevels
