@@ -102,33 +102,39 @@ ORDER BY average_daily_return DESC NULLS LAST, date ASC NULLS FIRST
 LIMIT 10"""
 
 
+def _running_input(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tables.returns(spark, data_dir, DATE_TICKER).select(
+        "record_id", "ticker", "date", "daily_return")
+
+
 def running_avg_return(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per ticker, running mean of returns in return order."""
-    df = tables.returns(spark, data_dir, DATE_TICKER).select("record_id", "ticker", "date", "daily_return")
+    df = _running_input(spark, data_dir)
     return ops.with_return_order_stats(df, ("avg",))
 
 
 def running_max_return(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per ticker, running maximum of returns in return order (the ticker's best)."""
-    df = tables.returns(spark, data_dir, DATE_TICKER).select("record_id", "ticker", "date", "daily_return")
+    df = _running_input(spark, data_dir)
     return ops.with_return_order_stats(df, ("max",))
 
 
 def running_min_return(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per ticker, running minimum of returns in return order (the row's own)."""
-    df = tables.returns(spark, data_dir, DATE_TICKER).select("record_id", "ticker", "date", "daily_return")
+    df = _running_input(spark, data_dir)
     return ops.with_return_order_stats(df, ("min",))
 
 
 def cumulative_return(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per ticker, running sum of returns in date order."""
-    df = tables.returns(spark, data_dir, DATE_TICKER).select("record_id", "ticker", "date", "daily_return")
+    df = _running_input(spark, data_dir)
     return ops.with_cumulative_return(df)
 
 
 def ticker_day_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bar with its ticker's running return statistics, newest first."""
-    return ops.newest_first(ops.ticker_day_report(tables.returns(spark, data_dir, DATE_VOLUME_TICKER)))
+    report = ops.ticker_day_report(tables.returns(spark, data_dir, DATE_VOLUME_TICKER))
+    return ops.newest_first(report)
 
 
 def top_returns(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
