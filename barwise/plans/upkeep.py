@@ -272,3 +272,47 @@ def restated_bars(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max("close").alias("max_close"), F.min("volume").alias("min_volume"),
         F.max("volume").alias("max_volume"))
         .where(F.col("n_versions") > 1))
+
+
+CORRECTION_AUDIT_SQL = "WITH " + _MERGED_CTE + """,
+hist AS (
+  SELECT ticker, date, max(record_id) AS history_record_id,
+    arg_max(close, record_id) AS history_close
+  FROM bars WHERE ticker IS NOT NULL AND date IS NOT NULL GROUP BY 1, 2
+),
+upd_keys AS (
+  SELECT ticker, date, count(*) AS n_update_lines,
+    arg_max(update_id, (received_at, update_id)) AS latest_update_id,
+    arg_max(close, (received_at, update_id)) AS latest_close
+  FROM upd WHERE ticker IS NOT NULL AND date IS NOT NULL GROUP BY 1, 2
+)
+SELECT h.ticker, h.date, history_record_id, history_close, n_update_lines, latest_update_id,
+  latest_close, latest_close - history_close AS close_change
+FROM hist h JOIN upd_keys u ON h.ticker = u.ticker AND h.date = u.date"""
+
+
+def correction_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keys of the history that later deliveries touch again: the history
+    version kept (largest record_id), the number of distinct update lines, the
+    latest update (latest arrival, ties to the larger update_id) and the change
+    of the close.
+
+    Both sides are reduced to one row per (ticker, date) with partial
+    aggregates before they are joined, so the join sees unique keys.
+    """
+    hist = (tables.bars(spark, data_dir, ("date", "close", "ticker"))
+            .where(F.col("ticker").isNotNull() & F.col("date").isNotNull())
+            .groupBy("ticker", "date").agg(
+                F.max("record_id").alias("history_record_id"),
+                F.max_by("close", "record_id").alias("history_close")))
+    rank = F.struct("received_at", "update_id")
+    upd = (tables.updates(spark, data_dir)
+           .where(F.col("ticker").isNotNull() & F.col("date").isNotNull())
+           .groupBy("ticker", "date").agg(
+               F.count(F.lit(1)).alias("n_update_lines"),
+               F.max_by("update_id", rank).alias("latest_update_id"),
+               F.max_by("close", rank).alias("latest_close")))
+    return hist.join(upd, ["ticker", "date"]).select(
+        "ticker", "date", "history_record_id", "history_close", "n_update_lines",
+        "latest_update_id", "latest_close",
+        (F.col("latest_close") - F.col("history_close")).alias("close_change"))

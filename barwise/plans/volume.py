@@ -276,3 +276,34 @@ def venue_monthly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
         "exchange", F.trunc("date", "month").alias("month")).agg(
         F.count(F.lit(1)).alias("n_bars"), F.sum("volume").cast("long").alias("sum_volume"),
         F.avg("daily_return").alias("avg_daily_return"))
+
+
+VENUE_LEADERS_SQL = "WITH " + _VENUE_BARS_CTE + """,
+monthly AS (
+  SELECT exchange, CAST(date_trunc('month', date) AS DATE) AS month, count(*) AS n_bars,
+    CAST(sum(volume) AS BIGINT) AS sum_volume
+  FROM returns GROUP BY 1, 2
+)
+SELECT month, rank, exchange, sum_volume, n_bars FROM (
+  SELECT *, row_number() OVER (PARTITION BY month
+                               ORDER BY sum_volume DESC NULLS LAST, exchange ASC NULLS FIRST) AS rank
+  FROM monthly)
+WHERE rank <= 3"""
+
+
+def venue_leaders(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """The ``k`` busiest listing venues of each calendar month by total volume
+    (ties by venue name, NULL venue first).
+
+    The bars are aggregated to one row per venue and month first, so the
+    ranking window only sees a table of venues times months.
+    """
+    from pyspark.sql import Window
+
+    monthly = venue_monthly_volume(spark, data_dir).select(
+        "exchange", "month", "n_bars", "sum_volume")
+    by_month = Window.partitionBy("month").orderBy(
+        F.col("sum_volume").desc_nulls_last(), F.col("exchange").asc_nulls_first())
+    ranked = monthly.withColumn("rank", F.row_number().over(by_month))
+    return ranked.where(F.col("rank") <= k).select(
+        "month", F.col("rank").cast("long").alias("rank"), "exchange", "sum_volume", "n_bars")
