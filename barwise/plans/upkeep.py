@@ -316,3 +316,26 @@ def correction_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         "ticker", "date", "history_record_id", "history_close", "n_update_lines",
         "latest_update_id", "latest_close",
         (F.col("latest_close") - F.col("history_close")).alias("close_change"))
+
+
+LATE_DELIVERY_REPORT_SQL = "WITH " + TYPED_UPDATES_CTE + """,
+lag AS (SELECT batch_id, date, date_diff('day', date, CAST(received_at AS DATE)) AS days_late FROM upd)
+SELECT batch_id, count(*) AS n_lines, count(date) AS n_dated,
+  count(*) FILTER (WHERE days_late > 0) AS n_late,
+  CAST(max(days_late) FILTER (WHERE days_late > 0) AS INTEGER) AS max_days_late,
+  avg(days_late) FILTER (WHERE days_late > 0) AS avg_days_late
+FROM lag GROUP BY batch_id"""
+
+
+def late_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vendor timeliness per delivery day: distinct lines received, lines with a
+    valid date, lines whose bar date is before the day they arrived (UTC), and
+    the largest and mean delay in days of those late lines."""
+    lines = tables.updates(spark, data_dir).withColumn(
+        "days_late", F.datediff(F.to_date("received_at"), F.col("date")))
+    late = F.col("days_late") > 0
+    return lines.groupBy("batch_id").agg(
+        F.count(F.lit(1)).alias("n_lines"), F.count("date").alias("n_dated"),
+        F.count(F.when(late, F.lit(1))).alias("n_late"),
+        F.max(F.when(late, F.col("days_late"))).alias("max_days_late"),
+        F.avg(F.when(late, F.col("days_late"))).alias("avg_days_late"))
