@@ -307,3 +307,41 @@ def venue_leaders(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     ranked = monthly.withColumn("rank", F.row_number().over(by_month))
     return ranked.where(F.col("rank") <= k).select(
         "month", F.col("rank").cast("long").alias("rank"), "exchange", "sum_volume", "n_bars")
+
+
+HALT_RUNS_SQL = "WITH " + TYPED_BARS_CTE + """,
+seq AS (
+  SELECT ticker, date, volume,
+    row_number() OVER (PARTITION BY ticker ORDER BY date, record_id) AS n_all,
+    count(CASE WHEN volume = 0 THEN 1 END) OVER (PARTITION BY ticker ORDER BY date, record_id
+                                                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+      AS n_halted
+  FROM bars WHERE ticker IS NOT NULL AND date IS NOT NULL
+)
+SELECT ticker, min(date) AS first_date, max(date) AS last_date, count(*) AS n_bars
+FROM seq WHERE volume = 0 GROUP BY ticker, n_all - n_halted"""
+
+
+def halt_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trading halts: each maximal run of consecutive zero-volume bars of a
+    ticker (in date order, restated records included), with its first and last
+    date and its length.
+
+    Runs are islands: along a ticker's bars, "bars so far" minus "halted bars so
+    far" stays constant inside a run. Both counts come from the skew-safe
+    running scan, so a ticker with a very long history is spread over many
+    tasks; the runs are then a partial aggregate.
+    """
+    from barwise.operators.running import RunningAgg, running_aggregates
+
+    bars = (tables.bars(spark, data_dir, DATE_VOLUME_TICKER)
+            .where(F.col("ticker").isNotNull() & F.col("date").isNotNull())
+            .withColumn("_one", F.lit(1))
+            .withColumn("_halted", F.when(F.col("volume") == 0, F.lit(1))))
+    order = [F.col("date").asc(), F.col("record_id").asc()]
+    counted = running_aggregates(bars, "ticker", order, [
+        RunningAgg("_n_all", "count", "_one"), RunningAgg("_n_halted", "count", "_halted")])
+    halted = counted.where(F.col("volume") == 0)
+    return halted.groupBy("ticker", (F.col("_n_all") - F.col("_n_halted")).alias("_run")).agg(
+        F.min("date").alias("first_date"), F.max("date").alias("last_date"),
+        F.count(F.lit(1)).alias("n_bars")).drop("_run")
