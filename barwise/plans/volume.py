@@ -4,14 +4,15 @@ result in DuckDB over the folder's tables."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barwise.operators import reports
 from barwise.operators import returns as return_ops
 from barwise.operators import volume as ops
-from barwise.operators.lookup import ticker_descriptions
+from barwise.operators.lookup import ticker_descriptions, with_description
 from barwise.operators.ordering import sort_desc, sort_period_then_measure
+from barwise.operators.running import RunningAgg, running_aggregates
 from barwise.operators.returns import with_daily_return
 from barwise.plans import tables
 from barwise.plans.tables import DATE_TICKER, DATE_VOLUME, DATE_VOLUME_TICKER
@@ -211,8 +212,6 @@ def ticker_description(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ticker_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole-history profile per ticker with its description, best maximum first."""
-    from barwise.operators.lookup import with_description
-
     card = reports.ticker_scorecard(tables.returns(spark, data_dir, DATE_TICKER))
     return sort_desc(with_description(card, tables.profiles(spark, data_dir)), "max_daily_return")
 
@@ -298,8 +297,6 @@ def venue_leaders(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     The bars are aggregated to one row per venue and month first, so the
     ranking window only sees a table of venues times months.
     """
-    from pyspark.sql import Window
-
     monthly = venue_monthly_volume(spark, data_dir).select(
         "exchange", "month", "n_bars", "sum_volume")
     by_month = Window.partitionBy("month").orderBy(
@@ -332,8 +329,6 @@ def halt_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     running scan, so a ticker with a very long history is spread over many
     tasks; the runs are then a partial aggregate.
     """
-    from barwise.operators.running import RunningAgg, running_aggregates
-
     bars = (tables.bars(spark, data_dir, DATE_VOLUME_TICKER)
             .where(F.col("ticker").isNotNull() & F.col("date").isNotNull())
             .withColumn("_one", F.lit(1))
