@@ -3,8 +3,9 @@
 ``bar_upsert`` merges every delivery at once. :class:`TickerReportStore` keeps a
 stored bar table and report current batch by batch and can resume after a
 stop. Both tables are partitioned by a hash bucket of the ticker. A step
-rewrites only the buckets its updates touch, so the cost of a step follows
-the size of its batches, not the size of the history.
+rewrites only the buckets its updates touch. A ticker's value-ordered running
+statistics change when any of its bars changes, so the whole history of a
+touched ticker is recomputed, and nothing of an untouched bucket is.
 
 Each step first writes the new content of its buckets to a staging folder,
 then logs ``staged``, then copies the staged buckets over the store's
