@@ -21,7 +21,8 @@ def test_quarantine_keeps_raw_text_and_nothing_is_lost(spark, data_root, out_dir
     assert valid.join(rejected, "record_id").count() == 0
     assert {r.reason for r in rejected.select("reason").distinct().collect()} <= set(REASON_ORDER)
     once = raw.dropDuplicates(["record_id"])
-    joined = rejected.join(once, "record_id")
+    raw_cols = [c for c in rejected.columns if c.startswith("raw_")]
+    joined = rejected.select("record_id", *raw_cols).join(once, "record_id")
     for field in ("date", "open", "high", "low", "close", "volume", "ticker", "exchange"):
         mismatch = joined.where(~F.col(f"raw_{field}").eqNullSafe(F.col(field))).count()
         assert mismatch == 0, field
