@@ -18,6 +18,7 @@ from barwise.plans import tables
 from barwise.plans.tables import DATE_TICKER, DATE_VOLUME, DATE_VOLUME_TICKER
 from barwise.plans.bars import TYPED_BARS_CTE
 from barwise.plans.returns import TICKER_DAY_CTE
+from barwise.session import materialize
 from barwise.sources.deliveries import typed_bars
 
 _VOLUME_WINDOW = ("PARTITION BY ticker ORDER BY volume DESC NULLS LAST, date ASC NULLS FIRST, "
@@ -340,3 +341,52 @@ def halt_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return halted.groupBy("ticker", (F.col("_n_all") - F.col("_n_halted")).alias("_run")).agg(
         F.min("date").alias("first_date"), F.max("date").alias("last_date"),
         F.count(F.lit(1)).alias("n_bars")).drop("_run")
+
+
+HALT_IMPACT_SQL = "WITH " + TYPED_BARS_CTE + """,
+seq AS (
+  SELECT ticker, volume, daily_return,
+    row_number() OVER (PARTITION BY ticker ORDER BY date, record_id) AS pos,
+    count(CASE WHEN volume = 0 THEN 1 END) OVER (PARTITION BY ticker ORDER BY date, record_id
+                                                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+      AS n_halted
+  FROM returns WHERE ticker IS NOT NULL AND date IS NOT NULL
+),
+runs AS (SELECT ticker, max(pos) AS end_pos FROM seq WHERE volume = 0 GROUP BY ticker, pos - n_halted),
+after AS (SELECT s.ticker, s.daily_return FROM runs r JOIN seq s
+          ON s.ticker = r.ticker AND s.pos = r.end_pos + 1),
+overall AS (SELECT ticker, avg(daily_return) AS avg_return_overall FROM seq GROUP BY ticker)
+SELECT a.ticker, count(*) AS n_resumptions, avg(a.daily_return) AS avg_return_after_halt,
+  any_value(o.avg_return_overall) AS avg_return_overall,
+  avg(a.daily_return) - any_value(o.avg_return_overall) AS return_gap
+FROM after a JOIN overall o ON a.ticker = o.ticker GROUP BY a.ticker"""
+
+
+def halt_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How trading resumes after halts: per ticker, the number of bars that
+    directly follow a run of zero-volume bars, their mean return, the
+    ticker's overall mean return and the gap between the two.
+
+    Bar positions come from the skew-safe running scan. Each run's end
+    position plus one is joined back to the bar at that position: an
+    equi-join on (ticker, position), where every key is unique on both sides.
+    """
+    bars = (tables.returns(spark, data_dir, DATE_VOLUME_TICKER)
+            .where(F.col("ticker").isNotNull() & F.col("date").isNotNull())
+            .withColumn("_one", F.lit(1))
+            .withColumn("_halted", F.when(F.col("volume") == 0, F.lit(1))))
+    order = [F.col("date").asc(), F.col("record_id").asc()]
+    counted = materialize(running_aggregates(bars, "ticker", order, [
+        RunningAgg("_pos", "count", "_one"), RunningAgg("_n_halted", "count", "_halted")]))
+    runs = (counted.where(F.col("volume") == 0)
+            .groupBy("ticker", (F.col("_pos") - F.col("_n_halted")).alias("_run"))
+            .agg((F.max("_pos") + 1).alias("_pos")))
+    after = runs.select("ticker", "_pos").join(
+        counted.select("ticker", "_pos", "daily_return"), ["ticker", "_pos"])
+    overall = counted.groupBy("ticker").agg(F.avg("daily_return").alias("avg_return_overall"))
+    per_ticker = after.groupBy("ticker").agg(
+        F.count(F.lit(1)).alias("n_resumptions"),
+        F.avg("daily_return").alias("avg_return_after_halt"))
+    return per_ticker.join(overall, "ticker").select(
+        "ticker", "n_resumptions", "avg_return_after_halt", "avg_return_overall",
+        (F.col("avg_return_after_halt") - F.col("avg_return_overall")).alias("return_gap"))
