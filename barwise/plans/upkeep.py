@@ -26,6 +26,7 @@ from barwise.operators.running import RunningAgg, running_aggregates
 from barwise.plans import tables
 from barwise.plans.bars import TYPED_BARS_CTE
 from barwise.session import materialize, scratch_path
+from barwise.sources.files import read_parquet_if_present
 
 # Typed update lines in DuckDB, one per distinct update_id.
 TYPED_UPDATES_CTE = """
@@ -119,13 +120,8 @@ class TickerReportStore:
         return F.pmod(F.xxhash64(F.col(ticker_col)), F.lit(self.num_buckets)).cast("int")
 
     def _progress(self) -> list:
-        try:
-            log = self.spark.read.schema(_PROGRESS_SCHEMA).parquet(self._path("progress"))
-            return log.orderBy("step", F.col("phase").desc()).collect()
-        except Exception as exc:  # first run: no log yet
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return []
-            raise
+        log = read_parquet_if_present(self.spark, self._path("progress"), _PROGRESS_SCHEMA)
+        return [] if log is None else log.orderBy("step", F.col("phase").desc()).collect()
 
     def _log(self, step: int, first: int, last: int, phase: str) -> None:
         row = self.spark.createDataFrame(

@@ -22,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from barwise.operators.quality import validate_bars
 from barwise.sources.deliveries import BAR_TEXT_FIELDS, RAW_UPDATES_SCHEMA
+from barwise.sources.files import read_parquet_if_present
 
 TYPED_LINE_COLUMNS = ["update_id", "batch_id", "received_at", "date", "open", "high", "low",
                       "close", "volume", "ticker"]
@@ -41,12 +42,8 @@ QUARANTINE_SCHEMA = T.StructType(
 
 def read_sink(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """A sink table with its declared schema; empty when nothing was written."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return spark.createDataFrame([], schema)
-        raise
+    table = read_parquet_if_present(spark, path, schema)
+    return table if table is not None else spark.createDataFrame([], schema)
 
 
 def _existing_ids(spark: SparkSession, path: str, schema: T.StructType, batch_ids: list) -> DataFrame:

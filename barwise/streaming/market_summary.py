@@ -29,6 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 from barwise.functions.numeric import intraday_return_pct
 from barwise.operators.merge import MERGED_COLUMNS, latest_versions, update_versions
 from barwise.sources.deliveries import typed_updates
+from barwise.sources.files import read_parquet_if_present
 from barwise.streaming.ingest import read_line_stream
 
 SUMMARY_COLUMNS = ["date", "n_bars", "average_daily_return", "max_daily_return",
@@ -51,13 +52,8 @@ def daily_summary(latest: DataFrame) -> DataFrame:
 
 
 def _read_months(spark: SparkSession, path: str, months: list) -> DataFrame | None:
-    try:
-        table = spark.read.parquet(path)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return None
-        raise
-    return table.where(F.col("month").isin(months))
+    table = read_parquet_if_present(spark, path)
+    return None if table is None else table.where(F.col("month").isin(months))
 
 
 def _overwrite_months(df: DataFrame, path: str) -> None:
@@ -67,12 +63,9 @@ def _overwrite_months(df: DataFrame, path: str) -> None:
 
 def _staged_epochs(spark: SparkSession, staging: str) -> list:
     """Epochs whose staged months are complete but not yet copied over."""
-    try:
-        log = spark.read.schema("epoch long, phase string").parquet(f"{staging}/_log")
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return []
-        raise
+    log = read_parquet_if_present(spark, f"{staging}/_log", "epoch long, phase string")
+    if log is None:
+        return []
     rows = log.groupBy("epoch").agg(F.collect_set("phase").alias("phases")).collect()
     return sorted(r.epoch for r in rows if "committed" not in r.phases)
 
