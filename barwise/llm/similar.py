@@ -28,9 +28,11 @@ from barwise.llm.words import SHINGLE_WORDS, lowest_linked, mix, shingles, slice
 from barwise.session import stored
 
 POSITIONS = 64
-SMALL_NODE = 100
+SMALL_NODE = 250
 #: Sketches of 64 values miss the true similarity by less than this in all but a few of a thousand pairs.
 SKETCH_ERROR = 0.15
+#: What is as similar as this to the pivot of a large node is not split further.
+NEAR_PIVOT = 0.6
 
 _SEEDS = mix(np.arange(1, POSITIONS + 1, dtype=np.uint64))
 _FACTORS, _MASKS = (_SEEDS >> np.uint64(32)).astype(np.uint32) | np.uint32(1), _SEEDS.astype(np.uint32)
@@ -81,14 +83,15 @@ def _sketches(texts: DataFrame, length: int) -> DataFrame:
 
 def _candidates(sketches: DataFrame, threshold: float, recall: float) -> DataFrame:
     """Links (node, root) between keys that are probably similar."""
-    roots = mix(np.arange(1, trees_needed(recall) + 1, dtype=np.uint64) << np.uint64(20))
+    # All sets pass the roots, so the positions that the roots of all trees sample are dealt out without repetition.
+    roots = range(min(POSITIONS, math.ceil(trees_needed(recall) / threshold)))
 
     def plant(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            key, rows = batch["key"].to_numpy(), _matrix(batch["sketch"])
-            for root in roots if len(key) else ():
-                node, owner = _children(np.full(len(key), root), key, rows, threshold)
-                yield pa.RecordBatch.from_arrays([_signed(node), pa.array(owner)], ["tree_node", "key"])
+            rows = _matrix(batch["sketch"])
+            for position in roots:
+                node = mix(_SEEDS[position] + rows[:, position])
+                yield pa.RecordBatch.from_arrays([_signed(node), batch["key"]], ["tree_node", "key"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "tree_node"):
@@ -111,8 +114,8 @@ def _candidates(sketches: DataFrame, threshold: float, recall: float) -> DataFra
             node, key, pivot = (batch[name].to_numpy() for name in ("tree_node", "key", "pivot"))
             rows = _matrix(batch["sketch"])
             like = (rows == _matrix(batch["pivot_sketch"])).mean(axis=1)
-            # Distances add up: what is similar to a set near the pivot is at most twice as far from the pivot.
-            near, rest = like >= 2 * threshold - 1 - SKETCH_ERROR, like < threshold
+            # Distances add up: what is similar to a set near the pivot is not much farther from the pivot.
+            near, rest = like >= NEAR_PIVOT + threshold - 1 - SKETCH_ERROR, like < NEAR_PIVOT
             child, owner = _children(node.view(np.uint64)[rest], key[rest], rows[rest], threshold)
             none = pa.nulls(int(near.sum()), pa.int64())
             yield pa.RecordBatch.from_arrays([none, pa.array(key[near]), pa.array(pivot[near])], ["tree_node", "key", "pivot"])
