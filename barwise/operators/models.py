@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barwise.functions.numeric import round_half_up
-from barwise.session import materialize
+from barwise.session import materialize, scratch_path
 
 RETURN_NUMERIC = ("open", "close", "average_daily_return", "max_daily_return",
                   "min_daily_return", "daily_return_CumSal", "volume")
@@ -120,15 +120,14 @@ def assemble(df: DataFrame, inputs: Sequence[str] = ("high", "low", "close"),
 
 
 def split_rows(df: DataFrame, weights: Sequence[float] = (0.7, 0.3), seed: int = 2020,
-               names: Sequence[str] = ("train", "test")) -> DataFrame:
+               names: Sequence[str] = ("train", "test"), key: str = "record_id") -> DataFrame:
     """Tag every row with a random split name; each row is in exactly one.
 
-    The draw is a per-row uniform from ``rand(seed)``. The tagged rows are
-    checkpointed, so every later read sees one membership, even after an
-    executor is lost.
+    The draw is a hash of ``key`` and ``seed``, so membership depends on the
+    row alone and not on partitions, file layout or row order.
     """
     total = float(sum(weights))
-    u = F.rand(seed)
+    u = F.pmod(F.xxhash64(key, F.lit(seed)), F.lit(1 << 32)) / float(1 << 32)
     edges, acc = [], 0.0
     for w in weights[:-1]:
         acc += w / total
@@ -136,7 +135,7 @@ def split_rows(df: DataFrame, weights: Sequence[float] = (0.7, 0.3), seed: int =
     choice = F.lit(names[-1])
     for edge, name in reversed(list(zip(edges, names))):
         choice = F.when(u < F.lit(edge), F.lit(name)).otherwise(choice)
-    return materialize(df.withColumn("split", choice))
+    return df.withColumn("split", choice)
 
 
 def error_metrics(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -163,6 +162,21 @@ class ModelRun:
     scored: DataFrame
     metrics: DataFrame
 
+    def publish(self, out_dir: str | None = None) -> DataFrame:
+        """Write the scored rows with their residuals, and the metrics, and return the scored rows.
+
+        They go to the tables ``scored`` and ``metrics`` of ``out_dir``, by default a
+        fresh folder on the session's shared storage.
+        """
+        folder = out_dir or scratch_path(self.scored.sparkSession, "model-run")
+        with_residuals(self.scored).write.mode("overwrite").parquet(f"{folder}/scored")
+        stored = self.scored.sparkSession.read.parquet(f"{folder}/scored")
+        by = [c for c in ("split",) if c in stored.columns]
+        metrics = error_metrics(stored, by)
+        metrics = metrics if by else metrics.withColumn("split", F.lit("all"))
+        metrics.write.mode("overwrite").parquet(f"{folder}/metrics")
+        return stored.drop("residual")
+
 
 def fit_and_score(rows: DataFrame, pipeline: Pipeline,
                   keys: Sequence[str] = ("record_id", "date", "ticker")) -> ModelRun:
@@ -174,28 +188,34 @@ def fit_and_score(rows: DataFrame, pipeline: Pipeline,
     return ModelRun(model, out, error_metrics(out).withColumn("split", F.lit("all")))
 
 
-def fit_holdout(rows: DataFrame, pipeline: Pipeline, seed: int = 2020,
-                weights: Sequence[float] = (0.7, 0.3),
+def crossed_name(column: str) -> str:
+    """The copy of a numeric column that a holdout formula crosses with the group."""
+    return f"crossed_{column}"
+
+
+def fit_holdout(rows: DataFrame, label: str, numeric: Sequence[str], crossed: Sequence[str],
+                settings: FitSettings, seed: int = 2020, weights: Sequence[float] = (0.7, 0.3),
                 keys: Sequence[str] = ("record_id", "date", "ticker"),
                 group: str = "ticker") -> ModelRun:
     """Fit on the training split only and score both splits.
 
     Indicator levels come from the training rows. A ``group`` value seen only
-    in test rows is encoded as the dropped level, so it gets no indicator and
-    no interaction, and scoring never fails.
+    in test rows gets no indicator, since it is encoded as the dropped level,
+    and no interaction, since the crossed terms are copies that are 0 for it.
+    The numeric terms alone score it.
     """
-    tagged = split_rows(rows, weights, seed)
+    copies = {crossed_name(c): F.col(c) for c in crossed}
+    tagged = materialize(split_rows(rows, weights, seed).withColumns(copies))
     train = tagged.where(F.col("split") == "train")
+    pipeline = formula_pipeline(formula(label, numeric, [*copies], group), settings)
     model = pipeline.fit(train)
     counts = train.groupBy(group).agg(F.count(F.lit(1)).alias("_n"))
     dropped = counts.orderBy(F.col("_n").asc(), F.col(group).desc()).first()
     seen = counts.select(F.col(group).alias("_seen"))
-    scored_in = tagged.join(seen, tagged[group] == seen["_seen"], "left")
-    if dropped is not None:
-        scored_in = scored_in.withColumn("_orig", F.col(group)).withColumn(
-            group, F.when(F.col("_seen").isNotNull(), F.col(group)).otherwise(F.lit(dropped[0])))
-    else:
-        scored_in = scored_in.withColumn("_orig", F.col(group))
+    known = F.col("_seen").isNotNull()
+    scored_in = tagged.join(seen, tagged[group] == seen["_seen"], "left").withColumns(
+        {"_orig": F.col(group), group: F.when(known, F.col(group)).otherwise(F.lit(dropped[0])),
+         **{c: F.when(known, F.col(c)).otherwise(F.lit(0.0)) for c in copies}})
     out = model.transform(scored_in.drop("_seen")).withColumn(group, F.col("_orig"))
     out = out.select(*keys, "split", "label", "prediction")
     return ModelRun(model, out, error_metrics(out, ["split"]))

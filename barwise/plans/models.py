@@ -16,6 +16,7 @@ from barwise.operators import returns as return_ops
 from barwise.plans import tables
 from barwise.plans.tables import DATE_VOLUME_TICKER
 from barwise.plans.bars import TYPED_BARS_CTE
+from barwise.session import stored
 
 ASSEMBLE_FEATURES_SQL = "WITH " + TYPED_BARS_CTE + """
 SELECT record_id, date, ticker, [high, low, close] AS features, open AS label
@@ -148,82 +149,82 @@ def one_feature_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- workflows ------------------------------------------------------------------
 
-def return_model_run(spark: SparkSession, data_dir: str, scaled: bool = False) -> ml.ModelRun:
-    pipeline = ml.formula_pipeline(RETURN_FORMULA, ml.RETURN_SETTINGS, scaled)
-    return ml.fit_and_score(return_rows(spark, data_dir), pipeline)
+def return_model_run(rows: DataFrame, scaled: bool = False) -> ml.ModelRun:
+    return ml.fit_and_score(rows, ml.formula_pipeline(RETURN_FORMULA, ml.RETURN_SETTINGS, scaled))
 
 
-def return_holdout_run(spark: SparkSession, data_dir: str, seed: int = 2020) -> ml.ModelRun:
-    pipeline = ml.formula_pipeline(RETURN_FORMULA, ml.RETURN_SETTINGS)
-    return ml.fit_holdout(return_rows(spark, data_dir), pipeline, seed)
+def return_holdout_run(rows: DataFrame, seed: int = 2020) -> ml.ModelRun:
+    return ml.fit_holdout(rows, "daily_return", ml.RETURN_NUMERIC, ml.RETURN_CROSSED, ml.RETURN_SETTINGS, seed)
 
 
-def price_model_run(spark: SparkSession, data_dir: str, scaled: bool = False) -> ml.ModelRun:
-    pipeline = ml.formula_pipeline(PRICE_FORMULA, ml.PRICE_SETTINGS, scaled)
-    return ml.fit_and_score(price_rows(spark, data_dir), pipeline)
+def price_model_run(rows: DataFrame, scaled: bool = False) -> ml.ModelRun:
+    return ml.fit_and_score(rows, ml.formula_pipeline(PRICE_FORMULA, ml.PRICE_SETTINGS, scaled))
 
 
-def price_holdout_run(spark: SparkSession, data_dir: str, seed: int = 2020) -> ml.ModelRun:
-    pipeline = ml.formula_pipeline(PRICE_FORMULA, ml.PRICE_SETTINGS)
-    return ml.fit_holdout(price_rows(spark, data_dir), pipeline, seed)
+def price_holdout_run(rows: DataFrame, seed: int = 2020) -> ml.ModelRun:
+    return ml.fit_holdout(rows, "open", ml.PRICE_NUMERIC, ml.PRICE_CROSSED, ml.PRICE_SETTINGS, seed)
 
 
-def price_vector_run(spark: SparkSession, data_dir: str) -> ml.ModelRun:
-    rows = ml.complete_rows(tables.bars(spark, data_dir), ["open", "high", "low", "close"])
+def price_vector_run(bars: DataFrame) -> ml.ModelRun:
+    rows = ml.complete_rows(bars, ["open", "high", "low", "close"])
     rows = ml.with_label(rows, "open").select("record_id", "date", "ticker", "high", "low",
                                               "close", "label")
     pipeline = ml.vector_pipeline(["high", "low", "close"], "open", ml.VECTOR_SETTINGS)
     return ml.fit_and_score(rows, pipeline, keys=("record_id", "date", "ticker", "features"))
 
 
-def return_model(spark: SparkSession, data_dir: str) -> DataFrame:
+# Each workflow writes its scored rows, with residuals, and its RMSE and R^2 to
+# ``out_dir`` (see ModelRun.publish) and returns the scored rows.
+
+def return_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Return regression fitted and scored on all rows."""
-    return return_model_run(spark, data_dir).scored
+    return return_model_run(return_rows(spark, data_dir)).publish(out_dir)
 
 
-def return_model_scaled(spark: SparkSession, data_dir: str) -> DataFrame:
+def return_model_scaled(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Return regression on scaled features, scored by the scaled model."""
-    return return_model_run(spark, data_dir, scaled=True).scored
+    return return_model_run(return_rows(spark, data_dir), scaled=True).publish(out_dir)
 
 
-def return_model_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
+def return_model_holdout(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Return regression fitted on a seeded 70% split, both splits scored."""
-    return return_holdout_run(spark, data_dir).scored
+    return return_holdout_run(return_rows(spark, data_dir)).publish(out_dir)
 
 
-def price_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Opening-price regression fitted and scored on all bars."""
-    return price_model_run(spark, data_dir).scored
+    return price_model_run(price_rows(spark, data_dir)).publish(out_dir)
 
 
-def price_model_scaled(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_model_scaled(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Opening-price regression on scaled features."""
-    return price_model_run(spark, data_dir, scaled=True).scored
+    return price_model_run(price_rows(spark, data_dir), scaled=True).publish(out_dir)
 
 
-def price_model_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_model_holdout(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Opening-price regression fitted on a seeded 70% split, both splits scored."""
-    return price_holdout_run(spark, data_dir).scored
+    return price_holdout_run(price_rows(spark, data_dir)).publish(out_dir)
 
 
-def price_model_vector(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_model_vector(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Opening price on [high, low, close] with predictions rounded to cents."""
-    scored = price_vector_run(spark, data_dir).scored
+    scored = price_vector_run(tables.bars(spark, data_dir)).publish(out_dir)
     return ml.with_rounded_prediction(scored).select(
         "record_id", "date", "ticker", ml.as_array("features").alias("features"), "label",
         "prediction", "prediction_round")
 
 
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """RMSE and R^2 of all seven workflows, per split."""
+    """RMSE and R^2 of all seven workflows, per split. The input rows are built once."""
+    returns, prices = stored(return_rows(spark, data_dir), "return-rows"), stored(price_rows(spark, data_dir), "price-rows")
     runs = {
-        "return_model": return_model_run(spark, data_dir),
-        "return_model_scaled": return_model_run(spark, data_dir, scaled=True),
-        "return_model_holdout": return_holdout_run(spark, data_dir),
-        "price_model": price_model_run(spark, data_dir),
-        "price_model_scaled": price_model_run(spark, data_dir, scaled=True),
-        "price_model_holdout": price_holdout_run(spark, data_dir),
-        "price_model_vector": price_vector_run(spark, data_dir),
+        "return_model": return_model_run(returns),
+        "return_model_scaled": return_model_run(returns, scaled=True),
+        "return_model_holdout": return_holdout_run(returns),
+        "price_model": price_model_run(prices),
+        "price_model_scaled": price_model_run(prices, scaled=True),
+        "price_model_holdout": price_holdout_run(prices),
+        "price_model_vector": price_vector_run(tables.bars(spark, data_dir)),
     }
     parts = [run.metrics.select(F.lit(name).alias("model"), "split",
                                 F.col("n_rows").cast("long").alias("n_rows"), "rmse", "r2")

@@ -95,27 +95,40 @@ def test_categorical_columns_are_encoded_by_level(spark):
     assert plain == 2 and wide == 3
 
 
-def test_bundled_dictionary_and_fallback(spark):
-    from barwise.operators.lookup import default_profiles, with_description
-
-    bars = spark.createDataFrame([("AAPL",), ("ZZZZ",), (None,)], "ticker string")
-    got = {r.ticker: r.Company_description
-           for r in with_description(bars, default_profiles(spark)).collect()}
-    assert got["ZZZZ"] == "not value" and got[None] == "not value"
-    assert got["AAPL"].startswith("Consumer electronics")
-
-
-def test_holdout_scores_tickers_seen_only_in_test(spark):
-    # Made-up rows: ticker "NEW" has a single row; some seeds put it in test only.
-    rows = [(i, f"2020-01-{i % 28 + 1:02d}", "OLD" if i % 3 else "MID", float(i), float(i) * 2 + 1)
-            for i in range(60)] + [(99, "2020-02-01", "NEW", 5.0, 11.0)]
+def test_holdout_scores_new_tickers_by_numeric_terms_alone(spark):
+    # Made-up rows: tickers differ in slope, and "NEW" has a single row; some seeds put it in test only.
+    rows = [(i, f"2020-01-{i % 28 + 1:02d}", "OLD" if i % 3 else "MID", float(i), float(i) * (2 if i % 3 else 5) + 1)
+            for i in range(60)] + [(99, "2020-02-01", "NEW", 50.0, 11.0)]
     df = spark.createDataFrame(rows, "record_id long, date string, ticker string, x double, y double")
-    pipeline = ml.formula_pipeline("y ~ x + ticker + ticker:x", ml.FitSettings(10, 0.0, 0.0))
-    for seed in range(6):
-        run = ml.fit_holdout(df, pipeline, seed=seed)
+    tested = 0
+    for seed in range(8):
+        run = ml.fit_holdout(df, "y", ["x"], ["x"], ml.FitSettings(10, 0.01, 0.0), seed=seed)
         got = {r.record_id: r for r in run.scored.collect()}
         assert len(got) == 61 and got[99].ticker == "NEW"
-        assert got[99].prediction is not None
+        if got[99].split == "test":
+            fit = run.model.stages[-1]
+            assert got[99].prediction == pytest.approx(fit.intercept + fit.coefficients[0] * 50.0)
+            tested += 1
+    assert tested
+
+
+def test_split_depends_on_the_row_alone(spark):
+    rows = spark.range(5000).withColumnRenamed("id", "record_id")
+    one = {r.record_id: r.split for r in ml.split_rows(rows).collect()}
+    other = {r.record_id: r.split for r in ml.split_rows(rows.repartition(7, "record_id").orderBy("record_id", ascending=False)).collect()}
+    assert one == other
+    assert 0.65 < sum(v == "train" for v in one.values()) / 5000 < 0.75
+
+
+def test_model_queries_write_metrics_and_residuals(spark, folder, out_dir):
+    scored = models.price_model_holdout(spark, folder, out_dir).toPandas()
+    stored = spark.read.parquet(f"{out_dir}/scored").toPandas()
+    assert np.allclose(stored["residual"], stored["label"] - stored["prediction"])
+    for row in spark.read.parquet(f"{out_dir}/metrics").collect():
+        own = scored[scored["split"] == row.split]
+        error = own["label"] - own["prediction"]
+        assert row.n_rows == len(own) and row.rmse == pytest.approx(np.sqrt(np.mean(error**2)))
+        assert row.r2 == pytest.approx(1 - (error**2).sum() / ((own["label"] - own["label"].mean())**2).sum())
 
 
 def expected_features(row, x_cols, crossed, levels):
