@@ -48,10 +48,17 @@ TYPED_BAR_COLUMNS = ["date", "open", "high", "low", "close", "volume", "ticker"]
 
 
 def _read(spark: SparkSession, path: str, schema: T.StructType, fmt: str) -> DataFrame:
-    reader = spark.read.schema(schema)
-    if fmt == "csv":
-        return reader.option("header", True).csv(path)
-    return reader.format(fmt).load(path)
+    if fmt != "csv":
+        return spark.read.schema(schema).format(fmt).load(path)
+    # Columns are taken by the names in the header, all as text, whatever their order;
+    # with enforceSchema off, a file with another header than the first one's fails.
+    header = spark.read.option("header", True).csv(path).columns
+    missing = [name for name in schema.names if name not in header]
+    if missing:
+        raise ValueError(f"{path} has no column {', '.join(missing)}")
+    text = T.StructType([T.StructField(name, _TEXT) for name in header])
+    rows = spark.read.schema(text).options(header=True, enforceSchema=False).csv(path)
+    return rows.select([F.col(f.name).cast(f.dataType) for f in schema.fields])
 
 
 def read_price_history(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
