@@ -20,6 +20,11 @@ def intraday_return_pct(open_: str | Column = "open", close: str | Column = "clo
     return F.try_divide(c - o, o) * F.lit(100.0)
 
 
+def total_long(column: str) -> Column:
+    """Sum of a whole-number column, taken wide; NULL where it does not fit a 64-bit integer."""
+    return F.sum(F.col(column).cast("decimal(20,0)")).try_cast("long")
+
+
 def truncate_to_long(c: str | Column) -> Column:
     """Drop the fraction toward zero and give a 64-bit integer (NULL on overflow)."""
     return _col(c).try_cast("long")

@@ -13,7 +13,7 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barwise.functions.numeric import truncate_to_long
+from barwise.functions.numeric import total_long, truncate_to_long
 
 PERIODS = {
     "year": lambda: F.year("date"),
@@ -62,7 +62,7 @@ def yearly_ticker_measures(returns: DataFrame) -> DataFrame:
         F.avg("open").alias("avg_open"), F.avg("close").alias("avg_close"),
         F.avg("daily_return").alias("avg_daily_return"),
         F.sum("daily_return").alias("sum_daily_return"),
-        F.sum("volume").cast("long").alias("sum_volume"),
+        total_long("volume").alias("sum_volume"),
         F.avg("volume").alias("avg_volume"))
 
 
@@ -116,7 +116,7 @@ def volume_by_date(returns: DataFrame) -> DataFrame:
     """Market volume per trading day; ``_avg_volume_exact`` (untruncated mean)
     is kept for ordering and dropped by the caller."""
     return returns.groupBy("date").agg(
-        F.sum("volume").cast("long").alias("sum_volume"),
+        total_long("volume").alias("sum_volume"),
         F.avg("volume").alias("_avg_volume_exact"),
         F.avg("daily_return").alias("avg_daily_return"),
     ).withColumn("avg_volume", truncate_to_long("_avg_volume_exact")).select(
@@ -126,7 +126,7 @@ def volume_by_date(returns: DataFrame) -> DataFrame:
 def volume_by_month(returns: DataFrame) -> DataFrame:
     """Market volume per month of the year, pooled across years."""
     return returns.groupBy(period_column("month")).agg(
-        F.sum("volume").cast("long").alias("sum_volume"),
+        total_long("volume").alias("sum_volume"),
         F.avg("volume").alias("_avg_volume_exact"),
         F.avg("daily_return").alias("avg_daily_return"),
         F.max("daily_return").alias("max_daily_return"),
@@ -138,7 +138,7 @@ def volume_by_month(returns: DataFrame) -> DataFrame:
 def volume_by_quarter_ticker(returns: DataFrame) -> DataFrame:
     """Volume per ticker and quarter of the year, pooled across years."""
     return returns.groupBy(period_column("quarter"), "ticker").agg(
-        F.sum("volume").cast("long").alias("sum_volume"),
+        total_long("volume").alias("sum_volume"),
         truncate_to_long(F.avg("volume")).alias("avg_volume"),
         F.max("volume").alias("max_volume"), F.min("volume").alias("min_volume"),
         F.avg("daily_return").alias("avg_daily_return"),
@@ -151,7 +151,7 @@ def frequency_by_period_ticker(frequency: DataFrame, period: str) -> DataFrame:
     tf = F.col("trading_frequency")
     return frequency.groupBy(period_column(period), "ticker").agg(
         truncate_to_long(F.avg(tf)).alias("avg_trading_frequency"),
-        F.sum(tf).alias("sum_trading_frequency"), F.max(tf).alias("max_trading_frequency"),
+        total_long("trading_frequency").alias("sum_trading_frequency"), F.max(tf).alias("max_trading_frequency"),
         F.min(tf).alias("min_trading_frequency"),
         F.avg("daily_return").alias("avg_daily_return"))
 

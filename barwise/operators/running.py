@@ -19,8 +19,8 @@ prefix scan:
 
 Steps 2 and 3 must see the same block of every row. Two reads of one range
 exchange need not agree, since the bounds come from a sample. So the
-block-numbered rows are checkpointed once to the session's reliable
-checkpoint folder, and both steps read that copy. The copy also cuts the
+block-numbered rows are stored once as Parquet in the session's shared
+scratch folder, and both steps read the columns they need from that copy. The copy also cuts the
 lineage, so a lost executor recomputes from it and not from the raw scan.
 The order must be total, so end it with a unique key.
 """
@@ -33,7 +33,7 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barwise.session import materialize
+from barwise.session import stored
 
 _BLOCK = "_rb_block"
 _FUNCS = ("sum", "count", "max", "min", "avg")
@@ -69,10 +69,10 @@ def _agg_fn(kind: str):
 
 def number_blocks(df: DataFrame, group: str, order: Sequence[Column], num_blocks: int) -> DataFrame:
     """Rows of ``df`` with ``_rb_block``: the index of their contiguous range of
-    (group, order), checkpointed so that every later read sees the same blocks.
+    (group, order), stored so that every later read sees the same blocks.
     Blocks have similar row counts whatever the group sizes."""
     ranged = df.repartitionByRange(num_blocks, F.col(group).asc_nulls_first(), *order)
-    return materialize(ranged.withColumn(_BLOCK, F.spark_partition_id()))
+    return stored(ranged.withColumn(_BLOCK, F.spark_partition_id()), "blocks")
 
 
 def running_aggregates(df: DataFrame, group: str, order: Sequence[Column],
@@ -145,3 +145,13 @@ def running_aggregates(df: DataFrame, group: str, order: Sequence[Column],
         outputs.append(value.alias(agg.output))
 
     return joined.select(*[F.col(f"_rb_loc.{c}") for c in df.columns], *outputs)
+
+
+def with_group_extreme(df: DataFrame, group: str, column: str, output: str, func: str) -> DataFrame:
+    """Add the ``max`` or ``min`` of ``column`` over each row's group.
+
+    This is what a running maximum in descending order shows on every row. It
+    needs one partial aggregate and a join, no ordered pass. NULLs form one group.
+    """
+    extremes = df.groupBy(F.col(group).alias("_ge_group")).agg(_agg_fn(func)(column).alias(output))
+    return df.join(extremes, F.col(group).eqNullSafe(F.col("_ge_group")), "left").drop("_ge_group")

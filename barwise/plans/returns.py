@@ -9,9 +9,12 @@ from typing import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barwise.functions.numeric import truncate_to_long
 from barwise.operators import reports
 from barwise.operators import returns as ops
+from barwise.operators.lookup import with_profile
 from barwise.operators.ordering import sort_desc, sort_period_then_measure
+from barwise.operators.running import with_group_extreme
 from barwise.plans import tables
 from barwise.plans.tables import DATE_ONLY, DATE_TICKER, DATE_VOLUME_TICKER, TICKER_ONLY
 from barwise.plans.bars import TYPED_BARS_CTE
@@ -115,14 +118,13 @@ def running_avg_return(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def running_max_return(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per ticker, running maximum of returns in return order (the ticker's best)."""
-    df = _running_input(spark, data_dir)
-    return ops.with_return_order_stats(df, ("max",))
+    return with_group_extreme(_running_input(spark, data_dir), "ticker", "daily_return", "max_daily_return", "max")
 
 
 def running_min_return(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per ticker, running minimum of returns in return order (the row's own)."""
-    df = _running_input(spark, data_dir)
-    return ops.with_return_order_stats(df, ("min",))
+    """Per ticker, running minimum of returns in return order (the row's own; without one, the worst)."""
+    out = with_group_extreme(_running_input(spark, data_dir), "ticker", "daily_return", "min_daily_return", "min")
+    return out.withColumn("min_daily_return", F.coalesce("daily_return", "min_daily_return"))
 
 
 def cumulative_return(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -183,21 +185,12 @@ def yearly_ticker_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.yearly_ticker_measures(tables.returns(spark, data_dir, DATE_VOLUME_TICKER))
 
 
-def yearly_ticker_pivot(spark: SparkSession, data_dir: str,
-                        tickers: Sequence[str] | None = None) -> DataFrame:
-    """Yearly measures with one column per ticker and measure.
+def yearly_ticker_pivot(spark: SparkSession, data_dir: str, tickers: Sequence[str]) -> DataFrame:
+    """Yearly measures with one column per listed ticker and measure.
 
-    Without an explicit list, the layout covers the tickers that have a
-    company profile and at least one bar. That list is bounded by the
-    dictionary, not by the bars. Collecting it to lay out the columns is the
-    one driver-side step, and it holds ticker names only.
+    :func:`yearly_ticker_measures` has the same values for every ticker.
     """
-    returns = tables.returns(spark, data_dir, DATE_VOLUME_TICKER)
-    if tickers is None:
-        known = tables.profiles(spark, data_dir).select("ticker")
-        present = known.join(returns.select("ticker").distinct(), "ticker", "left_semi")
-        tickers = sorted(r.ticker for r in present.collect())
-    return reports.yearly_ticker_pivot(returns, tickers)
+    return reports.yearly_ticker_pivot(tables.returns(spark, data_dir, DATE_VOLUME_TICKER), tickers)
 
 
 def top_market_days(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
@@ -210,3 +203,32 @@ def top_market_days(spark: SparkSession, data_dir: str, k: int = 10) -> DataFram
 def return_quantiles_by_ticker(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate quartiles of each ticker's daily returns."""
     return reports.return_quantiles_by_ticker(tables.returns(spark, data_dir, TICKER_ONLY))
+
+
+SECTOR_RETURNS_SQL = "WITH " + TYPED_BARS_CTE + """
+SELECT sector, date, avg(daily_return) AS average_daily_return, max(daily_return) AS max_daily_return,
+  min(daily_return) AS min_daily_return
+FROM returns r LEFT JOIN company_profiles p ON r.ticker = p.ticker GROUP BY 1, 2"""
+
+LISTING_AGE_RETURNS_SQL = "WITH " + TYPED_BARS_CTE + """
+SELECT CAST(year(date) - year(listed_on) - CASE WHEN month(date) * 100 + day(date) < month(listed_on) * 100 + day(listed_on)
+                                           THEN 1 ELSE 0 END AS INTEGER) AS listing_age,
+  avg(daily_return) AS avg_daily_return, CAST(trunc(avg(volume)) AS BIGINT) AS avg_volume
+FROM returns r LEFT JOIN company_profiles p ON r.ticker = p.ticker GROUP BY 1"""
+
+
+def sector_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return statistics per sector and trading day; stocks without a known sector share the NULL sector."""
+    bars = with_profile(tables.returns(spark, data_dir, DATE_TICKER), tables.profiles(spark, data_dir), "sector")
+    r = F.col("daily_return")
+    return bars.groupBy("sector", "date").agg(F.avg(r).alias("average_daily_return"), F.max(r).alias("max_daily_return"),
+                                              F.min(r).alias("min_daily_return"))
+
+
+def listing_age_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean return and volume by whole years since a stock's listing; NULL where either date is unknown."""
+    bars = with_profile(tables.returns(spark, data_dir, DATE_VOLUME_TICKER), tables.profiles(spark, data_dir), "listed_on")
+    before = F.month("date") * 100 + F.day("date") < F.month("listed_on") * 100 + F.day("listed_on")
+    age = F.year("date") - F.year("listed_on") - before.cast("int")
+    return bars.groupBy(age.alias("listing_age")).agg(F.avg("daily_return").alias("avg_daily_return"),
+                                                      truncate_to_long(F.avg("volume")).alias("avg_volume"))

@@ -7,18 +7,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from barwise.functions.numeric import total_long
 from barwise.operators import reports
 from barwise.operators import returns as return_ops
 from barwise.operators import volume as ops
 from barwise.operators.lookup import ticker_descriptions, with_description
 from barwise.operators.ordering import sort_desc, sort_period_then_measure
-from barwise.operators.running import RunningAgg, running_aggregates
+from barwise.operators.running import RunningAgg, running_aggregates, with_group_extreme
 from barwise.operators.returns import with_daily_return
 from barwise.plans import tables
 from barwise.plans.tables import DATE_TICKER, DATE_VOLUME, DATE_VOLUME_TICKER
 from barwise.plans.bars import TYPED_BARS_CTE
 from barwise.plans.returns import TICKER_DAY_CTE
-from barwise.session import materialize
+from barwise.session import materialize, stored
 from barwise.sources.deliveries import typed_bars
 
 _VOLUME_WINDOW = ("PARTITION BY ticker ORDER BY volume DESC NULLS LAST, date ASC NULLS FIRST, "
@@ -140,7 +141,7 @@ FROM freq GROUP BY 1, 2 ORDER BY year ASC NULLS FIRST, avg_trading_frequency DES
 
 
 def _volume_input(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tables.returns(spark, data_dir, DATE_VOLUME_TICKER).select("record_id", "ticker", "date", "volume")
+    return tables.bars(spark, data_dir, DATE_VOLUME_TICKER).select("record_id", "ticker", "date", "volume")
 
 
 def running_avg_volume(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,26 +158,30 @@ def running_sum_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def running_max_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per ticker, running maximum volume in volume order (the largest)."""
-    return ops.with_volume_order_stats(_volume_input(spark, data_dir)).select(
-        "record_id", "ticker", "date", "volume", "max_volume")
+    return with_group_extreme(_volume_input(spark, data_dir), "ticker", "volume", "max_volume", "max")
 
 
 def running_min_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per ticker, running minimum volume in volume order (the row's own)."""
-    return ops.with_volume_order_stats(_volume_input(spark, data_dir)).select(
-        "record_id", "ticker", "date", "volume", "min_volume")
+    """Per ticker, running minimum volume in volume order (the row's own; without one, the smallest)."""
+    out = with_group_extreme(_volume_input(spark, data_dir), "ticker", "volume", "min_volume", "min")
+    return out.withColumn("min_volume", F.coalesce("volume", "min_volume"))
 
 
-def volume_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unordered volume-day report of a data folder.
+def _volume_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The volume-day report without descriptions.
 
     Only the running mean return of the ticker-day report is needed here, so
     the date-order pass for the cumulative return is skipped.
     """
     base = tables.returns(spark, data_dir, DATE_VOLUME_TICKER).select(
         "record_id", "date", "open", "close", "daily_return", "volume", "ticker")
-    report = return_ops.with_return_order_stats(base, ("avg",))
-    return ops.volume_day_report(report, tables.profiles(spark, data_dir))
+    return ops.with_volume_order_stats(return_ops.with_return_order_stats(base, ("avg",)))
+
+
+def volume_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unordered volume-day report of a data folder."""
+    stats = with_description(_volume_statistics(spark, data_dir), tables.profiles(spark, data_dir))
+    return stats.select(*ops.VOLUME_DAY_COLUMNS)
 
 
 def volume_day_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -194,16 +199,22 @@ def _tie_break():
             F.col("record_id").asc_nulls_first()]
 
 
+def _top_described(spark: SparkSession, data_dir: str, report: DataFrame, measure: str, k: int) -> DataFrame:
+    """The ``k`` rows with the largest ``measure``; only they are looked up."""
+    order = [F.col(measure).desc_nulls_last(), *_tie_break()]
+    top = return_ops.top_k(report, order, k)
+    return with_description(top, tables.profiles(spark, data_dir)).orderBy(*order)
+
+
 def top_trading_frequency(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` stock-days with the largest trading frequency."""
-    freq = ops.with_trading_frequency(volume_report(spark, data_dir))
-    return return_ops.top_k(freq, [F.col("trading_frequency").desc_nulls_last(), *_tie_break()], k)
+    freq = _volume_statistics(spark, data_dir).withColumn("trading_frequency", ops.trading_frequency_value())
+    return _top_described(spark, data_dir, freq, "trading_frequency", k).select(*ops.TRADING_FREQUENCY_COLUMNS)
 
 
 def top_volume_days(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` volume-day report rows with the largest running average volume."""
-    return return_ops.top_k(volume_report(spark, data_dir),
-                            [F.col("average_volume").desc_nulls_last(), *_tie_break()], k)
+    return _top_described(spark, data_dir, _volume_statistics(spark, data_dir), "average_volume", k).select(*ops.VOLUME_DAY_COLUMNS)
 
 
 def ticker_description(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -242,16 +253,22 @@ def volume_by_quarter_ticker(spark: SparkSession, data_dir: str) -> DataFrame:
     return sort_period_then_measure(by_quarter, "quarter", "avg_volume")
 
 
+def _frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trading frequency of every bar, from volume statistics alone."""
+    stats = ops.with_volume_order_stats(tables.returns(spark, data_dir, DATE_VOLUME_TICKER).drop("percentage_rounded"))
+    return stats.withColumn("trading_frequency", ops.trading_frequency_value())
+
+
 def frequency_by_quarter_ticker(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trading-frequency statistics per quarter of the year and ticker."""
-    freq = ops.with_trading_frequency(volume_report(spark, data_dir))
+    freq = _frequencies(spark, data_dir)
     return sort_period_then_measure(reports.frequency_by_period_ticker(freq, "quarter"),
                                     "quarter", "avg_trading_frequency")
 
 
 def frequency_by_year_ticker(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trading-frequency statistics per calendar year and ticker."""
-    freq = ops.with_trading_frequency(volume_report(spark, data_dir))
+    freq = _frequencies(spark, data_dir)
     return sort_period_then_measure(reports.frequency_by_period_ticker(freq, "year"),
                                     "year", "avg_trading_frequency")
 
@@ -274,7 +291,7 @@ def venue_monthly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
                        columns=("date", "open", "close", "volume"))
     return with_daily_return(typed).groupBy(
         "exchange", F.trunc("date", "month").alias("month")).agg(
-        F.count(F.lit(1)).alias("n_bars"), F.sum("volume").cast("long").alias("sum_volume"),
+        F.count(F.lit(1)).alias("n_bars"), total_long("volume").alias("sum_volume"),
         F.avg("daily_return").alias("avg_daily_return"))
 
 
@@ -390,3 +407,17 @@ def halt_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_ticker.join(overall, "ticker").select(
         "ticker", "n_resumptions", "avg_return_after_halt", "avg_return_overall",
         (F.col("avg_return_after_halt") - F.col("avg_return_overall")).alias("return_gap"))
+
+
+VOLUME_REPORT_MEASURES = ("open", "close", "daily_return", "average_daily_return", "volume",
+                          "average_volume", "sum_volume", "max_volume", "min_volume")
+FREQUENCY_MEASURES = ("open", "close", "daily_return", "average_daily_return", "volume",
+                      "average_volume", "trading_frequency")
+
+
+def volume_report_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile of the measures of the volume-day and the trading-frequency report, from one pass over the bars."""
+    stats = stored(_volume_statistics(spark, data_dir).withColumn("trading_frequency", ops.trading_frequency_value()), "volume-statistics")
+    parts = [reports.summary_stats(stats, columns).select(F.lit(name).alias("report"), "*")
+             for name, columns in (("volume_day_report", VOLUME_REPORT_MEASURES), ("trading_frequency", FREQUENCY_MEASURES))]
+    return parts[0].union(parts[1])
