@@ -135,6 +135,8 @@ def _candidates(sketches: DataFrame, threshold: float, recall: float) -> DataFra
         swept = stored(swept.mapInArrow(sweep, "tree_node long, key long, pivot long"), "swept")
         links.append(swept.filter("tree_node is null").select(F.col("key").alias("node"), F.col("pivot").alias("root")))
         level = swept.filter("tree_node is not null").select("tree_node", "key")
+        # Few sets go on, so the next levels move only their sketches.
+        sketches = stored(sketches.join(level.select("key").distinct(), "key", "left_semi"), "sketches")
     found = links[0]
     for more in links[1:]:
         found = found.union(more)
