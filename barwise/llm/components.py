@@ -2,39 +2,73 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barwise.llm.joins import broadcast_if_small
+from barwise.llm.words import lowest_linked, whole_groups
 from barwise.session import stored
 
+#: Edges that a task links at a time.
+EDGES_AT_ONCE = 1 << 20
+
+
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join small batches into ones of about EDGES_AT_ONCE rows."""
+    held, rows = [], 0
+    for batch in batches:
+        held.append(batch)
+        rows += batch.num_rows
+        if rows >= EDGES_AT_ONCE:
+            yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+            held, rows = [], 0
+    if rows:
+        yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+
 
-def _star(edges: DataFrame) -> DataFrame:
-    """Link the higher neighbours of every node to the node's lowest one."""
-    both = edges.select("node", "root").union(edges.select(F.col("root").alias("node"), F.col("node").alias("root")))
-    lowest = both.groupBy("node").agg(F.min("root").alias("low")).withColumn("low", F.least("node", "low"))
-    return both.join(lowest, "node").filter("root > node").select(F.col("root").alias("node"), F.col("low").alias("root"))
+def _stars(edges: pa.Table | pa.RecordBatch) -> pa.RecordBatch:
+    """Link all nodes that these edges connect to the lowest of them."""
+    names, at = np.unique(np.concatenate([edges["node"].to_numpy(), edges["root"].to_numpy()]), return_inverse=True)
+    lowest = lowest_linked(len(names), at[:edges.num_rows], at[edges.num_rows:])
+    linked = np.flatnonzero(lowest != np.arange(len(names)))
+    return pa.RecordBatch.from_arrays([pa.array(names[linked]), pa.array(names[lowest[linked]])], ["node", "root"])
+
+
+def _contracted(edges: DataFrame) -> DataFrame:
+    """Replace edges by fewer and lower ones that connect the same nodes.
+
+    Each task links what it holds, first as the edges come and then with all
+    edges of a node together. The first pass leaves a node one edge for each
+    batch, so no node gathers many in one task.
+    """
+    def as_they_come(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return map(_stars, _gathered(batches))
 
+    def by_node(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return map(_stars, whole_groups(_gathered(batches), "node"))
 
-def _chain(edges: DataFrame) -> DataFrame:
-    """Link every node and its lower neighbours to the lowest of them."""
-    lowest = edges.groupBy("node").agg(F.min("root").alias("low"))
-    lower = edges.join(lowest, "node").select(F.col("root").alias("node"), F.col("low").alias("root"))
-    return lower.filter("node <> root").union(lowest.select("node", F.col("low").alias("root")))
+    schema = "node long, root long"
+    return edges.mapInArrow(as_they_come, schema).repartition("node").sortWithinPartitions("node").mapInArrow(by_node, schema)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``root``: the lowest node of its component, for every node but the roots.
 
-    ``edges`` has the columns node and root; root is the lower end. Alternates
-    two linking steps until nothing changes. Both steps take a minimum per node,
-    which is combined before the shuffle, so a node with very many neighbours
-    does not gather in one task. No edges give an empty result.
+    ``edges`` has the columns node and root, numbers in any order; edges with a
+    NULL end are ignored. Every step links nodes to lower ones, so the steps
+    come to an end: when each node has one edge, to a root without any. No edges give an empty result.
     """
-    edges = stored(edges.select("node", "root").filter("node > root").distinct(), "edges")
-    state = None
+    edges = stored(_contracted(edges.select("node", "root").filter("node <> root")), "edges")
     while True:
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("node", "root").cast("decimal(38,0)"))).first()
-        if now == state or not now[0]:
+        ends = edges.select("node", F.col("root").alias("low")).union(edges.select("root", F.lit(None).cast("long")))
+        found = ends.groupBy("node").agg(F.min("low").alias("low"), F.count("low").alias("up"), F.count("*").alias("all"))
+        open_nodes = stored(found.filter("up > 1 or up = 1 and all > 1"), "open-nodes")
+        if open_nodes.isEmpty():
             return edges
-        state = now
-        edges = stored(_chain(_star(edges)).distinct(), "edges")
+        lower = broadcast_if_small(open_nodes.select(F.col("node").alias("root"), "low"))
+        moved = edges.join(lower, "root", "left").select("node", F.coalesce("low", "root").alias("root"))
+        edges = stored(_contracted(moved), "edges")

@@ -126,7 +126,7 @@ def _candidates(sketches: DataFrame, threshold: float, recall: float) -> DataFra
         nodes = stored(level.groupBy("tree_node").agg(F.count("*").alias("n"), F.min("key").alias("pivot")).filter("n > 1"), "nodes")
         small = level.join(nodes.filter(F.col("n") <= SMALL_NODE).select("tree_node"), "tree_node").join(sketches, "key")
         small = small.select("tree_node", "key", "sketch").repartition("tree_node").sortWithinPartitions("tree_node", "key")
-        links.append(stored(small.mapInArrow(compare, "node long, root long").distinct(), "links"))
+        links.append(stored(small.mapInArrow(compare, "node long, root long"), "links"))
         large = nodes.filter(F.col("n") > SMALL_NODE)
         if large.isEmpty():
             break

@@ -78,3 +78,24 @@ def test_components_of_a_long_path_and_a_star(spark):
     edges = [(i + 1, i) for i in range(40)] + [(i, 100) for i in range(101, 300)] + [(500, 450), (500, 460), (470, 460)]
     got = {row.node: row.root for row in connected_components(spark.createDataFrame(edges, "node long, root long")).collect()}
     assert got == {i: 0 for i in range(1, 41)} | {i: 100 for i in range(101, 300)} | {500: 450, 460: 450, 470: 450}
+
+
+def test_components_of_random_graphs_equal_a_search(spark):
+    rng = random.Random(8)
+    # Sparse graphs have long winding components; the last edges lead from very many nodes to one.
+    edges = [(rng.randrange(3000), rng.randrange(3000)) for _ in range(1600)] + [(i, 9000) for i in range(9001, 11000)] + [(9000, 2999), (None, 1)]
+    near = {}
+    for a, b in edges[:-1]:
+        near.setdefault(a, set()).add(b)
+        near.setdefault(b, set()).add(a)
+    want, seen = {}, set()
+    for first in sorted(near):
+        todo = [] if first in seen else [first]
+        while todo:
+            node = todo.pop()
+            if node not in seen:
+                seen.add(node)
+                want[node] = first
+                todo += near[node]
+    got = connected_components(spark.createDataFrame(edges, "node long, root long").repartition(7)).collect()
+    assert sorted(map(tuple, got)) == sorted((node, root) for node, root in want.items() if node != root)
