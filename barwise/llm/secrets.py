@@ -23,10 +23,11 @@ RULES = [
     ("assign", r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 1, 6),
     ("access", r"AKIA[A-Z0-9]+", 0, 20),
     ("hex", r"[0-9a-f]{24,}", 0, 24),
-    ("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----", 0, 1),
+    # With its body: up to the end line, or as far as encoded lines follow if the text breaks off before it.
+    ("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:(?:[^-]|-(?!----))*-----END [A-Z ]*PRIVATE KEY-----|(?:\s+[A-Za-z0-9+/=]{16,})*)", 0, 1),
 ]
 #: To be changed with the rules, so that known blobs are scanned again.
-RULES_VERSION = "1"
+RULES_VERSION = "2"
 
 _SPANS = "array<struct<kind:string,start:int,end:int>>"
 

@@ -82,13 +82,22 @@ def test_secrets_and_ledger(spark, out_dir):
     assert spark.read.parquet(ledger).count() == 4
     more = docs_of(spark, [*texts, "new text"])
     assert scan_secrets(more, ledger).count() == 7 and spark.read.parquet(ledger).count() == 5
-    scan_secrets(more, ledger, rules_version="2").count()
+    scan_secrets(more, ledger, rules_version="next").count()
     assert spark.read.parquet(ledger).count() == 10
     masked = scan_secrets(docs_of(spark, texts), ledger).select("doc_id", mask_spans(F.col("text"), F.col("spans")).alias("text")).collect()
     assert {r.doc_id: r.text for r in masked}[0] == "é [secret]' and [secret]"
     assert find_secrets("token=key=abcdef1") == [{"kind": "assign", "start": 0, "end": 17}]
 
 
+def test_private_keys_are_found_with_their_body():
+    # This key is made up.
+    begin, body, end = "-----BEGIN RSA PRIVATE KEY-----", "\nQUJD+/GHIJKLMNOPQRST\nVVVVWWWWXXXXYYYYZZ==", "\n-----END RSA PRIVATE KEY-----"
+    whole, cut = find_secrets(f"a {begin}\nProc-Type: 4{body}{end} b"), find_secrets(f"a {begin}{body} b")
+    assert whole == [{"kind": "private_key", "start": 2, "end": 2 + len(begin + "\nProc-Type: 4" + body + end)}]
+    assert cut == [{"kind": "private_key", "start": 2, "end": 2 + len(begin + body)}]
+    assert len(find_secrets((begin + " ") * 20_000)) == 20_000
+
+
 def test_licenses_by_dice(spark):
     texts = ["Some text.\nLicensed under the Apache License, Version 2.0.\nMore", "released under the mit license", "This work is licensed.", None, "",
              "Released under the MIT License.\nReleased under the MIT License.", "word " * 100_000]
