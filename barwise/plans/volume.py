@@ -185,8 +185,8 @@ def volume_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def volume_day_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bars with running volume statistics and descriptions, busiest first."""
-    return sort_desc(volume_report(spark, data_dir), "average_volume")
+    """Bars with running volume statistics and descriptions, in no order; exports sort them."""
+    return volume_report(spark, data_dir)
 
 
 def trading_frequency(spark: SparkSession, data_dir: str) -> DataFrame:

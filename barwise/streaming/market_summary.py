@@ -22,6 +22,8 @@ middle of a copy is repaired by copying again from the complete staged months.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -61,37 +63,39 @@ def _overwrite_months(df: DataFrame, path: str) -> None:
      .partitionBy("month").parquet(path))
 
 
-def _staged_epochs(spark: SparkSession, staging: str) -> list:
-    """Epochs whose staged months are complete but not yet copied over."""
-    log = read_parquet_if_present(spark, f"{staging}/_log", "epoch long, phase string")
+def _pending_stages(spark: SparkSession, staging: str) -> list[str]:
+    """Staged writes that are complete but not yet copied over: one at most."""
+    log = read_parquet_if_present(spark, f"{staging}/_stages", "stage string, phase string")
     if log is None:
         return []
-    rows = log.groupBy("epoch").agg(F.collect_set("phase").alias("phases")).collect()
-    return sorted(r.epoch for r in rows if "committed" not in r.phases)
+    phases = log.groupBy("stage").agg(F.max((F.col("phase") == "committed").cast("int")).alias("done"))
+    return [r.stage for r in phases.where("done = 0").collect()]
 
 
-def _log(spark: SparkSession, staging: str, epoch: int, phase: str) -> None:
-    spark.createDataFrame([(epoch, phase)], "epoch long, phase string").write.mode(
-        "append").parquet(f"{staging}/_log")
+def _log(spark: SparkSession, staging: str, stage: str, phase: str) -> None:
+    spark.createDataFrame([(stage, phase)], "stage string, phase string").coalesce(1).write.mode(
+        "append").parquet(f"{staging}/_stages")
 
 
-def _copy_staged(spark: SparkSession, staging: str, epoch: int, latest_path: str,
+def _copy_staged(spark: SparkSession, staging: str, stage: str, latest_path: str,
                  summary_path: str) -> None:
     _overwrite_months(spark.read.parquet(f"{staging}/slot/latest"), latest_path)
     _overwrite_months(spark.read.parquet(f"{staging}/slot/summary"), summary_path)
-    _log(spark, staging, epoch, "committed")
+    _log(spark, staging, stage, "committed")
 
 
-def summarize_micro_batch(batch: DataFrame, epoch: int, latest_path: str, summary_path: str,
+def summarize_micro_batch(batch: DataFrame, latest_path: str, summary_path: str,
                           staging: str) -> None:
     """Fold one micro-batch of raw lines into the state and the summary.
 
     The touched months are first written whole to ``staging`` and logged,
     then copied over the state and summary tables. A stop during the copy is
-    repaired by copying the staged months again on the next micro-batch.
+    repaired by copying the staged months again on the next micro-batch. Every
+    staged write has an id of its own, so a micro-batch that is replayed, or
+    counted anew from another checkpoint, is repaired like any other.
     """
     spark = batch.sparkSession
-    for pending in _staged_epochs(spark, staging):
+    for pending in _pending_stages(spark, staging):
         _copy_staged(spark, staging, pending, latest_path, summary_path)
     incoming = latest_versions(update_versions(typed_updates(batch)))
     incoming = incoming.withColumn("month", _month()).persist()
@@ -105,13 +109,13 @@ def summarize_micro_batch(batch: DataFrame, epoch: int, latest_path: str, summar
             versions = current.select(*MERGED_COLUMNS).unionByName(versions)
         merged = latest_versions(versions).withColumn("month", _month())
         # One staging slot: a pending stage is always copied before a new one.
-        stage = f"{staging}/slot"
-        merged.write.mode("overwrite").partitionBy("month").parquet(f"{stage}/latest")
-        staged = spark.read.parquet(f"{stage}/latest")
+        slot, stage = f"{staging}/slot", uuid.uuid4().hex
+        merged.write.mode("overwrite").partitionBy("month").parquet(f"{slot}/latest")
+        staged = spark.read.parquet(f"{slot}/latest")
         (daily_summary(staged).withColumn("month", _month())
-         .write.mode("overwrite").partitionBy("month").parquet(f"{stage}/summary"))
-        _log(spark, staging, epoch, "staged")
-        _copy_staged(spark, staging, epoch, latest_path, summary_path)
+         .write.mode("overwrite").partitionBy("month").parquet(f"{slot}/summary"))
+        _log(spark, staging, stage, "staged")
+        _copy_staged(spark, staging, stage, latest_path, summary_path)
     finally:
         incoming.unpersist()
 
@@ -125,8 +129,8 @@ def start_market_summary(spark: SparkSession, landing_dir: str, latest_path: str
     staging = summary_path.rstrip("/") + "_staging"
     stream = read_line_stream(spark, landing_dir, max_files_per_trigger)
     writer = (stream.writeStream
-              .foreachBatch(lambda df, epoch: summarize_micro_batch(
-                  df, epoch, latest_path, summary_path, staging))
+              .foreachBatch(lambda df, _: summarize_micro_batch(
+                  df, latest_path, summary_path, staging))
               .option("checkpointLocation", checkpoint_location))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()

@@ -68,7 +68,7 @@ def test_market_summary_replaces_corrections(spark, out_dir):
     assert got["2024-10-02"].n_bars == 1
 
 
-def test_summary_finishes_a_staged_copy_after_a_stop(spark, out_dir, monkeypatch):
+def test_summary_finishes_a_staged_copy_after_a_stop_and_a_replay(spark, out_dir, monkeypatch):
     from barwise.streaming import market_summary as ms
 
     latest, summary = os.path.join(out_dir, "latest"), os.path.join(out_dir, "summary")
@@ -76,22 +76,24 @@ def test_summary_finishes_a_staged_copy_after_a_stop(spark, out_dir, monkeypatch
     def batch(rows):
         return spark.createDataFrame(rows, RAW_UPDATES_SCHEMA)
 
-    ms.summarize_micro_batch(batch(FIRST), 0, latest, summary, staging)
+    ms.summarize_micro_batch(batch(FIRST), latest, summary, staging)
 
     real_copy = ms._copy_staged
 
-    def stop_before_copy(*args):
-        raise RuntimeError("stopped")  # made-up stop between staging and copy
+    def stop_in_copy(spark, staging, stage, latest_path, summary_path):
+        # Made-up stop: the state table is copied, the summary is not.
+        ms._overwrite_months(spark.read.parquet(f"{staging}/slot/latest"), latest_path)
+        raise RuntimeError("stopped")
 
-    monkeypatch.setattr(ms, "_copy_staged", stop_before_copy)
+    monkeypatch.setattr(ms, "_copy_staged", stop_in_copy)
     try:
-        ms.summarize_micro_batch(batch(SECOND), 1, latest, summary, staging)
+        ms.summarize_micro_batch(batch(SECOND), latest, summary, staging)
     except RuntimeError:
         pass
     monkeypatch.setattr(ms, "_copy_staged", real_copy)
-    assert ms._staged_epochs(spark, staging) == [1]
-    ms.summarize_micro_batch(batch([SECOND[0]]), 2, latest, summary, staging)
+    assert len(ms._pending_stages(spark, staging)) == 1
+    ms.summarize_micro_batch(batch([SECOND[0]]), latest, summary, staging)
     got = {r.date.isoformat(): r for r in ms.current_summary(spark, summary).collect()}
     assert abs(got["2024-10-01"].sum_daily_return - 15.0) < 1e-9
     assert got["2024-10-02"].n_bars == 1
-    assert ms._staged_epochs(spark, staging) == []
+    assert ms._pending_stages(spark, staging) == []
