@@ -15,9 +15,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barwise.llm.words import runs_of, slices
+from barwise.llm.words import mix, slices
 
-#: Sentences in a span, and the words that it needs to count.
+#: Sentences and words that a span has at least.
 SPAN_SENTENCES, SPAN_WORDS = 3, 10
 #: A longer sentence counts as several, so that long passages always have enough of them.
 SENTENCE_WORDS = 16
@@ -31,17 +31,25 @@ def sentences(text: str | None) -> list[str]:
     return _SENTENCE.findall(text or "")
 
 
-def span_hashes(texts: list[list[str]], length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For every span with enough words: its hash, its first sentence, counted over all texts, and its text."""
+def span_hashes(texts: list[list[str]], length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """For every span: its hash, its first sentence and the one behind it, both counted over all texts, and its text.
+
+    A span has ``length`` sentences, or as many more as it takes to reach SPAN_WORDS words.
+    """
     sizes = [len(text) for text in texts]
     words = [sentence.lower().split() for text in texts for sentence in text]
     owner = np.repeat(np.arange(len(texts)), sizes)
     hashes = np.fromiter((crc32(" ".join(found).encode()) | len(found) << 32 for found in words), np.uint64, len(words))
-    value, text = runs_of(hashes, owner, length)
-    start = np.flatnonzero(owner[length - 1:] == owner[:len(owner) - length + 1]) if len(text) else np.empty(0, np.int64)
     total = np.concatenate([[0], np.cumsum([len(found) for found in words])]).astype(np.int64)
-    long = total[start + length] - total[start] >= SPAN_WORDS
-    return value[long], start[long], text[long]
+    start = np.arange(len(words))
+    end = np.maximum(start + length, np.searchsorted(total, total[:-1] + SPAN_WORDS))
+    whole = end <= np.cumsum(sizes, dtype=np.int64)[owner]
+    start, end = start[whole], end[whole]
+    value = np.zeros(len(start), np.uint64)
+    for offset in range(int((end - start).max(initial=0))):
+        within = np.flatnonzero(start + offset < end)
+        value[within] = mix(value[within] + hashes[start[within] + offset])
+    return value, start, end, owner[start]
 
 
 def remove_repeated_spans(docs: DataFrame, length: int = SPAN_SENTENCES) -> DataFrame:
@@ -49,13 +57,13 @@ def remove_repeated_spans(docs: DataFrame, length: int = SPAN_SENTENCES) -> Data
 
     Takes doc_id and text; returns doc_id, text and n_removed, the number of characters
     removed, for every input row. First is the lowest doc_id, and in one text the
-    first position. Case and white space do not distinguish spans. Texts with fewer than ``length``
-    sentences, and spans of fewer than SPAN_WORDS words, stay. Rows that repeat a doc_id are one document, so
+    first position. Case and white space do not distinguish spans. A span of short sentences has
+    more than ``length`` of them, so that it has SPAN_WORDS words. Texts with fewer sentences or words than that stay. Rows that repeat a doc_id are one document, so
     both keep a span. Rows without a doc_id lose only what repeats within them. A NULL text stays NULL.
     """
     def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            value, _, text = span_hashes(list(map(sentences, batch["text"].to_pylist())), length)
+            value, _, _, text = span_hashes(list(map(sentences, batch["text"].to_pylist())), length)
             _, first = np.unique(np.stack([value, text.astype(np.uint64)]), axis=1, return_index=True) if len(value) else (0, np.empty(0, np.int64))
             yield pa.RecordBatch.from_arrays([pa.array(value[first].view(np.int64)), batch["doc_id"].take(pa.array(text[first]))], ["span", "doc_id"])
 
@@ -69,16 +77,15 @@ def remove_repeated_spans(docs: DataFrame, length: int = SPAN_SENTENCES) -> Data
         for batch in slices(batches):
             before = batch["text"].to_pylist()
             texts = list(map(sentences, before))
-            value, start, text = span_hashes(texts, length)
+            value, start, end, text = span_hashes(texts, length)
             pairs = np.stack([value, text.astype(np.uint64)])
             _, first = np.unique(pairs, axis=1, return_index=True) if len(value) else (0, np.empty(0, np.int64))
             again = np.ones(len(value), bool)
             again[first] = False
             marked = [set(spans or ()) for spans in batch["spans"].to_pylist()]
             again |= np.fromiter((span in marked[at] for span, at in zip(value.view(np.int64).tolist(), text.tolist())), bool, len(value))
-            gone = np.zeros(sum(map(len, texts)), bool)
-            for offset in range(length):
-                gone[start[again] + offset] = True
+            count = sum(map(len, texts)) + 1
+            gone = np.cumsum(np.bincount(start[again], minlength=count) - np.bincount(end[again], minlength=count)) > 0
             after, at = [], 0
             for own in texts:
                 after.append("".join([sentence for sentence, out in zip(own, gone[at:at + len(own)].tolist()) if not out]))

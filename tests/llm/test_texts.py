@@ -46,6 +46,17 @@ def test_repeated_passages_stay_once(spark):
     assert remove_repeated_spans(rows.limit(0)).collect() == []
 
 
+def test_repeated_passages_of_short_sentences_stay_once(spark):
+    # Made-up lists and shouting.
+    rng = random.Random(6)
+    menu, shouts = "\n".join(f"dish{i} {i}" for i in range(30)), " ".join(f"W{i}!!" for i in range(40))
+    own = [prose(rng, 6) for _ in range(4)]
+    texts = [f"{own[0]}\n{menu}\n{shouts}", f"{own[1]}\n{menu}\n{own[2]}", f"{shouts} {own[3]}", "A. B. C. D.", "A. B. C. D."]
+    got = {r.doc_id: r.text for r in remove_repeated_spans(docs_of(spark, texts)).collect()}
+    assert [got[i] for i in (0, 3, 4)] == [texts[i] for i in (0, 3, 4)]
+    assert got[1].split() == f"{own[1]} {own[2]}".split() and got[2] == own[3]
+
+
 def test_sentences_are_the_whole_text():
     for text in ("", "  ", "a", " a. b\n\nc! d?  e", "w " * 100, "no\tend.\n", "x" * 5000):
         assert "".join(sentences(text)) == text
