@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import chain
 from zlib import crc32
 
 import numpy as np
@@ -19,37 +20,65 @@ from barwise.llm.words import mix, slices
 
 #: Sentences and words that a span has at least.
 SPAN_SENTENCES, SPAN_WORDS = 3, 10
-#: A longer sentence counts as several, so that long passages always have enough of them.
-SENTENCE_WORDS = 16
+#: A longer sentence is cut into pieces of PIECE_WORDS words at most, so that long passages always have enough of them.
+SENTENCE_WORDS, PIECE_WORDS = 16, 8
 
-#: Up to SENTENCE_WORDS words with the white space behind them, ending early after a full stop or a line.
-_SENTENCE = re.compile(rf"\s*(?:\S*[^\s.!?][ \t]+){{0,{SENTENCE_WORDS - 1}}}\S+\s*|\s+")
+#: Words with the white space behind them, up to a full stop or the end of a line.
+_SENTENCE = re.compile(r"\s*(?:\S*[^\s.!?][ \t]+)*\S+\s*|\s+")
+_WORD = re.compile(r"\s*\S+\s*")
+
+
+def _cut(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Cut texts into sentences: the hashes of all words, the word behind each sentence, and the text of each.
+
+    A long sentence is cut after the word with the lowest hash of every PIECE_WORDS neighbouring ones. Only the words
+    around a place decide whether it is cut, so a passage is cut alike whatever stands before it.
+    """
+    found = [[sentence.split() for sentence in _SENTENCE.findall((text or "").lower())] for text in texts]
+    sizes = np.fromiter((len(sentence) for text in found for sentence in text), np.int64)
+    hashes = np.fromiter(map(crc32, map(str.encode, chain.from_iterable(chain.from_iterable(found)))), np.uint64)
+    owner = np.repeat(np.arange(len(found)), [sum(map(len, text)) for text in found])
+    ends = np.cumsum(sizes)
+    if len(hashes) >= PIECE_WORDS:
+        sentence = np.repeat(np.where(sizes > SENTENCE_WORDS, np.arange(len(sizes)), -1), sizes)
+        within = np.flatnonzero((sentence[PIECE_WORDS - 1:] == sentence[:1 - PIECE_WORDS]) & (sentence[PIECE_WORDS - 1:] >= 0))
+        # Of equal words the last counts, so a word said over and over is cut each time.
+        back = np.lib.stride_tricks.sliding_window_view(hashes, PIECE_WORDS)[within, ::-1].argmin(axis=1)
+        ends = np.concatenate([ends, within + PIECE_WORDS - back])
+    ends = np.unique(ends[ends > 0])
+    return hashes, ends, owner[ends - 1]
+
+
+def _parts(text: str, ends: list[int]) -> list[str]:
+    words = _WORD.findall(text)
+    return ["".join(words[start:end]) for start, end in zip([0, *ends], ends)]
 
 
 def sentences(text: str | None) -> list[str]:
     """Cut a text into sentences that together are the whole text."""
-    return _SENTENCE.findall(text or "")
+    return _parts(text or "", _cut([text])[1].tolist()) or [text] * bool(text)
+
+
+def _hash_runs(hashes: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """One hash for the values from each start up to its end."""
+    value = np.zeros(len(start), np.uint64)
+    for offset in range(int((end - start).max(initial=0))):
+        within = np.flatnonzero(start + offset < end)
+        value[within] = mix(value[within] + hashes[start[within] + offset])
+    return value
 
 
-def span_hashes(texts: list[list[str]], length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """For every span: its hash, its first sentence and the one behind it, both counted over all texts, and its text.
+def span_hashes(words: np.ndarray, ends: np.ndarray, owner: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """For every span of sentences: its hash, its first sentence and the one behind it, counted over all texts, and its text.
 
     A span has ``length`` sentences, or as many more as it takes to reach SPAN_WORDS words.
     """
-    sizes = [len(text) for text in texts]
-    words = [sentence.lower().split() for text in texts for sentence in text]
-    owner = np.repeat(np.arange(len(texts)), sizes)
-    hashes = np.fromiter((crc32(" ".join(found).encode()) | len(found) << 32 for found in words), np.uint64, len(words))
-    total = np.concatenate([[0], np.cumsum([len(found) for found in words])]).astype(np.int64)
-    start = np.arange(len(words))
+    total = np.concatenate([[0], ends]).astype(np.int64)
+    start = np.arange(len(ends))
     end = np.maximum(start + length, np.searchsorted(total, total[:-1] + SPAN_WORDS))
-    whole = end <= np.cumsum(sizes, dtype=np.int64)[owner]
+    whole = end <= np.searchsorted(owner, owner, side="right")
     start, end = start[whole], end[whole]
-    value = np.zeros(len(start), np.uint64)
-    for offset in range(int((end - start).max(initial=0))):
-        within = np.flatnonzero(start + offset < end)
-        value[within] = mix(value[within] + hashes[start[within] + offset])
-    return value, start, end, owner[start]
+    return _hash_runs(_hash_runs(words, total[:-1], total[1:]), start, end), start, end, owner[start]
 
 
 def remove_repeated_spans(docs: DataFrame, length: int = SPAN_SENTENCES) -> DataFrame:
@@ -63,7 +92,7 @@ def remove_repeated_spans(docs: DataFrame, length: int = SPAN_SENTENCES) -> Data
     """
     def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            value, _, _, text = span_hashes(list(map(sentences, batch["text"].to_pylist())), length)
+            value, _, _, text = span_hashes(*_cut(batch["text"].to_pylist()), length)
             _, first = np.unique(np.stack([value, text.astype(np.uint64)]), axis=1, return_index=True) if len(value) else (0, np.empty(0, np.int64))
             yield pa.RecordBatch.from_arrays([pa.array(value[first].view(np.int64)), batch["doc_id"].take(pa.array(text[first]))], ["span", "doc_id"])
 
@@ -76,22 +105,22 @@ def remove_repeated_spans(docs: DataFrame, length: int = SPAN_SENTENCES) -> Data
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             before = batch["text"].to_pylist()
-            texts = list(map(sentences, before))
-            value, start, end, text = span_hashes(texts, length)
+            words, ends, owner = _cut(before)
+            value, start, end, text = span_hashes(words, ends, owner, length)
             pairs = np.stack([value, text.astype(np.uint64)])
             _, first = np.unique(pairs, axis=1, return_index=True) if len(value) else (0, np.empty(0, np.int64))
             again = np.ones(len(value), bool)
             again[first] = False
             marked = [set(spans or ()) for spans in batch["spans"].to_pylist()]
             again |= np.fromiter((span in marked[at] for span, at in zip(value.view(np.int64).tolist(), text.tolist())), bool, len(value))
-            count = sum(map(len, texts)) + 1
+            count = len(ends) + 1
             gone = np.cumsum(np.bincount(start[again], minlength=count) - np.bincount(end[again], minlength=count)) > 0
-            after, at = [], 0
-            for own in texts:
-                after.append("".join([sentence for sentence, out in zip(own, gone[at:at + len(own)].tolist()) if not out]))
-                at += len(own)
-            removed = [len(old or "") - len(new) for old, new in zip(before, after)]
-            after = [None if old is None else new for old, new in zip(before, after)]
+            after = list(before)
+            for at in np.unique(text[again]).tolist():
+                own = slice(*np.searchsorted(owner, [at, at + 1]))
+                parts = _parts(before[at], (ends[own] - (ends[own.start - 1] if own.start else 0)).tolist())
+                after[at] = "".join([part for part, out in zip(parts, gone[own].tolist()) if not out])
+            removed = [len(old or "") - len(new or "") for old, new in zip(before, after)]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(after, pa.string()), pa.array(removed, pa.int64())], ["doc_id", "text", "n_removed"])
 
     return docs.select("doc_id", "text").join(marks, "doc_id", "left").mapInArrow(remove, "doc_id long, text string, n_removed long")

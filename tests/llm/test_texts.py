@@ -57,8 +57,19 @@ def test_repeated_passages_of_short_sentences_stay_once(spark):
     assert got[1].split() == f"{own[1]} {own[2]}".split() and got[2] == own[3]
 
 
+def test_repeated_passages_without_stops_go_wherever_they_start(spark):
+    passage = [f"p{i}" for i in range(80)]
+    texts = [" ".join([f"a{i}" for i in range(3)] + passage), " ".join([f"b{i}" for i in range(8)] + passage + ["b8", "b9"]),
+             " ".join([f"c{i}" for i in range(30)] + passage[:40] + ["inserted"] + passage[40:])]
+    got = {r.doc_id: r.text.split() for r in remove_repeated_spans(docs_of(spark, texts)).collect()}
+    assert got[0] == texts[0].split()
+    assert {f"b{i}" for i in range(8)} <= set(got[1]) and {f"c{i}" for i in range(20)} <= set(got[2])
+    # Next to other words, a passage may be cut differently over two pieces at either end.
+    assert not set(got[1]) & set(passage[16:-16]) and len(set(got[2]) & set(passage)) <= 64
+
+
 def test_sentences_are_the_whole_text():
-    for text in ("", "  ", "a", " a. b\n\nc! d?  e", "w " * 100, "no\tend.\n", "x" * 5000):
+    for text in ("", "  ", "a", " a. b\n\nc! d?  e", "w " * 100, "no\tend.\n", "x" * 5000, " \n" + "a b\u00a0c  D " * 40 + "e. f"):
         assert "".join(sentences(text)) == text
 
 
