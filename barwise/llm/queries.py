@@ -20,7 +20,7 @@ from barwise.llm.secrets import scan_secrets
 from barwise.llm.similar import similarity_classes
 from barwise.llm.spans import remove_repeated_spans
 from barwise.llm.token_counts import count_tokens, zipf_scores
-from barwise.llm.urls import judge_urls
+from barwise.llm.urls import judge_urls, mark_listed, repeated_urls
 
 #: Sites that are always let in or kept out: host, path, verdict.
 SITE_RULES = [("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"),
@@ -41,20 +41,18 @@ def repeated_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether to use each page: by the site rules, else blocked if another URL served the same page.
+    """Whether to use each page: by the site rules, else blocked if its URL is listed.
 
-    Of the URLs that served one page, the lowest in order of host and path stays.
+    Listed are the URLs that served the same page as a lower one, in order of host, path and URL. Pages without
+    html are copies of nothing, and pages that the site rules block stand for no others.
     """
     pages = _table(spark, data_dir, "pages")
     rules = spark.createDataFrame(SITE_RULES, "host string, path string, verdict string")
-    judged = judge_urls(pages.select("page_id", "url"), rules)
-    served = judge_urls(pages.select("url", F.xxhash64("html").alias("content")), rules.limit(0)).filter("host <> '' and path <> ''")
-    at = F.struct("host", "path")
-    first = served.groupBy("content").agg(F.min(at).alias("first"), F.max(at).alias("last")).filter("first < last")
-    mirrors = served.join(first, "content").filter(at > F.col("first")).select("host", "path", F.lit("block").alias("verdict"))
-    by_list = judge_urls(judged.withColumnsRenamed({"rule": "site_rule", "verdict": "site_verdict"}), mirrors)
-    return by_list.select("page_id", "host", "path", F.col("site_rule").alias("rule"),
-                          F.when(F.col("site_rule").isNotNull(), F.col("site_verdict")).otherwise(F.col("verdict")).alias("verdict"))
+    judged = judge_urls(pages.select("page_id", "url", F.when(F.col("html") != "", F.xxhash64("html")).alias("content")), rules)
+    usable = judged.filter("verdict = 'allow'")
+    marked = mark_listed(judged, repeated_urls(usable, "content"))
+    blocked = F.col("rule").isNull() & F.col("listed")
+    return marked.select("page_id", "host", "path", "rule", F.when(blocked, "block").otherwise(F.col("verdict")).alias("verdict"))
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

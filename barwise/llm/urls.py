@@ -36,6 +36,30 @@ def _bits(key: Column) -> Column:
     return reduce(lambda a, b: a.bitwiseOR(b), places)
 
 
+def _pass_filter(keys: DataFrame, listed: DataFrame, count: int) -> DataFrame:
+    """The rows whose key is probably among the ``count`` keys of ``listed``."""
+    blocks = max(1, min(MOST_BLOCKS, count // ENTRIES_PER_BLOCK))
+    block = F.pmod("key", F.lit(blocks)).cast("int")
+    bloom = listed.groupBy(block.alias("block")).agg(F.bit_or(_bits(F.col("key"))).alias("word"))
+    return keys.withColumn("block", block).join(F.broadcast(bloom), "block").filter(F.col("word").bitwiseAND(_bits(F.col("key"))) == _bits(F.col("key")))
+
+
+def mark_listed(pages: DataFrame, urls: DataFrame) -> DataFrame:
+    """Add listed to ``pages``: whether exactly this URL is in the column url of ``urls``."""
+    entries, key = urls.select("url").filter("url is not null").distinct(), F.xxhash64("url").alias("key")
+    possible = _pass_filter(pages.select("url").distinct().select("url", key), entries.select(key), entries.count())
+    found = possible.select("url").join(entries, "url").withColumn("listed", F.lit(True))
+    return pages.drop("listed").join(found, "url", "left").withColumn("listed", F.coalesce("listed", F.lit(False)))
+
+
+def repeated_urls(pages: DataFrame, by: str) -> DataFrame:
+    """The URLs that share their value of ``by`` with a lower one, in order of host, path and URL. NULL values share nothing."""
+    at = F.struct("host", "path", "url")
+    known = pages.filter(F.col(by).isNotNull() & (F.col("host") != ""))
+    first = known.groupBy(by).agg(F.min(at).alias("first"), F.max(at).alias("last")).filter("first < last")
+    return known.join(first, by).filter(at > F.col("first")).select("url")
+
+
 def judge_urls(pages: DataFrame, listed: DataFrame, default: str = "allow") -> DataFrame:
     """Add host, path, rule and verdict to ``pages``, which has a column url.
 
@@ -48,11 +72,8 @@ def judge_urls(pages: DataFrame, listed: DataFrame, default: str = "allow") -> D
     pages = pages.withColumns({"host": url_host(F.col("url")), "path": url_path(F.col("url"))})
     entries = listed.filter("host <> '' and path is not null").groupBy("host", "path").agg(F.min("verdict").alias("verdict"))
     size = entries.agg(F.count("*"), F.collect_set(F.length("path"))).first()
-    blocks = max(1, min(MOST_BLOCKS, size[0] // ENTRIES_PER_BLOCK))
     hashed = F.xxhash64("entry_host", "entry_path")
-    block = F.pmod("key", F.lit(blocks)).cast("int")
     entries = entries.select(F.col("host").alias("entry_host"), F.col("path").alias("entry_path"), F.col("verdict").alias("entry_verdict"))
-    bloom = entries.select(hashed.alias("key")).groupBy(block.alias("block")).agg(F.bit_or(_bits(F.col("key"))).alias("word"))
 
     # Each different URL once: its host and the domains above it, with the path cut to every length that the list has.
     labels = F.split("host", r"\.")
@@ -60,8 +81,7 @@ def judge_urls(pages: DataFrame, listed: DataFrame, default: str = "allow") -> D
     starts = F.array_distinct(F.transform(F.array(*map(F.lit, sorted(size[1]) or [0])), lambda n: F.substring("path", F.lit(1), n)))
     keys = pages.select("host", "path").filter("host <> ''").distinct()
     keys = keys.withColumn("entry_host", F.explode(domains)).withColumn("entry_path", F.explode(starts)).withColumn("key", hashed)
-    possible = keys.withColumn("block", block).join(F.broadcast(bloom), "block").filter(F.col("word").bitwiseAND(_bits(F.col("key"))) == _bits(F.col("key")))
-    found = possible.join(entries, ["entry_host", "entry_path"])
+    found = _pass_filter(keys, entries.select(hashed.alias("key")), size[0]).join(entries, ["entry_host", "entry_path"])
     rank = F.struct(F.length("entry_host") + F.length("entry_path"), F.length("entry_host"))
     best = found.groupBy("host", "path").agg(F.max_by(F.struct(F.concat("entry_host", "entry_path").alias("rule"), F.col("entry_verdict").alias("verdict")), rank).alias("best"))
     return pages.drop("rule", "verdict").join(best, ["host", "path"], "left").withColumns(

@@ -4,7 +4,7 @@ import numpy as np
 
 import corpus_pipeline
 from barwise.llm.neighbours import nearest_neighbours
-from barwise.llm.queries import SITE_RULES
+from barwise.llm.queries import SITE_RULES, url_verdicts
 from barwise.llm.urls import judge_urls
 
 
@@ -26,6 +26,15 @@ def test_url_rules(spark):
     assert {r.verdict for r in judge_urls(pages, rules.limit(0)).collect()} == {"allow"}
 
 
+def test_only_copied_pages_are_blocked(spark, out_dir):
+    rows = [("http://a.org/", "x"), ("http://b.org/", "x"), ("http://b.org/p", "y"), ("http://c.b.org/", "z"), ("http://a.org/p/1", "v"), ("http://d.org/p/1", "v"),
+            ("http://d.org/p/10", "w"), ("http://e.org/1", None), ("http://e.org/2", None), ("http://f.org/1", ""), ("http://f.org/2", ""),
+            ("http://a.net/fr/1", "u"), ("http://g.org/1", "u"), (None, "x")]
+    spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "page_id long, url string, html string").write.parquet(f"{out_dir}/pages.parquet")
+    got = {r.page_id: r.verdict for r in url_verdicts(spark, out_dir).collect()}
+    assert len(got) == len(rows) and {i for i, verdict in got.items() if verdict == "block"} == {1, 5, 11}
+
+
 def test_a_long_list_has_no_false_positives(spark):
     listed = spark.range(20_000).selectExpr("concat('h', id, '.org') as host", "'/p/' as path", "'block' as verdict")
     pages = spark.range(40_000).selectExpr("id as page_id", "concat('http://a.h', id, '.org/p/', id) as url")
