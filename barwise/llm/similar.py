@@ -29,6 +29,8 @@ from barwise.session import stored
 
 POSITIONS = 64
 SMALL_NODE = 250
+#: Splits that the first trees allow for; sets whose nodes need more get further trees.
+TREE_DEPTH = 3
 #: Sketches of 64 values miss the true similarity by less than this in all but a few of a thousand pairs.
 SKETCH_ERROR = 0.15
 #: What is as similar as this to the pivot of a large node is not split further.
@@ -48,7 +50,7 @@ def min_hashes(values: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.nd
     return owners, rows
 
 
-def trees_needed(recall: float, depth: int = 3) -> int:
+def trees_needed(recall: float, depth: int = TREE_DEPTH) -> int:
     """Trees that find a pair at the threshold with probability ``recall``, if its nodes are small at ``depth``."""
     found = 1.0
     for _ in range(depth):
@@ -83,15 +85,16 @@ def _sketches(texts: DataFrame, length: int) -> DataFrame:
 
 def _candidates(sketches: DataFrame, threshold: float, recall: float) -> DataFrame:
     """Links (node, root) between keys that are probably similar."""
-    # All sets pass the roots, so the positions that the roots of all trees sample are dealt out without repetition.
-    roots = range(min(POSITIONS, math.ceil(trees_needed(recall) / threshold)))
+    def planted(sketches: DataFrame, roots: range) -> DataFrame:
+        # The roots of all trees sample the positions in turn, so none is sampled again before all others.
+        def plant(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                rows = _matrix(batch["sketch"])
+                for root in roots:
+                    seed = mix(np.array([root + 1], np.uint64))
+                    yield pa.RecordBatch.from_arrays([_signed(mix(seed + rows[:, root % POSITIONS])), batch["key"]], ["tree_node", "key"])
 
-    def plant(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = _matrix(batch["sketch"])
-            for position in roots:
-                node = mix(_SEEDS[position] + rows[:, position])
-                yield pa.RecordBatch.from_arrays([_signed(node), batch["key"]], ["tree_node", "key"])
+        return stored(sketches.mapInArrow(plant, "tree_node long, key long"), "level")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "tree_node"):
@@ -121,22 +124,32 @@ def _candidates(sketches: DataFrame, threshold: float, recall: float) -> DataFra
             yield pa.RecordBatch.from_arrays([none, pa.array(key[near]), pa.array(pivot[near])], ["tree_node", "key", "pivot"])
             yield pa.RecordBatch.from_arrays([_signed(child), pa.array(owner), pa.nulls(len(owner), pa.int64())], ["tree_node", "key", "pivot"])
 
-    links, level = [], stored(sketches.mapInArrow(plant, "tree_node long, key long"), "level")
-    while True:
-        nodes = stored(level.groupBy("tree_node").agg(F.count("*").alias("n"), F.min("key").alias("pivot")).filter("n > 1"), "nodes")
-        small = level.join(nodes.filter(F.col("n") <= SMALL_NODE).select("tree_node"), "tree_node").join(sketches, "key")
-        small = small.select("tree_node", "key", "sketch").repartition("tree_node").sortWithinPartitions("tree_node", "key")
-        links.append(stored(small.mapInArrow(compare, "node long, root long"), "links"))
-        large = nodes.filter(F.col("n") > SMALL_NODE)
-        if large.isEmpty():
-            break
-        pivots = large.join(sketches.select(F.col("key").alias("pivot"), F.col("sketch").alias("pivot_sketch")), "pivot")
-        swept = level.join(pivots, "tree_node").join(sketches, "key").select("tree_node", "key", "pivot", "sketch", "pivot_sketch")
-        swept = stored(swept.mapInArrow(sweep, "tree_node long, key long, pivot long"), "swept")
-        links.append(swept.filter("tree_node is null").select(F.col("key").alias("node"), F.col("pivot").alias("root")))
-        level = swept.filter("tree_node is not null").select("tree_node", "key")
-        # Few sets go on, so the next levels move only their sketches.
-        sketches = stored(sketches.join(level.select("key").distinct(), "key", "left_semi"), "sketches")
+    links, done, roots = [], 0, math.ceil(trees_needed(recall) / threshold)
+    while done < roots:
+        level, splits, deep = planted(sketches, range(done, roots)), 0, None
+        while True:
+            nodes = stored(level.groupBy("tree_node").agg(F.count("*").alias("n"), F.min("key").alias("pivot")).filter("n > 1"), "nodes")
+            small = level.join(nodes.filter(F.col("n") <= SMALL_NODE).select("tree_node"), "tree_node").join(sketches, "key")
+            small = small.select("tree_node", "key", "sketch").repartition("tree_node").sortWithinPartitions("tree_node", "key")
+            links.append(stored(small.mapInArrow(compare, "node long, root long"), "links"))
+            large = nodes.filter(F.col("n") > SMALL_NODE)
+            if large.isEmpty():
+                break
+            if splits == TREE_DEPTH:
+                deep = level.join(large.select("tree_node"), "tree_node").select("key").distinct()
+                deep = stored(sketches.join(deep, "key", "left_semi"), "deep")
+            splits += 1
+            pivots = large.join(sketches.select(F.col("key").alias("pivot"), F.col("sketch").alias("pivot_sketch")), "pivot")
+            swept = level.join(pivots, "tree_node").join(sketches, "key").select("tree_node", "key", "pivot", "sketch", "pivot_sketch")
+            swept = stored(swept.mapInArrow(sweep, "tree_node long, key long, pivot long"), "swept")
+            links.append(swept.filter("tree_node is null").select(F.col("key").alias("node"), F.col("pivot").alias("root")))
+            level = swept.filter("tree_node is not null").select("tree_node", "key")
+            # Few sets go on, so the next levels move only their sketches.
+            sketches = stored(sketches.join(level.select("key").distinct(), "key", "left_semi"), "sketches")
+        # The deeper a tree, the fewer pairs it finds. Sets in deep nodes go through as many more trees as that takes.
+        done, sketches = roots, deep
+        if splits > TREE_DEPTH:
+            roots = max(roots, math.ceil(trees_needed(recall, splits) / threshold))
     found = links[0]
     for more in links[1:]:
         found = found.union(more)

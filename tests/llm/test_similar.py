@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 
+from barwise.llm import similar
 from barwise.llm.components import connected_components
 from barwise.llm.similar import shared_counts, similarity_classes
 from barwise.llm.words import shingles
@@ -57,6 +58,17 @@ def test_finds_what_all_pairs_find(spark):
     assert all(got[i][1] <= links[i] for i in classes)
 
 
+def test_deep_trees_find_as_many_pairs(spark, monkeypatch):
+    # Every minimum hash is one of three, as in texts made of common passages; small nodes make the trees deep.
+    monkeypatch.setattr(similar, "SMALL_NODE", 4)
+    rng = np.random.default_rng(7)
+    rows = rng.integers(0, 3, (1000, similar.POSITIONS)).astype(np.uint32)
+    other = np.where(rng.permuted(np.tile(np.arange(similar.POSITIONS) < 51, (1000, 1)), axis=1), rows, rows + 3).astype(np.uint32)
+    sketches = spark.createDataFrame([(i, bytearray(row.tobytes())) for i, row in enumerate(np.concatenate([rows, other]))], "key long, sketch binary")
+    found = {(row.node, row.root) for row in similar._candidates(sketches, 0.8, 0.99).collect()}
+    assert sum((i + 1000, i) in found for i in range(1000)) >= 970
+
+
 def test_odd_rows(spark):
     rows = [(1, "a b", 9), (2, "a b", 9), (3, None, 9), (4, "", 9), (5, "!!", 9), (6, "a c", 9), (7, "word " * 50_000, 9), (7, "word " * 50_000, 9),
             (None, "a b", 9)]
