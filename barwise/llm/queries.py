@@ -20,7 +20,7 @@ from barwise.llm.secrets import scan_secrets
 from barwise.llm.similar import similarity_classes
 from barwise.llm.spans import remove_repeated_spans
 from barwise.llm.token_counts import count_tokens, zipf_scores
-from barwise.llm.urls import judge_urls, mark_listed, repeated_urls
+from barwise.llm.urls import canonical_url, judge_urls, mark_listed, repeated_urls
 
 #: Sites that are always let in or kept out: host, path, verdict.
 SITE_RULES = [("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"),
@@ -43,14 +43,15 @@ def repeated_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether to use each page: by the site rules, else blocked if its URL is listed.
 
-    Listed are the URLs that served the same page as a lower one, in order of host, path and URL. Pages without
-    html are copies of nothing, and pages that the site rules block stand for no others.
+    Listed are the URLs that served the same html as a lower one, in order of host, path and URL, or that differ from
+    it only in scheme, www. or m., tracking parameters and fragment. Pages without html are no copies of each other,
+    and pages that the site rules block stand for no others.
     """
     pages = _table(spark, data_dir, "pages")
     rules = spark.createDataFrame(SITE_RULES, "host string, path string, verdict string")
     judged = judge_urls(pages.select("page_id", "url", F.when(F.col("html") != "", F.xxhash64("html")).alias("content")), rules)
-    usable = judged.filter("verdict = 'allow'")
-    marked = mark_listed(judged, repeated_urls(usable, "content"))
+    usable = judged.filter("verdict = 'allow'").withColumn("canonical", canonical_url(F.col("url")))
+    marked = mark_listed(judged, repeated_urls(usable, "content").union(repeated_urls(usable, "canonical")))
     blocked = F.col("rule").isNull() & F.col("listed")
     return marked.select("page_id", "host", "path", "rule", F.when(blocked, "block").otherwise(F.col("verdict")).alias("verdict"))
 

@@ -30,6 +30,14 @@ def url_path(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
+def canonical_url(url: Column) -> Column:
+    """Host, path and query, without a leading www. or m., tracking parameters, scheme and fragment."""
+    host = F.regexp_replace(url_host(url), r"^(?:www|m)\.(?=[^.]+\.)", "")
+    query = F.split(F.regexp_extract(url, r"(?s)://[^?#]*\?([^#]*)", 1), "&")
+    kept = F.array_join(F.filter(query, lambda part: (part != "") & ~part.rlike(r"^(?:utm_\w+|ref|gclid|fbclid)(?:=|$)")), "&")
+    return F.concat(host, url_path(url), F.when(kept != "", F.concat(F.lit("?"), kept)).otherwise(""))
+
+
 def _bits(key: Column) -> Column:
     """The bits of a key within its block."""
     places = [F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftrightunsigned(key, 20 + 6 * i).bitwiseAND(63).cast("int")) for i in range(BITS)]

@@ -29,10 +29,11 @@ def test_url_rules(spark):
 def test_only_copied_pages_are_blocked(spark, out_dir):
     rows = [("http://a.org/", "x"), ("http://b.org/", "x"), ("http://b.org/p", "y"), ("http://c.b.org/", "z"), ("http://a.org/p/1", "v"), ("http://d.org/p/1", "v"),
             ("http://d.org/p/10", "w"), ("http://e.org/1", None), ("http://e.org/2", None), ("http://f.org/1", ""), ("http://f.org/2", ""),
-            ("http://a.net/fr/1", "u"), ("http://g.org/1", "u"), (None, "x")]
+            ("http://a.net/fr/1", "u"), ("http://g.org/1", "u"), (None, "x"),
+            ("http://www.h.org/a?utm_source=x#top", "1"), ("http://h.org/a", "2"), ("http://h.org/a?page=2&ref=x", "3"), ("https://m.h.org/a?page=2", "4")]
     spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "page_id long, url string, html string").write.parquet(f"{out_dir}/pages.parquet")
     got = {r.page_id: r.verdict for r in url_verdicts(spark, out_dir).collect()}
-    assert len(got) == len(rows) and {i for i, verdict in got.items() if verdict == "block"} == {1, 5, 11}
+    assert len(got) == len(rows) and {i for i, verdict in got.items() if verdict == "block"} == {1, 5, 11, 14, 17}
 
 
 def test_a_long_list_has_no_false_positives(spark):
