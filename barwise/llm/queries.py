@@ -6,14 +6,17 @@ labels, pages, benchmark and embeddings as Parquet.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwise.llm.contamination import contaminated
+from barwise.llm.joins import broadcast_if_small
 from barwise.llm.licenses import find_licenses
 from barwise.llm.neighbours import nearest_neighbours
+from barwise.llm.personal_data import PATTERNS, find_personal_data
 from barwise.llm.pieces import encode_pieces
 from barwise.llm.quality import fit_quality, held_out, score_quality
 from barwise.llm.secrets import scan_secrets
@@ -21,6 +24,8 @@ from barwise.llm.similar import similarity_classes
 from barwise.llm.spans import remove_repeated_spans
 from barwise.llm.token_counts import count_tokens, zipf_scores
 from barwise.llm.urls import canonical_url, judge_urls, mark_listed, repeated_urls
+from barwise.llm.vector_codes import compress_vectors
+from barwise.session import stored
 
 #: Sites that are always let in or kept out: host, path, verdict.
 SITE_RULES = [("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"),
@@ -35,6 +40,14 @@ def _piece_model() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
+def _joined_spans(spans: Column) -> Column:
+    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+
+def _of_kinds(*kinds: str) -> Column:
+    return F.filter("spans", lambda span: span.kind.isin(*kinds))
+
+
 def repeated_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the passages that an earlier document has."""
     return remove_repeated_spans(_table(spark, data_dir, "documents"))
@@ -81,15 +94,8 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The secrets in every document: counts by kind, and all spans as kind:start:end."""
     found = scan_secrets(_table(spark, data_dir, "documents").select("doc_id", "text")).select("doc_id", "spans")
     base = ["assign", "access", "hex"]
-
-    def joined(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
-
-    def of(*kinds: str) -> Column:
-        return F.filter("spans", lambda span: span.kind.isin(*kinds))
-
-    counts = [F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in base]
-    return found.select("doc_id", *counts, F.sha2(joined(of(*base)), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))
+    counts = [F.size(_of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in base]
+    return found.select("doc_id", *counts, F.sha2(_joined_spans(_of_kinds(*base)), 256).alias("base_sha256"), _joined_spans(F.col("spans")).alias("spans"))
 
 
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,3 +116,20 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class of near duplicates of every document and its number of links."""
     return similarity_classes(_table(spark, data_dir, "documents"))
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The code of every vector, its error and that of all vectors with its label, and a checksum of the codebooks."""
+    coded, books = compress_vectors(_table(spark, data_dir, "embeddings"), keep=("label",))
+    by_label = stored(coded.groupBy(F.col("label").alias("same")).agg(F.sum("error").alias("label_error")), "label-errors")
+    joined = coded.join(broadcast_if_small(by_label), F.col("label").eqNullSafe(F.col("same")))
+    code = F.array_join(F.transform("codes", lambda entry: F.lower(F.lpad(F.hex(entry), 2, "0"))), "")
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return joined.select("vec_id", code.alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The personal data in every document: counts by kind, and all spans as kind:start:end."""
+    found = find_personal_data(_table(spark, data_dir, "documents").select("doc_id", "text")).select("doc_id", "spans")
+    counts = [F.size(_of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in PATTERNS]
+    return found.select("doc_id", *counts, F.sha2(_joined_spans(_of_kinds(*PATTERNS)), 256).alias("base_sha256"), _joined_spans(F.col("spans")).alias("spans"))
