@@ -116,6 +116,14 @@ def score_cues(links: DataFrame, uses: DataFrame, rounds: int = ROUNDS) -> DataF
         trusted = links.filter("known").select("cue", "value", "known", F.lit(1.0).alias("trust")).union(unknown.join(best, "value").select("cue", "value", "known", "trust"))
 
 
+def _uses(found: DataFrame, cues: DataFrame) -> DataFrame:
+    """How often each cue stands in the texts."""
+    words = found.select(F.regexp_extract_all(F.lower("row.text"), F.lit(r"\p{L}+"), F.lit(0)).alias("words")).filter(F.size("words") > 1)
+    pairs = F.zip_with("words", F.slice("words", F.lit(2), F.size("words")), lambda first, last: F.concat(first, F.lit(" "), last))
+    used = words.select(F.explode(pairs).alias("cue")).join(broadcast_if_small(cues.select("cue")), "cue")
+    return used.groupBy("cue").agg(F.count("*").alias("uses"))
+
+
 def _good_cues(found: DataFrame) -> DataFrame:
     """Cues that are mostly followed by identifiers."""
     def links_of(kind: str) -> Column:
@@ -123,17 +131,21 @@ def _good_cues(found: DataFrame) -> DataFrame:
 
     links = found.select(F.explode(F.flatten(F.array(*map(links_of, (*PATTERNS, OTHER))))).alias("link")).select("link.*").filter("cue is not null")
     links = stored(links.groupBy("cue", "value").agg(F.count("*").alias("times"), F.max("known").alias("known")), "cue-values")
-    often = links.groupBy("cue").agg(F.count("*").alias("values"), F.max("known").alias("seeded"))
-    often = stored(often.filter(F.col("values") >= CUE_VALUES).select("cue", "seeded"), "cues")
-    cues = often.select("cue")
+    often = links.groupBy("cue").agg(F.count("*").alias("values"), F.max("known").alias("seeded"), F.sum("times").alias("followed"))
+    often = stored(often.filter(F.col("values") >= CUE_VALUES), "cues")
     if often.filter("seeded").isEmpty():
-        return cues.limit(0)
-    cues = broadcast_if_small(cues)
-
-    words = found.select(F.regexp_extract_all(F.lower("row.text"), F.lit(r"\p{L}+"), F.lit(0)).alias("words")).filter(F.size("words") > 1)
-    pairs = F.zip_with("words", F.slice("words", F.lit(2), F.size("words")), lambda first, last: F.concat(first, F.lit(" "), last))
-    uses = words.select(F.explode(pairs).alias("cue")).join(cues, "cue").groupBy("cue").agg(F.count("*").alias("uses"))
-    return score_cues(stored(links.join(cues, "cue"), "cue-links"), uses).filter(F.col("score") >= GOOD_CUE).select("cue")
+        return often.select("cue").limit(0)
+
+    # Most cues are common words, and the texts that have identifiers show it. More uses only lower a share, so
+    # what is too common there already needs no count in the other texts.
+    matched = F.size(F.concat(*[F.col(kind).start for kind in (*PATTERNS, OTHER)])) > 0
+    uses = _uses(found.filter(matched), often)
+    open_ = often.join(uses, "cue").filter(F.col("followed") >= GOOD_CUE * F.col("uses")).select("cue", "uses")
+    open_ = stored(open_, "open-cues")
+    if open_.isEmpty():
+        return open_.select("cue")
+    uses = open_.union(_uses(found.filter(~matched), open_)).groupBy("cue").agg(F.sum("uses").alias("uses"))
+    return score_cues(stored(links.join(broadcast_if_small(open_.select("cue")), "cue"), "cue-links"), uses).filter(F.col("score") >= GOOD_CUE).select("cue")
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
