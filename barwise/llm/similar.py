@@ -6,7 +6,8 @@ that row, and sets which hold the same value there go on to the same child.
 Small nodes are compared pair by pair. In a node that is still large, all sets
 are first compared with one of them, the pivot; what is like the pivot is done,
 and the rest is split again. One tree misses some similar pairs, so the
-sampling is repeated until the wanted share of them is expected.
+sampling is repeated until the wanted share of them is expected. A node whose
+sketches fit into one task is split to the end there; only larger ones are split by all tasks together.
 
 What the trees link is only a candidate. Sets of linked candidates are then
 compared exactly, each pair once, in blocks of bounded size.
@@ -29,7 +30,9 @@ from barwise.session import stored
 
 POSITIONS = 64
 SMALL_NODE = 250
-#: Splits that the first trees allow for; sets whose nodes need more get further trees.
+#: Sets in a node that one task takes; their sketches take 256 bytes each.
+TASK_NODE = 10_000
+#: Splits that the first trees allow for, the last of them within a task; sets whose nodes need more get further trees.
 TREE_DEPTH = 3
 #: Sketches of 64 values miss the true similarity by less than this in all but a few of a thousand pairs.
 SKETCH_ERROR = 0.15
@@ -55,7 +58,7 @@ def trees_needed(recall: float, depth: int = TREE_DEPTH) -> int:
     found = 1.0
     for _ in range(depth):
         found = 1 - math.exp(-found)
-    return math.ceil(math.log(1 - recall) / math.log(1 - found))
+    return math.ceil(math.log(1 - recall) / math.log(1 - found) - 1e-9) if depth else 1
 
 
 def _matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
@@ -69,6 +72,60 @@ def _children(node: np.ndarray, key: np.ndarray, rows: np.ndarray, threshold: fl
     return mix(mix(node[at] ^ _SEEDS[position]) + rows[at, position]), key[at]
 
 
+def _near_pivot(rows: np.ndarray, pivots: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """Which sets may be similar to a pivot or to a set that is done with it, and which ones are not done yet."""
+    like = (rows == pivots).mean(axis=1)
+    # Distances add up: what is similar to a set near the pivot is not much farther from the pivot.
+    return like >= NEAR_PIVOT + threshold - 1 - SKETCH_ERROR, like < NEAR_PIVOT
+
+
+def _close_pairs(node: np.ndarray, at: np.ndarray, rows: np.ndarray, threshold: float) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of the same node, in sorted nodes, whose sketches are alike."""
+    pairs = []
+    for apart in range(1, len(node)):
+        first = np.flatnonzero(node[apart:] == node[:-apart])
+        if not len(first):
+            break
+        left, right = at[first], at[first + apart]
+        like = (rows[left] == rows[right]).mean(axis=1) >= threshold - SKETCH_ERROR
+        pairs.append((left[like], right[like]))
+    return pairs
+
+
+def _tree(node: np.ndarray, at: np.ndarray, rows: np.ndarray, threshold: float) -> tuple[list[tuple[np.ndarray, np.ndarray]], int]:
+    """Split the nodes that the sets ``at`` are in until all are small: probably similar pairs, and the number of splits."""
+    pairs, splits = [], 0
+    while True:
+        order = np.lexsort((at, node))
+        node, at = node[order], at[order]
+        starts = np.flatnonzero(np.concatenate([[True], node[1:] != node[:-1]])[:len(node)])
+        size = np.diff(starts, append=len(node))
+        large = np.repeat(size > SMALL_NODE, size)
+        pairs += _close_pairs(node[~large], at[~large], rows, threshold)
+        if not large.any():
+            return pairs, splits
+        pivot, node, at = np.repeat(at[starts], size)[large], node[large], at[large]
+        near, rest = _near_pivot(rows[at], rows[pivot], threshold)
+        pairs.append((at[near], pivot[near]))
+        node, at = _children(node[rest], at[rest], rows[at[rest]], threshold)
+        splits += 1
+
+
+def similar_in_nodes(node: np.ndarray, rows: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of sets in the same node that are probably similar, as two arrays of positions.
+
+    Large nodes go through several trees, so that a similar pair is found as surely as after a single split.
+    """
+    pairs, splits = _tree(node, np.arange(len(node)), rows, threshold)
+    _, number, size = np.unique(node, return_inverse=True, return_counts=True)
+    large, tree = np.flatnonzero(size[number] > SMALL_NODE), 1
+    while splits and tree < trees_needed(1 - math.exp(-1), splits):
+        more, depth = _tree(mix(node[large] + np.uint64(tree)), large, rows, threshold)
+        pairs, splits, tree = pairs + more, max(splits, depth), tree + 1
+    none = np.empty(0, np.int64)
+    return np.concatenate([none, *(left for left, _ in pairs)]), np.concatenate([none, *(right for _, right in pairs)])
+
+
 def _signed(values: np.ndarray) -> pa.Array:
     return pa.array(values.view(np.int64))
 
@@ -98,15 +155,9 @@ def _candidates(sketches: DataFrame, threshold: float, recall: float) -> DataFra
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "tree_node"):
-            node, key, rows = table["tree_node"].to_numpy(), table["key"].to_numpy(), _matrix(table["sketch"])
-            links = [(np.empty(0, np.int64), np.empty(0, np.int64))]
-            for apart in range(1, len(node)):
-                first = np.flatnonzero(node[apart:] == node[:-apart])
-                if not len(first):
-                    break
-                like = (rows[first] == rows[first + apart]).mean(axis=1) >= threshold - SKETCH_ERROR
-                links.append((first[like], first[like] + apart))
-            lowest = key[lowest_linked(len(key), *map(np.concatenate, zip(*links)))]
+            key = table["key"].to_numpy()
+            pairs = similar_in_nodes(table["tree_node"].to_numpy().view(np.uint64), _matrix(table["sketch"]), threshold)
+            lowest = key[lowest_linked(len(key), *pairs)]
             linked = np.flatnonzero(lowest != key)
             yield pa.RecordBatch.from_arrays([pa.array(key[linked]), pa.array(lowest[linked])], ["node", "root"])
 
@@ -116,9 +167,7 @@ def _candidates(sketches: DataFrame, threshold: float, recall: float) -> DataFra
                 continue
             node, key, pivot = (batch[name].to_numpy() for name in ("tree_node", "key", "pivot"))
             rows = _matrix(batch["sketch"])
-            like = (rows == _matrix(batch["pivot_sketch"])).mean(axis=1)
-            # Distances add up: what is similar to a set near the pivot is not much farther from the pivot.
-            near, rest = like >= NEAR_PIVOT + threshold - 1 - SKETCH_ERROR, like < NEAR_PIVOT
+            near, rest = _near_pivot(rows, _matrix(batch["pivot_sketch"]), threshold)
             child, owner = _children(node.view(np.uint64)[rest], key[rest], rows[rest], threshold)
             none = pa.nulls(int(near.sum()), pa.int64())
             yield pa.RecordBatch.from_arrays([none, pa.array(key[near]), pa.array(pivot[near])], ["tree_node", "key", "pivot"])
@@ -129,13 +178,14 @@ def _candidates(sketches: DataFrame, threshold: float, recall: float) -> DataFra
         level, splits, deep = planted(sketches, range(done, roots)), 0, None
         while True:
             nodes = stored(level.groupBy("tree_node").agg(F.count("*").alias("n"), F.min("key").alias("pivot")).filter("n > 1"), "nodes")
-            small = level.join(nodes.filter(F.col("n") <= SMALL_NODE).select("tree_node"), "tree_node").join(sketches, "key")
-            small = small.select("tree_node", "key", "sketch").repartition("tree_node").sortWithinPartitions("tree_node", "key")
-            links.append(stored(small.mapInArrow(compare, "node long, root long"), "links"))
-            large = nodes.filter(F.col("n") > SMALL_NODE)
+            held = level.join(nodes.filter(F.col("n") <= TASK_NODE).select("tree_node"), "tree_node").join(sketches, "key")
+            held = held.select("tree_node", "key", "sketch").repartition("tree_node").sortWithinPartitions("tree_node", "key")
+            links.append(stored(held.mapInArrow(compare, "node long, root long"), "links"))
+            large = nodes.filter(F.col("n") > TASK_NODE)
             if large.isEmpty():
                 break
-            if splits == TREE_DEPTH:
+            # What a task does with a node counts as one split.
+            if splits == TREE_DEPTH - 1:
                 deep = level.join(large.select("tree_node"), "tree_node").select("key").distinct()
                 deep = stored(sketches.join(deep, "key", "left_semi"), "deep")
             splits += 1
@@ -148,8 +198,8 @@ def _candidates(sketches: DataFrame, threshold: float, recall: float) -> DataFra
             sketches = stored(sketches.join(level.select("key").distinct(), "key", "left_semi"), "sketches")
         # The deeper a tree, the fewer pairs it finds. Sets in deep nodes go through as many more trees as that takes.
         done, sketches = roots, deep
-        if splits > TREE_DEPTH:
-            roots = max(roots, math.ceil(trees_needed(recall, splits) / threshold))
+        if splits >= TREE_DEPTH:
+            roots = max(roots, math.ceil(trees_needed(recall, splits + 1) / threshold))
     found = links[0]
     for more in links[1:]:
         found = found.union(more)

@@ -58,17 +58,34 @@ def test_finds_what_all_pairs_find(spark):
     assert all(got[i][1] <= links[i] for i in classes)
 
 
-def test_deep_trees_find_as_many_pairs(spark, monkeypatch):
-    # Every minimum hash is one of three, as in texts made of common passages; small nodes make the trees deep.
-    monkeypatch.setattr(similar, "SMALL_NODE", 4)
+def common_sketches():
+    """1000 sketches and similar partners 1000 rows on; every minimum hash is one of three, as in texts made of common passages."""
     rng = np.random.default_rng(7)
     rows = rng.integers(0, 3, (1000, similar.POSITIONS)).astype(np.uint32)
     other = np.where(rng.permuted(np.tile(np.arange(similar.POSITIONS) < 51, (1000, 1)), axis=1), rows, rows + 3).astype(np.uint32)
-    sketches = spark.createDataFrame([(i, bytearray(row.tobytes())) for i, row in enumerate(np.concatenate([rows, other]))], "key long, sketch binary")
+    # As real hashes do, the values lie anywhere in 32 bits.
+    return rng.integers(0, 2**32, 6).astype(np.uint32)[np.concatenate([rows, other])]
+
+
+def test_deep_trees_find_as_many_pairs(spark, monkeypatch):
+    # Small nodes make the trees deep.
+    monkeypatch.setattr(similar, "SMALL_NODE", 4)
+    monkeypatch.setattr(similar, "TASK_NODE", 4)
+    sketches = spark.createDataFrame([(i, bytearray(row.tobytes())) for i, row in enumerate(common_sketches())], "key long, sketch binary")
     found = {(row.node, row.root) for row in similar._candidates(sketches, 0.8, 0.99).collect()}
     assert sum((i + 1000, i) in found for i in range(1000)) >= 970
 
 
+def test_a_task_finds_pairs_of_a_deep_node_as_surely_as_after_one_split(monkeypatch):
+    monkeypatch.setattr(similar, "SMALL_NODE", 4)
+    rows, found = common_sketches(), []
+    for node in range(10):
+        pairs = similar.similar_in_nodes(np.full(len(rows), node, np.uint64), rows, 0.8)
+        found.append({(min(pair), max(pair)) for pair in zip(*(side.tolist() for side in pairs))})
+    assert np.mean([(i, i + 1000) in own for own in found for i in range(1000)]) >= 1 - np.exp(-1)
+    assert similar.similar_in_nodes(np.empty(0, np.uint64), rows[:0], 0.8)[0].size == 0
+
+
 def test_odd_rows(spark):
     rows = [(1, "a b", 9), (2, "a b", 9), (3, None, 9), (4, "", 9), (5, "!!", 9), (6, "a c", 9), (7, "word " * 50_000, 9), (7, "word " * 50_000, 9),
             (None, "a b", 9)]
