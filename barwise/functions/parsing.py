@@ -13,14 +13,20 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# ISO calendar date, exactly yyyy-mm-dd.
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+# ISO calendar date, exactly yyyy-mm-dd. (\z ends the text; $ would allow a line break after it.)
+ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 # Plain decimal number: optional sign, digits, optional fraction; no separators or exponent.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)\z"
+# Calendar date as mm/dd/yyyy.
+US_DATE_PATTERN = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z"
+# Decimal number with a comma between each three digits of the whole part.
+GROUPED_PATTERN = r"^[+-]?[0-9]{1,3}(,[0-9]{3})+([.][0-9]*)?\z"
+# Symbol of five capital letters, with .B for a second share class.
+TICKER_PATTERN = r"^[A-Z]{5}([.]B)?\z"
 # Decimal number as a machine writes it, optionally with an exponent (6.95E-4).
-FLOAT_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+FLOAT_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 # Plain integer: optional sign and digits only.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
 
 def _col(c: str | Column) -> Column:
@@ -40,6 +46,26 @@ def parse_price(c: str | Column) -> Column:
     return F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
 
 
+def parse_us_date(c: str | Column) -> Column:
+    """``mm/dd/yyyy`` text to a date; anything else, impossible days included, gives NULL."""
+    text = _col(c)
+    return F.when(text.rlike(US_DATE_PATTERN), F.try_to_date(text, "MM/dd/yyyy"))
+
+
+def parse_grouped_price(c: str | Column) -> Column:
+    """Like ``parse_price``, but commas between the thousands are allowed: ``1,234.50`` is 1234.5."""
+    text = _col(c)
+    return parse_price(F.when(text.rlike(GROUPED_PATTERN), F.replace(text, F.lit(","), F.lit(""))).otherwise(text))
+
+
+def tidy_ticker(c: str | Column) -> Column:
+    """The symbol in capital letters and without spaces around it; NULL if it is none then."""
+    # Only a-z change: upper() would also turn some other letters into A-Z.
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    symbol = F.translate(F.trim(_col(c)), letters, letters.upper())
+    return F.when(symbol.rlike(TICKER_PATTERN), symbol)
+
+
 def parse_long(c: str | Column) -> Column:
     """Integer text to a 64-bit integer; fractional or empty text gives NULL.
 

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from barwise.functions.numeric import intraday_return_pct, round_half_up, truncate_to_long
-from barwise.functions.parsing import parse_date, parse_double, parse_long, parse_price
+from barwise.functions.parsing import parse_date, parse_double, parse_long, parse_price, tidy_ticker
 
 CASES = [
     # text, date, price, volume
@@ -68,3 +68,9 @@ def test_fractional_volume_is_malformed(spark):
     df = spark.createDataFrame([("12.7",), ("1234.5",), ("12",)], "s string")
     assert [r.v for r in df.select(parse_long("s").alias("v")).collect()] == [None, None, 12]
     assert df.select(F.lit(1)).count() == 3
+
+
+def test_a_line_break_after_a_value_is_a_fault(spark):
+    row = spark.range(1).select(parse_long(F.lit("12\n")).alias("n"), parse_price(F.lit("1.5\n")).alias("p"),
+                                parse_date(F.lit("2024-01-02\n")).alias("d"), tidy_ticker(F.lit("ABCDE\n")).alias("t")).first()
+    assert (row.n, row.p, row.d, row.t) == (None, None, None, None)
