@@ -1,7 +1,9 @@
 """Repeated passages: sliding spans of sentences that occur more than once.
 
 Every run of a few consecutive sentences is hashed. The document with the
-lowest id keeps a run; wherever else it occurs, its sentences go.
+lowest id keeps a run; wherever else it occurs, its sentences go. Long sentences
+are compared in pieces, so that long passages are found also without full stops. Parts of
+a sentence go only with a long passage; a phrase within a sentence stays.
 """
 
 from __future__ import annotations
@@ -22,14 +24,16 @@ from barwise.llm.words import mix, slices
 SPAN_SENTENCES, SPAN_WORDS = 3, 10
 #: A longer sentence is cut into pieces of PIECE_WORDS words at most, so that long passages always have enough of them.
 SENTENCE_WORDS, PIECE_WORDS = 16, 8
+#: Words of a repeated stretch that goes even if it cuts sentences: 50, less the pieces at its ends that other words may have changed.
+PASSAGE_WORDS = 50 - 2 * PIECE_WORDS
 
 #: Words with the white space behind them, up to a full stop or the end of a line.
 _SENTENCE = re.compile(r"\s*(?:\S*[^\s.!?][ \t]+)*\S+\s*|\s+")
 _WORD = re.compile(r"\s*\S+\s*")
 
 
-def _cut(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Cut texts into sentences: the hashes of all words, the word behind each sentence, and the text of each.
+def _cut(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Cut texts into pieces: the hashes of all words, the word behind each piece, its text, and whether it ends a sentence.
 
     A long sentence is cut after the word with the lowest hash of every PIECE_WORDS neighbouring ones. Only the words
     around a place decide whether it is cut, so a passage is cut alike whatever stands before it.
@@ -38,7 +42,7 @@ def _cut(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     sizes = np.fromiter((len(sentence) for text in found for sentence in text), np.int64)
     hashes = np.fromiter(map(crc32, map(str.encode, chain.from_iterable(chain.from_iterable(found)))), np.uint64)
     owner = np.repeat(np.arange(len(found)), [sum(map(len, text)) for text in found])
-    ends = np.cumsum(sizes)
+    ends = stops = np.cumsum(sizes)
     if len(hashes) >= PIECE_WORDS:
         sentence = np.repeat(np.where(sizes > SENTENCE_WORDS, np.arange(len(sizes)), -1), sizes)
         within = np.flatnonzero((sentence[PIECE_WORDS - 1:] == sentence[:1 - PIECE_WORDS]) & (sentence[PIECE_WORDS - 1:] >= 0))
@@ -46,7 +50,7 @@ def _cut(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         back = np.lib.stride_tricks.sliding_window_view(hashes, PIECE_WORDS)[within, ::-1].argmin(axis=1)
         ends = np.concatenate([ends, within + PIECE_WORDS - back])
     ends = np.unique(ends[ends > 0])
-    return hashes, ends, owner[ends - 1]
+    return hashes, ends, owner[ends - 1], np.isin(ends, stops)
 
 
 def _parts(text: str, ends: list[int]) -> list[str]:
@@ -81,18 +85,34 @@ def span_hashes(words: np.ndarray, ends: np.ndarray, owner: np.ndarray, length:
     return _hash_runs(_hash_runs(words, total[:-1], total[1:]), start, end), start, end, owner[start]
 
 
+def _whole(gone: np.ndarray, ends: np.ndarray, owner: np.ndarray, closes: np.ndarray, length: int) -> np.ndarray:
+    """Of the pieces that repeat, those that lie in long stretches, or in whole sentences of which a stretch has ``length`` or more.
+
+    ``closes`` tells which pieces end a sentence.
+    """
+    if not gone.any():
+        return gone
+    sizes = np.diff(ends, prepend=0)
+    sentence = np.cumsum(closes) - closes
+    covered = np.bincount(sentence, ~gone) == 0
+    stretch = np.cumsum((np.diff(gone, prepend=False) != 0) | (np.diff(owner, prepend=-1) != 0))
+    long = np.bincount(stretch, sizes) >= PASSAGE_WORDS
+    several = np.bincount(stretch, closes & covered[sentence]) >= length
+    return gone & (long[stretch] | several[stretch] & covered[sentence])
+
+
 def remove_repeated_spans(docs: DataFrame, length: int = SPAN_SENTENCES) -> DataFrame:
     """Remove the sentences that a repeated span covers, except where the span occurs first.
 
     Takes doc_id and text; returns doc_id, text and n_removed, the number of characters
     removed, for every input row. First is the lowest doc_id, and in one text the
-    first position. Case and white space do not distinguish spans. A span of short sentences has
+    first position. Case and white space do not distinguish spans. Parts of sentences go only in repeated stretches of PASSAGE_WORDS words or more. A span of short sentences has
     more than ``length`` of them, so that it has SPAN_WORDS words. Texts with fewer sentences or words than that stay. Rows that repeat a doc_id are one document, so
     both keep a span. Rows without a doc_id lose only what repeats within them. A NULL text stays NULL.
     """
     def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            value, _, _, text = span_hashes(*_cut(batch["text"].to_pylist()), length)
+            value, _, _, text = span_hashes(*_cut(batch["text"].to_pylist())[:3], length)
             _, first = np.unique(np.stack([value, text.astype(np.uint64)]), axis=1, return_index=True) if len(value) else (0, np.empty(0, np.int64))
             yield pa.RecordBatch.from_arrays([pa.array(value[first].view(np.int64)), batch["doc_id"].take(pa.array(text[first]))], ["span", "doc_id"])
 
@@ -105,7 +125,7 @@ def remove_repeated_spans(docs: DataFrame, length: int = SPAN_SENTENCES) -> Data
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             before = batch["text"].to_pylist()
-            words, ends, owner = _cut(before)
+            words, ends, owner, closes = _cut(before)
             value, start, end, text = span_hashes(words, ends, owner, length)
             pairs = np.stack([value, text.astype(np.uint64)])
             _, first = np.unique(pairs, axis=1, return_index=True) if len(value) else (0, np.empty(0, np.int64))
@@ -114,9 +134,10 @@ def remove_repeated_spans(docs: DataFrame, length: int = SPAN_SENTENCES) -> Data
             marked = [set(spans or ()) for spans in batch["spans"].to_pylist()]
             again |= np.fromiter((span in marked[at] for span, at in zip(value.view(np.int64).tolist(), text.tolist())), bool, len(value))
             count = len(ends) + 1
-            gone = np.cumsum(np.bincount(start[again], minlength=count) - np.bincount(end[again], minlength=count)) > 0
+            gone = np.cumsum(np.bincount(start[again], minlength=count) - np.bincount(end[again], minlength=count))[:-1] > 0
+            gone = _whole(gone, ends, owner, closes, length)
             after = list(before)
-            for at in np.unique(text[again]).tolist():
+            for at in np.unique(owner[gone]).tolist():
                 own = slice(*np.searchsorted(owner, [at, at + 1]))
                 parts = _parts(before[at], (ends[own] - (ends[own.start - 1] if own.start else 0)).tolist())
                 after[at] = "".join([part for part, out in zip(parts, gone[own].tolist()) if not out])

@@ -46,6 +46,17 @@ def test_repeated_passages_stay_once(spark):
     assert remove_repeated_spans(rows.limit(0)).collect() == []
 
 
+def test_a_phrase_within_a_sentence_stays(spark):
+    phrase = " ".join(f"p{i}" for i in range(30))
+    texts = [" ".join(f"{mark}{i}" for i in range(20)) + f" {phrase} " + " ".join(f"{mark}{i}" for i in range(20, 40)) + "." for mark in "abc"]
+    got = {r.doc_id: r.text for r in remove_repeated_spans(docs_of(spark, texts)).collect()}
+    assert list(got.values()) == [texts[i] for i in got]
+    # Three whole sentences go, but not the half of one that follows them.
+    shared = "One two three four five. Six seven eight nine ten. And more of it here. Then"
+    texts = [shared + " it stops.", shared + " we go on."]
+    assert {r.text for r in remove_repeated_spans(docs_of(spark, texts)).collect()} == {texts[0], "Then we go on."}
+
+
 def test_repeated_passages_of_short_sentences_stay_once(spark):
     # Made-up lists and shouting.
     rng = random.Random(6)
