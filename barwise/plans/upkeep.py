@@ -1,6 +1,6 @@
 """Keeping bars and the ticker-day report current as update batches arrive.
 
-``bar_upsert`` merges every delivery at once. :class:`TickerReportStore` keeps a
+``bar_upsert`` merges deliveries into a stored table of bars. :class:`TickerReportStore` keeps a
 stored bar table and report current batch by batch and can resume after a
 stop. Both tables are partitioned by a hash bucket of the ticker. A step
 rewrites only the buckets its updates touch. A ticker's value-ordered running
@@ -26,6 +26,7 @@ from barwise.operators.running import RunningAgg, running_aggregates
 from barwise.plans import tables
 from barwise.plans.bars import TYPED_BARS_CTE
 from barwise.session import materialize, scratch_path
+from barwise.sources.bar_table import BarTable
 from barwise.sources.files import read_parquet_if_present
 
 # Typed update lines in DuckDB, one per distinct update_id.
@@ -142,7 +143,8 @@ class TickerReportStore:
 
     # -- writing -----------------------------------------------------------
     def _write_buckets(self, df: DataFrame, table: str, dynamic: bool) -> None:
-        writer = df.write.mode("overwrite").partitionBy("bucket")
+        # A bucket is written by few tasks, and a large one by several.
+        writer = df.hint("rebalance", F.col("bucket")).write.mode("overwrite").partitionBy("bucket")
         if dynamic:
             writer = writer.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self._path(table))
@@ -218,11 +220,18 @@ class TickerReportStore:
         return self.spark.read.parquet(self._path("bars")).select(*MERGED_COLUMNS)
 
 
-def bar_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """History merged with every update: one latest version per (ticker, date)."""
-    versions = history_versions(tables.bars(spark, data_dir)).unionByName(
-        update_versions(tables.updates(spark, data_dir)))
-    return latest_versions(versions)
+def bar_upsert(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """History merged with every update: one latest version per (ticker, date).
+
+    The bars are kept in a :class:`BarTable` under ``root`` (a new scratch folder if none is given). It
+    starts from the history, and the updates change it in place. If it is there already, only the updates are merged.
+    It is stored by year: the corrections in all updates together touch every month anyway.
+    """
+    table = BarTable(spark, root or scratch_path(spark, "bar-table"), period="yyyy")
+    if table.read() is None:
+        table.merge(history_versions(tables.bars(spark, data_dir)))
+    table.merge(update_versions(tables.updates(spark, data_dir)))
+    return table.read()
 
 
 def incremental_ticker_report(spark: SparkSession, data_dir: str,

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from barwise.operators import calendar, curation, signals
-from barwise.plans import history, signals as reports, tables
+from barwise.plans import history, monitoring, signals as reports, tables
 from barwise.sources.deliveries import RAW_HISTORY_SCHEMA, RAW_UPDATES_SCHEMA
 
 DAY = datetime.date(2024, 1, 1)
@@ -120,3 +120,19 @@ def test_momentum_groups_follow_from_earlier_months_alone(spark, clean):
     first, second = ({(r.month, r.bucket): r for r in signals.momentum_buckets(m).where(F.col("month") <= late).collect()} for m in (months, changed))
     assert len(first) > 100 and {k: r.n_tickers for k, r in first.items()} == {k: r.n_tickers for k, r in second.items()}
     assert all(r == second[k] for k, r in first.items() if r.month < late)
+
+
+def test_quantiles_of_other_ranges_come_from_the_same_summaries(clean):
+    summaries = monitoring.monthly_return_summaries(clean)
+    whole = monitoring.trailing_quantiles(summaries, months=1)
+    assert whole.where("n > 0 and not (p05 <= p25 and p25 <= p50 and p50 <= p75)").isEmpty()
+    assert whole.agg(F.sum("n")).first()[0] == clean.where("open <> 0").count()
+
+
+def test_a_zero_close_is_a_spike(spark):
+    rows = [("ABCDE", DAY + datetime.timedelta(i), 10.0, 10.0, 10.0, close, volume, "history", i) for i, (close, volume) in
+            enumerate([(0.0, 5), (10.0, 5), (10.0, 501), (21.0, 0), (10.0, 5)])] + [("ALONE", DAY, 1.0, 1.0, 1.0, 1.0, 9, "history", 9)]
+    bars = spark.createDataFrame(rows, "ticker string, date date, open double, high double, low double, close double, volume long, source string, source_id long")
+    found = {r.source_id: (r.bad_range, r.price_spike, r.volume_spike) for r in monitoring.implausible_bars(bars).collect()}
+    # The last bar has only the one before it to be compared with.
+    assert found == {0: (True, True, False), 2: (False, False, True), 3: (True, True, False), 4: (False, True, False)}

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from barwise.operators.merge import history_versions, latest_versions, update_versions, upsert
 from barwise.plans.upkeep import TickerReportStore, merged_report
+from barwise.sources.bar_table import BarTable
 from barwise.sources.deliveries import RAW_HISTORY_SCHEMA, RAW_UPDATES_SCHEMA, typed_bars, typed_updates
 
 
@@ -118,3 +119,27 @@ def test_batch_by_batch_equals_one_step(spark, history, updates, out_dir):
                 assert b[key][col] == pytest.approx(value, rel=1e-9), (key, col)
             else:
                 assert b[key][col] == value, (key, col)
+
+
+def test_stored_bars_are_updated_month_by_month(spark, history, updates, out_dir):
+    table = BarTable(spark, out_dir)
+    assert table.read() is None and table.merge(history_versions(history.limit(0))) == []
+    assert table.merge(history_versions(history)) == ["2024-09"]
+    for batch in range(4):
+        months = table.merge(update_versions(updates.where(F.col("batch_id") == batch)))
+        assert months == (["2024-09"] if batch == 1 else ["2024-10"])
+    everything = as_dict(latest_versions(history_versions(history).unionByName(update_versions(updates))))
+    assert as_dict(table.read()) == everything
+    table.merge(update_versions(updates))
+    assert as_dict(table.read()) == everything and table.read().count() == len(everything)
+
+
+def test_a_merge_that_stopped_is_finished_by_the_next_one(spark, history, updates, out_dir, monkeypatch):
+    table = BarTable(spark, out_dir)
+    table.merge(history_versions(history))
+    with monkeypatch.context() as patch:
+        patch.setattr(BarTable, "_replace", lambda *_: (_ for _ in ()).throw(RuntimeError("stopped")))
+        with pytest.raises(RuntimeError):
+            table.merge(update_versions(updates.where("batch_id < 3")))
+    BarTable(spark, out_dir).merge(update_versions(updates.where("batch_id = 3")))
+    assert as_dict(table.read()) == as_dict(latest_versions(history_versions(history).unionByName(update_versions(updates))))
