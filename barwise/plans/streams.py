@@ -1,4 +1,9 @@
-"""Landing of update lines as delivery files, and the two stream queries."""
+"""Streams over the update lines of a data folder.
+
+A stream reads files from a landing folder. The queries here land the lines as delivery
+files, one folder per batch, in two drops. The stream runs once per drop with the same
+checkpoint, as after a stop. The SQL beside a query states its result in DuckDB's dialect.
+"""
 
 from __future__ import annotations
 
@@ -6,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwise.plans import tables
-from barwise.plans.bars import TYPED_BARS_CTE
+from barwise.plans.history import CLEAN_BARS_CTE
 from barwise.plans.upkeep import TYPED_UPDATES_CTE
 from barwise.session import scratch_path
+from barwise.streaming.halts import current_halts, start_halt_alerts
 from barwise.streaming.ingest import ingested_lines, start_bar_ingest
 from barwise.streaming.market_summary import current_summary, start_market_summary
 
@@ -56,6 +62,7 @@ def land_in_two_drops(spark: SparkSession, data_dir: str, landing: str) -> list:
 
 
 def streaming_bar_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every update line once, typed and marked valid or rejected, as the ingest stream stored it."""
     base = scratch_path(spark, "ingest")
     landing, ckpt = f"{base}/landing", f"{base}/checkpoint"
     valid, quarantine = f"{base}/bars", f"{base}/quarantine"
@@ -67,6 +74,7 @@ def streaming_bar_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def streaming_market_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return statistics of each day over the latest versions of its bars, kept by the summary stream."""
     base = scratch_path(spark, "summary-stream")
     landing, ckpt = f"{base}/landing", f"{base}/checkpoint"
     latest, summary = f"{base}/latest", f"{base}/summary"
@@ -75,3 +83,23 @@ def streaming_market_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         query = start_market_summary(spark, landing, latest, summary, ckpt, max_files_per_trigger=32)
         query.awaitTermination()
     return current_summary(spark, summary)
+
+
+LIVE_HALT_ALERTS_SQL = "WITH " + CLEAN_BARS_CTE + """,
+days AS (
+  SELECT ticker, date, min(received_at) AS received_at FROM accepted
+  WHERE source = 'update' AND volume = 0 AND CAST(received_at AS DATE) - date BETWEEN 0 AND 14 GROUP BY ALL
+),
+marked AS (SELECT *, CASE WHEN date - lag(date) OVER (PARTITION BY ticker ORDER BY date) > 4 THEN 1 ELSE 0 END AS apart FROM days),
+numbered AS (SELECT *, sum(apart) OVER (PARTITION BY ticker ORDER BY date) AS halt FROM marked)
+SELECT ticker, min(date) AS halted_from, max(date) AS halted_to, count(*) AS n_days, min(received_at) AS raised_at
+FROM numbered GROUP BY ticker, halt"""
+
+
+def live_halt_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every trading halt that the update lines report, followed by the alert stream."""
+    base = scratch_path(spark, "halt-alerts")
+    for land in land_in_two_drops(spark, data_dir, f"{base}/landing"):
+        land()
+        start_halt_alerts(spark, f"{base}/landing", f"{base}/halts", max_files_per_trigger=32).awaitTermination()
+    return current_halts(spark, f"{base}/halts")

@@ -97,3 +97,33 @@ def test_summary_finishes_a_staged_copy_after_a_stop_and_a_replay(spark, out_dir
     assert abs(got["2024-10-01"].sum_daily_return - 15.0) < 1e-9
     assert got["2024-10-02"].n_bars == 1
     assert ms._pending_stages(spark, staging) == []
+
+
+def test_each_halt_is_alerted_once_in_any_order(spark, out_dir):
+    from barwise.streaming.halts import current_halts, raise_alerts, raised_alerts
+
+    def line(number, received, day, ticker="AAAAA", volume="0"):
+        return (number, 0, ts(received), f"2024-10-{day:02}", "10", "11", "9", "10", volume, ticker, "X")
+
+    def state(root):
+        alerts = sorted((r.ticker, r.halted_from.day, r.halted_to.day) for r in raised_alerts(spark, root).collect())
+        found = sorted((r.ticker, r.halted_from.day, r.halted_to.day, r.n_days, r.raised_at.day) for r in current_halts(spark, root).collect())
+        return alerts, found
+
+    # A halt over a weekend, one that a late line joins to it, a correction that is too old, a bar that is no halt.
+    batches = [[line(1, 4, 4), line(2, 4, 4, " bbbbb")], [line(3, 7, 7), line(3, 7, 7), line(4, 7, 7, "CCCCC", "5")],
+               [line(5, 14, 14), line(6, 20, 4, "CCCCC")], [line(7, 15, 10), line(8, 16, 4, None)], []]
+    want = [("AAAAA", 4, 14, 4, 4), ("BBBBB", 4, 4, 1, 4)]
+    root = f"{out_dir}/halts"
+    for number, rows in enumerate(batches):
+        raise_alerts(spark.createDataFrame(rows, RAW_UPDATES_SCHEMA), number, root)
+    once = state(root)
+    assert once == ([("AAAAA", 4, 4), ("AAAAA", 14, 14), ("BBBBB", 4, 4)], want)
+    # The last micro-batches are repeated, as after a stop before they were committed.
+    for number in (3, 4):
+        raise_alerts(spark.createDataFrame(batches[number], RAW_UPDATES_SCHEMA), number, root)
+    assert state(root) == once
+    backwards = f"{out_dir}/backwards"
+    for number, rows in enumerate(reversed(batches)):
+        raise_alerts(spark.createDataFrame(rows, RAW_UPDATES_SCHEMA), number, backwards)
+    assert state(backwards)[1] == want
