@@ -3,6 +3,8 @@
 import itertools
 import os
 import random
+import re
+import textwrap
 
 import numpy as np
 import pytest
@@ -11,6 +13,7 @@ from pyspark.sql import functions as F
 
 from barwise.llm import queries
 from barwise.llm.contamination import contaminated
+from barwise.llm.license_texts import NOTICES, TEXTS
 from barwise.llm.licenses import find_licenses
 from barwise.llm.pieces import encode_pieces
 from barwise.llm.quality import fit_quality, score_quality
@@ -131,11 +134,45 @@ def test_private_keys_are_found_with_their_body():
     assert len(find_secrets((begin + " ") * 20_000)) == 20_000
 
 
-def test_licenses_by_dice(spark):
-    texts = ["Some text.\nLicensed under the Apache License, Version 2.0.\nMore", "released under the mit license", "This work is licensed.", None, "",
-             "Released under the MIT License.\nReleased under the MIT License.", "word " * 100_000]
-    got = {(r.doc_id, r.license): (r.notices, r.score) for r in find_licenses(docs_of(spark, texts)).collect()}
-    assert got == {(0, "Apache-2.0"): (1, 1.0), (1, "MIT"): (1, 1.0), (5, "MIT"): (2, 1.0)}
+def plain_licenses(text, threshold=0.8):
+    """What the licence scan states, template by template and position by position."""
+    def pairs_of(text):
+        words = re.findall(r"[^\W_]+", text.lower())
+        return list(zip(words, words[1:]))
+
+    pairs, runs, kept = pairs_of(text), [], []
+    for license, template in [*NOTICES, *TEXTS]:
+        known = pairs_of(template)
+        for start in (i for i, pair in enumerate(pairs) if pair in known):
+            own = set(pairs[start:start + len(known)])
+            shared = len(own & set(known))
+            score = 2 * shared / (len(own) + len(set(known)))
+            if score >= threshold:
+                runs.append((start, start + len(known), license, shared, score))
+    for run in sorted(runs):
+        if not kept or run[0] >= kept[-1][1]:
+            kept.append(run)
+        elif run[3:] > kept[-1][3:]:
+            kept[-1] = run
+    return {name: (sum(run[2] == name for run in kept), max(run[4] for run in kept if run[2] == name)) for name in {run[2] for run in kept}}
+
+
+def test_licenses_equal_a_plain_search(spark):
+    # Made-up files: whole licences with changed words, headers wrapped in comment signs, and notices beside other words.
+    rng = random.Random(8)
+    texts = [None, "", "word " * 100_000, "This work is licensed.", "2020 Foo. All rights reserved. Released under the MIT License. Enjoy!",
+             "Released under the MIT License.\nReleased under the MIT License."]
+    for license, template in [*NOTICES, *TEXTS]:
+        words = [word if rng.random() > 0.03 else "changed" for word in template.split()]
+        header = "\n * ".join(textwrap.wrap(template, 60))
+        texts += [f"/*\n * {header}\n */\n{prose(rng, 3)}", f"{prose(rng, 2)} {' '.join(words)} {prose(rng, 2)}\n{rng.choice(TEXTS)[1]}"]
+    got = {}
+    for row in find_licenses(docs_of(spark, texts)).collect():
+        got.setdefault(row.doc_id, {})[row.license] = (row.notices, pytest.approx(row.score))
+    assert got == {i: found for i, text in enumerate(texts) if (found := plain_licenses(text or ""))}
+    assert list(got[4]) == ["MIT"] and got[5]["MIT"][0] == 2
+    assert all(list(got[6 + 2 * i]) == [license] for i, (license, _) in enumerate([*NOTICES, *TEXTS]))
+    assert find_licenses(docs_of(spark, texts).limit(0)).collect() == find_licenses(docs_of(spark, texts), []).collect() == []
 
 
 def test_trie_counts_equal_all_segmentations(spark):
