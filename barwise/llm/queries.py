@@ -22,7 +22,7 @@ from barwise.llm.quality import fit_quality, held_out, score_quality
 from barwise.llm.secrets import scan_secrets
 from barwise.llm.similar import similarity_classes
 from barwise.llm.spans import remove_repeated_spans
-from barwise.llm.token_counts import count_tokens, zipf_scores
+from barwise.llm.token_counts import count_tokens, piece_scores
 from barwise.llm.urls import canonical_url, judge_urls, mark_listed, repeated_urls
 from barwise.llm.vector_codes import compress_vectors
 from barwise.session import stored
@@ -104,8 +104,9 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tokens of every document under a unigram model."""
-    return count_tokens(_table(spark, data_dir, "documents").select("doc_id", "text"), zipf_scores(_piece_model())).select("doc_id", "n_tokens")
+    """Tokens of every document under a unigram model, whose piece probabilities come from all documents."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    return count_tokens(docs, piece_scores(docs, _piece_model())).select("doc_id", "n_tokens")
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

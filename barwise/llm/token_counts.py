@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 import os
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import chain
@@ -24,14 +25,45 @@ from barwise.llm.words import slices
 
 #: Characters of distinct words that a task keeps counts for, 50 more for each word.
 TABLE_CHARACTERS = 30_000_000
+#: Distinct words whose occurrences a task adds up before it passes them on.
+TABLE_WORDS = 300_000
 
 
-def zipf_scores(model_path: str | os.PathLike) -> dict[str, float]:
-    """Log-probabilities of a SentencePiece vocabulary's pieces by Zipf's law over their order."""
-    model = sentencepiece.SentencePieceProcessor(model_file=os.fspath(model_path))
-    pieces = [model.id_to_piece(i) for i in range(model.get_piece_size()) if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))]
-    total = sum(1 / rank for rank in range(1, len(pieces) + 1))
-    return {piece: -math.log(rank * total) for rank, piece in enumerate(pieces, 1)}
+def piece_scores(docs: DataFrame, model_path: str | os.PathLike) -> dict[str, float]:
+    """Log-probability of each piece of a SentencePiece vocabulary in the texts of ``docs``.
+
+    Every distinct word is cut once by the model, and its pieces count as often as the word occurs. One is added to each
+    count, so that pieces that do not occur have a score too. Words are what white space separates. The driver gets one
+    number for each piece.
+    """
+    with open(model_path, "rb") as file:
+        proto = file.read()
+    model = sentencepiece.SentencePieceProcessor(model_proto=proto)
+
+    def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts: Counter[str] = Counter()
+        for batch in slices(batches):
+            counts.update(chain.from_iterable((text or "").split() for text in batch["text"].to_pylist()))
+            if len(counts) > TABLE_WORDS:
+                yield pa.RecordBatch.from_arrays([pa.array(list(counts), pa.string()), pa.array(list(counts.values()), pa.int64())], ["word", "times"])
+                counts.clear()
+        yield pa.RecordBatch.from_arrays([pa.array(list(counts), pa.string()), pa.array(list(counts.values()), pa.int64())], ["word", "times"])
+
+    def count_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = sentencepiece.SentencePieceProcessor(model_proto=proto)
+        totals = np.zeros(own.get_piece_size(), np.int64)
+        for batch in slices(batches, 10_000):
+            ids = own.encode(batch["word"].to_pylist())
+            np.add.at(totals, np.fromiter(chain.from_iterable(ids), np.int64), np.repeat(batch["times"].to_numpy(), list(map(len, ids))))
+        seen = np.flatnonzero(totals)
+        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(totals[seen])], ["piece", "times"])
+
+    words = docs.select("text").mapInArrow(count_words, "word string, times long").groupBy("word").agg(F.sum("times").alias("times"))
+    found = words.mapInArrow(count_pieces, "piece long, times long").groupBy("piece").agg(F.sum("times").alias("times"))
+    times = dict(found.collect())
+    kept = [i for i in range(model.get_piece_size()) if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))]
+    total = sum(times.get(i, 0) + 1 for i in kept)
+    return {model.id_to_piece(i): math.log((times.get(i, 0) + 1) / total) for i in kept}
 
 
 class WordTrie:

@@ -1,14 +1,17 @@
 """Text operators against plain versions of what they compute, on made-up texts with odd rows among them."""
 
 import itertools
+import math
 import os
 import random
 import re
 import textwrap
+from collections import Counter
 
 import numpy as np
 import pytest
 import sentencepiece
+import tokenizers
 from pyspark.sql import functions as F
 
 from barwise.llm import queries
@@ -19,7 +22,7 @@ from barwise.llm.pieces import encode_pieces
 from barwise.llm.quality import fit_quality, score_quality
 from barwise.llm.secrets import find_secrets, mask_spans, scan_secrets
 from barwise.llm.spans import remove_repeated_spans, sentences
-from barwise.llm.token_counts import WordTrie, count_tokens
+from barwise.llm.token_counts import WordTrie, count_tokens, piece_scores
 
 MODEL = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 DOCS = "doc_id long, text string, score string, ids int, spans int, piece string"
@@ -196,6 +199,23 @@ def test_trie_counts_equal_all_segmentations(spark):
     assert got == {0: sum(best("▁" + word) for word in words), 1: 0, 2: 0}
 
 
+def test_scores_follow_the_texts_and_counts_equal_a_unigram_library(spark):
+    rng = random.Random(9)
+    common = ["the", "Market", "closes", "unbelievably", "higher,", "12.50", "über"]
+    texts = [" ".join(rng.choice(common) for _ in range(50)) for _ in range(20)] + [None, "", " \n", "word " * 100_000]
+    model = sentencepiece.SentencePieceProcessor(model_file=MODEL)
+    scores = piece_scores(docs_of(spark, texts), MODEL)
+    times = Counter(piece for text in texts for word in (text or "").split() for piece in model.encode(word, out_type=str))
+    total = sum(times[piece] + 1 for piece in scores)
+    assert scores == {piece: pytest.approx(math.log((times[piece] + 1) / total)) for piece in scores} and len(scores) > 30_000
+    # Distinct scores, so that only one segmentation is the best.
+    scores = {piece: score - rng.random() / 100 for piece, score in scores.items()}
+    library = tokenizers.Tokenizer(tokenizers.models.Unigram([("<unk>", -100.0), *scores.items()], 0, False))
+    got = {row.doc_id: row.n_tokens for row in count_tokens(docs_of(spark, texts), scores).collect()}
+    assert got == {i: sum(len(library.encode("▁" + word).ids) for word in (text or "").split()) for i, text in enumerate(texts)}
+    assert len(set(piece_scores(docs_of(spark, texts).limit(0), MODEL).values())) == 1
+
+
 def test_contained_items(spark):
     rng = random.Random(4)
     items = [[f"i{rng.randrange(10**6)}" for _ in range(n)] for n in (5, 14, 30, 60)]
