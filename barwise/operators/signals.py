@@ -19,18 +19,24 @@ from barwise.session import stored
 FORECAST_FEATURES = ["daily_return", "mean_return_5", "mean_return_20", "volume"]
 
 
-def ticker_risk(bars: DataFrame) -> DataFrame:
-    """Volatility, beta and worst fall of every ticker, from its closes above 0.
-
-    Returns are percent changes from the ticker's previous close, and the market return of a day is their plain mean.
-    ``max_drawdown`` is the largest fall from a close to a later one, in percent.
-    """
+def close_returns(bars: DataFrame) -> DataFrame:
+    """Each bar's ``close_return``, the percent change from the ticker's previous close above 0, and its ``fall`` from the highest
+    close so far, in percent. Both are NULL where the close is 0, and the first bar has no return."""
     by_day = Window.partitionBy("ticker").orderBy("date")
     priced = bars.select("ticker", "date", F.when(F.col("close") > 0, F.col("close")).alias("close"))
     previous = F.last("close", ignorenulls=True).over(by_day.rowsBetween(Window.unboundedPreceding, -1))
     peak = F.max("close").over(by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    steps = stored(priced.select("ticker", "date", ((F.col("close") - previous) / previous * 100).alias("close_return"),
-                                 ((peak - F.col("close")) / peak * 100).alias("fall")), "close-returns")
+    return priced.select("ticker", "date", ((F.col("close") - previous) / previous * 100).alias("close_return"),
+                         ((peak - F.col("close")) / peak * 100).alias("fall"))
+
+
+def ticker_risk(bars: DataFrame) -> DataFrame:
+    """Volatility, beta and worst fall of every ticker, from its closes above 0.
+
+    The market return of a day is the plain mean of all returns on it. ``max_drawdown`` is the largest fall from a close to a
+    later one, in percent.
+    """
+    steps = stored(close_returns(bars), "close-returns")
 
     # One row for each day.
     market = steps.groupBy("date").agg(F.avg("close_return").alias("market"))

@@ -11,7 +11,7 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barwise.operators import calendar, models, signals
+from barwise.operators import calendar, correlation, models, signals
 from barwise.plans.history import CLEAN_BARS_CTE, clean_bars
 from barwise.session import stored
 
@@ -77,3 +77,23 @@ SELECT *, coalesce(product(1 + avg_return / 100) OVER (PARTITION BY bucket ORDER
 def momentum_backtest(spark: SparkSession, data_dir: str, lookback: int = 6) -> DataFrame:
     """What ten groups of stocks, formed each month by past return, earned in that month and since the start."""
     return signals.momentum_buckets(calendar.monthly_bars(clean_bars(spark, data_dir)), lookback)
+
+
+CORRELATED_STOCKS_SQL = "WITH " + CLEAN_BARS_CTE + """,
+steps AS (
+  SELECT ticker, date, (close - lag(close) OVER w) / lag(close) OVER w * 100 AS r
+  FROM clean WHERE close > 0 WINDOW w AS (PARTITION BY ticker ORDER BY date)
+),
+pairs AS (
+  SELECT a.ticker, b.ticker AS peer, count(*) AS n_days,
+    CASE WHEN max(a.r) > min(a.r) AND max(b.r) > min(b.r) THEN covar_pop(a.r, b.r) / (stddev_pop(a.r) * stddev_pop(b.r)) END AS correlation
+  FROM steps a JOIN steps b ON a.date = b.date AND a.ticker <> b.ticker
+  WHERE a.r IS NOT NULL AND b.r IS NOT NULL GROUP BY ALL HAVING count(*) >= 120
+)
+SELECT ticker, CAST(row_number() OVER (PARTITION BY ticker ORDER BY round(correlation, 9) DESC, peer) AS INTEGER) AS rank, peer, n_days, correlation
+FROM pairs WHERE correlation IS NOT NULL QUALIFY rank <= 5"""
+
+
+def correlated_stocks(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """The stocks whose returns move most closely with each stock's own, so that they carry the same risk."""
+    return correlation.correlated_tickers(signals.close_returns(clean_bars(spark, data_dir)), k)
