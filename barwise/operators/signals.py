@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barwise.functions.numeric import intraday_return_pct
@@ -90,3 +90,30 @@ def momentum_buckets(months: DataFrame, lookback: int = 6, buckets: int = 10) ->
     so_far = Window.partitionBy("bucket").orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     growth = F.product(1 + F.col("avg_return") / 100).over(so_far)
     return groups.select("month", "bucket", "n_tickers", "avg_return", F.coalesce(growth, F.lit(1.0)).alias("growth"))
+
+
+def portfolio_losses(returns: DataFrame, sectors: DataFrame, scenarios: int = 200_000, days: int = 20, share: float = 0.05) -> DataFrame:
+    """What an equally weighted portfolio of each sector could lose in ``days`` trading days.
+
+    ``returns`` holds ticker, date and close_return, ``sectors`` the sector of each ticker once. Tickers without a sector are
+    one portfolio, with the sector NULL. Each scenario draws days of the portfolio's past at random and compounds their returns.
+    ``value_at_risk`` is the percent loss that the worst ``share`` of scenarios reach, ``expected_shortfall`` their mean loss. The draws
+    are hashes of the scenario's number, so results repeat.
+    """
+    listed = returns.where(F.col("close_return").isNotNull()).join(sectors.select("ticker", "sector"), "ticker", "left")
+    daily = listed.groupBy("sector", "date").agg(F.avg("close_return").alias("change"))
+    # One value for each day of the calendar.
+    history = daily.groupBy("sector").agg(F.transform(F.array_sort(F.collect_list(F.struct("date", "change"))), lambda day: 1 + day.change / 100).alias("growth"))
+    tasks = 32
+    spread = history.withColumn("task", F.explode(F.sequence(F.lit(0), F.lit(tasks - 1)))).repartition("sector", "task")
+    drawn = spread.withColumn("scenario", F.explode(F.sequence(F.col("task"), F.lit(scenarios - 1), F.lit(tasks))))
+
+    def draw(value: Column, day: Column) -> Column:
+        return value * F.get("growth", F.pmod(F.xxhash64("scenario", day), F.size("growth")).cast("int"))
+
+    value = F.aggregate(F.sequence(F.lit(1), F.lit(days)), F.lit(1.0), draw)
+    losses = drawn.select("sector", F.size("growth").cast("long").alias("n_days"), (100 - 100 * value).alias("loss"))
+    # One number for each scenario, whatever the size of the tables.
+    worst = losses.groupBy("sector", "n_days").agg(F.slice(F.sort_array(F.collect_list("loss"), asc=False), 1, int(share * scenarios)).alias("losses"))
+    mean = F.aggregate("losses", F.lit(0.0), lambda total, loss: total + loss) / F.size("losses")
+    return worst.select("sector", "n_days", F.element_at("losses", -1).alias("value_at_risk"), mean.alias("expected_shortfall"))

@@ -6,12 +6,16 @@ in DuckDB's dialect over the folder's tables.
 
 from __future__ import annotations
 
+import dataclasses
 import datetime
+import itertools
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwise.operators import calendar, correlation, models, signals
+from barwise.plans import tables
 from barwise.plans.history import CLEAN_BARS_CTE, clean_bars
 from barwise.session import stored
 
@@ -47,16 +51,51 @@ def return_forecast(spark: SparkSession, data_dir: str, cutoff: datetime.date =
     and the RMSE and R^2 of each split to ``out_dir`` (see ``ModelRun.publish``). Without any
     return before ``cutoff`` there is nothing to learn from, and the forecast is 0.
     """
-    rows = stored(signals.forecast_rows(clean_bars(spark, data_dir), cutoff), "forecast-rows")
+    return _forecast(stored(signals.forecast_rows(clean_bars(spark, data_dir), cutoff), "forecast-rows"), FORECAST_SETTINGS, out_dir)
+
+
+def _forecast(rows: DataFrame, settings: models.FitSettings, out_dir: str | None) -> DataFrame:
     train = rows.where(F.col("split") == "train")
     columns = ["ticker", "date", "target_date", "split", "label", "prediction"]
     if train.isEmpty():
         return rows.withColumn("prediction", F.lit(0.0)).select(columns)
-    model = models.vector_pipeline(signals.FORECAST_FEATURES, "label", FORECAST_SETTINGS).fit(train)
+    model = models.vector_pipeline(signals.FORECAST_FEATURES, "label", settings).fit(train)
     scored = model.transform(rows).select(columns)
     return models.ModelRun(model, scored, models.error_metrics(scored, ["split"])).publish(out_dir)
 
 
+def forecast_tuning(spark: SparkSession, data_dir: str, years: Sequence[int] = range(2020, 2025),
+                    cutoff: datetime.date = datetime.date(2024, 10, 1), out_dir: str | None = None) -> DataFrame:
+    """The error of the return forecast for several penalties, each tested on years after those that it was fitted on.
+
+    One row per setting and year with rows before it and in it. The setting with the lowest error over all years is ``chosen``; the
+    forecast is then fitted with it on all returns before ``cutoff`` and written to ``out_dir``, with its error on later ones.
+    """
+    rows = stored(signals.forecast_rows(clean_bars(spark, data_dir), cutoff), "forecast-rows")
+    train = rows.where(F.col("split") == "train").withColumn("year", F.year("target_date"))
+    # One row for each year.
+    sizes = dict(train.groupBy("year").count().collect())
+    before = {year: sum(count for other, count in sizes.items() if other < year) for year in years}
+    found = []
+    for year in (year for year in years if before[year] and year in sizes):
+        for reg_param, elastic_net_param in itertools.product((0.1, 0.3), (0.1, 0.6, 0.8)):
+            settings = dataclasses.replace(FORECAST_SETTINGS, reg_param=reg_param, elastic_net_param=elastic_net_param)
+            fitted = models.vector_pipeline(signals.FORECAST_FEATURES, "label", settings).fit(train.where(F.col("year") < year)).stages[-1]
+            found.append((reg_param, elastic_net_param, year, before[year], float(fitted.intercept), fitted.coefficients.toArray().tolist()))
+    fits = spark.createDataFrame(found, "reg_param double, elastic_net_param double, year int, n_train long, intercept double, weights array<double>")
+    prediction = sum((F.get("weights", F.lit(i)) * F.col(name) for i, name in enumerate(signals.FORECAST_FEATURES)), F.col("intercept"))
+    # A row for each setting and year, so it fits every executor, and all fits are tested in one pass.
+    tested = stored(train.join(F.broadcast(fits), "year").groupBy("reg_param", "elastic_net_param", "year", "n_train").agg(
+        F.count(F.lit(1)).alias("n_validation"), F.sum((F.col("label") - prediction)**2).alias("squares")), "forecast-errors")
+    best = tested.groupBy("reg_param", "elastic_net_param").agg(F.sum("squares").alias("squares")).orderBy("squares", "reg_param", "elastic_net_param").first()
+    chosen = F.lit(False)
+    if best is not None:
+        chosen = (F.col("reg_param") == best.reg_param) & (F.col("elastic_net_param") == best.elastic_net_param)
+        _forecast(rows, dataclasses.replace(FORECAST_SETTINGS, reg_param=best.reg_param, elastic_net_param=best.elastic_net_param), out_dir)
+    return tested.select("reg_param", "elastic_net_param", "year", "n_train", "n_validation",
+                         F.sqrt(F.col("squares") / F.col("n_validation")).alias("rmse"), chosen.alias("chosen"))
+
+
 MOMENTUM_BACKTEST_SQL = "WITH " + CLEAN_BARS_CTE + """,
 monthly AS (SELECT ticker, CAST(date_trunc('month', date) AS DATE) AS month, arg_max(close, date) AS close FROM clean GROUP BY ALL),
 priced AS (SELECT * FROM monthly WHERE close > 0),
@@ -97,3 +136,9 @@ FROM pairs WHERE correlation IS NOT NULL QUALIFY rank <= 5"""
 def correlated_stocks(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """The stocks whose returns move most closely with each stock's own, so that they carry the same risk."""
     return correlation.correlated_tickers(signals.close_returns(clean_bars(spark, data_dir)), k)
+
+
+def portfolio_loss_simulation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much an equally weighted portfolio of each sector could lose within 20 trading days, by simulation."""
+    returns = signals.close_returns(clean_bars(spark, data_dir)).select("ticker", "date", "close_return")
+    return signals.portfolio_losses(returns, tables.profiles(spark, data_dir))
