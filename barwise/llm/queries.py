@@ -63,8 +63,11 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = _table(spark, data_dir, "pages")
     rules = spark.createDataFrame(SITE_RULES, "host string, path string, verdict string")
     judged = judge_urls(pages.select("page_id", "url", F.when(F.col("html") != "", F.xxhash64("html")).alias("content")), rules)
+    # This table and the list made from it are read several times.
+    judged = stored(judged, "judged-pages")
     usable = judged.filter("verdict = 'allow'").withColumn("canonical", canonical_url(F.col("url")))
-    marked = mark_listed(judged, repeated_urls(usable, "content").union(repeated_urls(usable, "canonical")))
+    repeated = stored(repeated_urls(usable, "content").union(repeated_urls(usable, "canonical")), "repeated-urls")
+    marked = mark_listed(judged, repeated)
     blocked = F.col("rule").isNull() & F.col("listed")
     return marked.select("page_id", "host", "path", "rule", F.when(blocked, "block").otherwise(F.col("verdict")).alias("verdict"))
 
