@@ -1,13 +1,14 @@
 """Stocks whose returns move together.
 
-Every stock is compared with every other one, so tickers are cut into blocks of a fixed size, and each
-pair of blocks is a task of its own: a few matrix products over tickers times days. A task passes on only the
-nearest peers of each ticker.
+Two stocks are compared only if they can share enough days. The calendar is cut into periods, and a pair
+belongs to the period in which the later of the two histories starts. A period gets the stocks that start in it and those that go on long
+enough after its start, each with its returns from then on. Periods with many returns are cut into parts, and each pair of parts is a
+task of its own: matrix products over tickers times days. A task passes on only the nearest peers of each ticker.
 """
 
 from __future__ import annotations
 
-import math
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -16,8 +17,12 @@ from pyspark.sql import functions as F
 
 from barwise.session import stored
 
-#: Tickers in a block, on average. A task holds two blocks with up to some thousand returns for each ticker.
-BLOCK_TICKERS = 500
+#: Days in a period of the calendar.
+PERIOD_DAYS = 180
+#: Returns in a part of a period, on average. A task holds two parts.
+PART_RETURNS = 2_000_000
+#: Tickers that one matrix product takes from each side.
+SLICE_TICKERS = 500
 PEERS_SCHEMA = "ticker string, peer string, n_days long, correlation double, rounded double"
 
 
@@ -27,9 +32,11 @@ def _correlations(left: np.ndarray, right: np.ndarray, least_days: int) -> tuple
     Rows hold NaN on days without a return.
     """
     def parts(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        has = ~np.isnan(rows)
         # Taking off each row's mean changes no correlation, and keeps the sums small.
-        centred = np.nan_to_num(rows - np.nanmean(rows, axis=1, keepdims=True))
-        return (~np.isnan(rows)).astype(float), centred, centred**2
+        mean = np.nansum(rows, axis=1, keepdims=True) / np.maximum(has.sum(axis=1, keepdims=True), 1)
+        centred = np.nan_to_num(rows - mean)
+        return has.astype(float), centred, centred**2
 
     (has_l, l, ll), (has_r, r, rr) = parts(left), parts(right)
     days = has_l @ has_r.T
@@ -47,7 +54,54 @@ def _correlations(left: np.ndarray, right: np.ndarray, least_days: int) -> tuple
     return days.astype(np.int64), np.where(enough, found, np.nan)
 
 
-def correlated_tickers(returns: DataFrame, k: int = 5, least_days: int = 120, block_tickers: int = BLOCK_TICKERS) -> DataFrame:
+@dataclass
+class _Slice:
+    """Some tickers of a part, by their place among the task's sorted symbols, and their nearest peers so far.
+
+    ``rows`` has a column for each day of the task up to the last one on which any of these tickers has a return.
+    """
+
+    places: np.ndarray
+    starts: np.ndarray
+    rows: np.ndarray
+    best: np.ndarray
+
+    def add(self, peers: np.ndarray, days: np.ndarray, values: np.ndarray, k: int) -> None:
+        """Keep the ``k`` best of the peers so far and these; ``best`` holds minus the rounded correlation, peer, days and correlation."""
+        shape = values.shape
+        rounded = np.where(np.isnan(values), np.inf, -np.round(values, 9))
+        # ``peers`` is in order of the symbols, which a stable sort keeps among ties.
+        near = np.argsort(rounded, axis=1, kind="stable")[:, :k]
+        more = [np.take_along_axis(part, near, axis=1) for part in (rounded, np.broadcast_to(peers, shape), days, values)]
+        both = np.concatenate([self.best, np.stack(more).astype(float)], axis=2)
+        order = np.lexsort((both[1], both[0]), axis=1)[:, :k]
+        self.best = np.take_along_axis(both, order[None], axis=2)
+
+
+def _slices(table: pa.Table, tickers: np.ndarray, calendar: np.ndarray) -> list[_Slice]:
+    """The rows of ``table`` in slices of tickers that end at about the same time, so that short histories stay short."""
+    places = np.searchsorted(tickers, np.array(table["ticker"].to_pylist(), object))
+    starts = table["starts"].to_numpy()
+    sizes = table["day"].combine_chunks().value_lengths().to_numpy()
+    columns = np.searchsorted(calendar, table["day"].combine_chunks().flatten().to_numpy())
+    changes = table["change"].combine_chunks().flatten().to_numpy()
+    ends = np.cumsum(sizes)
+    last = np.maximum.reduceat(columns, ends - sizes)
+    found = []
+    by_end = np.argsort(last, kind="stable")
+    for at in range(0, len(by_end), SLICE_TICKERS):
+        chosen = by_end[at:at + SLICE_TICKERS]
+        chosen = chosen[np.argsort(places[chosen])]
+        rows = np.full((len(chosen), last[chosen].max() + 1), np.nan)
+        for row, i in zip(rows, chosen):
+            own = slice(ends[i] - sizes[i], ends[i])
+            row[columns[own]] = changes[own]
+        found.append(_Slice(places[chosen], starts[chosen], rows, np.empty((4, len(chosen), 0))))
+    return found
+
+
+def correlated_tickers(returns: DataFrame, k: int = 5, least_days: int = 120, period_days: int = PERIOD_DAYS,
+                       part_returns: int = PART_RETURNS) -> DataFrame:
     """The ``k`` tickers whose returns correlate most with each ticker's own: ticker, rank, peer, n_days and correlation.
 
     ``returns`` has one row per ticker and date with its close_return, which may be NULL. Two tickers are compared over the dates on
@@ -57,41 +111,55 @@ def correlated_tickers(returns: DataFrame, k: int = 5, least_days: int = 120, bl
     dated = returns.where(F.col("close_return").isNotNull())
     day = F.unix_date("date")
     series = dated.groupBy("ticker").agg(F.collect_list(F.struct(day.alias("day"), F.col("close_return").alias("change"))).alias("steps"),
+                                         F.min(day).alias("first_day"), F.max(day).alias("last_day"),
                                          (F.min("close_return") < F.max("close_return")).alias("varies"))
     # A ticker has no more returns than the calendar has days. Those that cannot have a peer are left out.
-    series = stored(series.where((F.size("steps") >= least_days) & F.col("varies")).select("ticker", "steps.day", "steps.change"), "return-series")
-    blocks = max(1, math.ceil(series.count() / block_tickers))
-
-    def nearest(table: pa.Table) -> pa.Table:
-        table = table.sort_by("ticker")
-        tickers, block = np.array(table["ticker"].to_pylist(), object), table["block"].to_numpy()
-        sizes = table["day"].combine_chunks().value_lengths().to_numpy()
-        _, column = np.unique(table["day"].combine_chunks().flatten().to_numpy(), return_inverse=True)
-        rows = np.full((len(tickers), column.max() + 1), np.nan)
-        rows[np.repeat(np.arange(len(tickers)), sizes), column] = table["change"].combine_chunks().flatten().to_numpy()
-        own, other = np.flatnonzero(block == block.min()), np.flatnonzero(block == block.max())
-        days, values = _correlations(rows[own], rows[other], least_days)
-        if block.min() == block.max():
-            # A block with itself, or one whose partner is empty.
-            np.fill_diagonal(values, np.nan)
-            sides = [(own, other, days, values)]
-        else:
-            sides = [(own, other, days, values), (other, own, days.T, values.T)]
+    series = stored(series.where((F.size("steps") >= least_days) & F.col("varies")).drop("varies"), "return-series")
+
+    def period(day: str, back: int = 0):
+        return F.floor((F.col(day) - back) / period_days)
+
+    starts = F.col("period") == period("first_day")
+    left = F.filter("steps", lambda step: step.day >= F.col("period") * period_days)
+    present = series.withColumn("period", F.explode(F.sequence(period("first_day"), period("last_day", least_days - 1)))).select(
+        "period", "ticker", starts.alias("starts"), F.when(starts, F.col("steps")).otherwise(left).alias("steps"))
+    present = present.where(F.size("steps") >= least_days)
+    # One row for each period of the calendar. Where no history starts, there is nothing to compare.
+    periods = present.groupBy("period").agg(F.ceil(F.sum(F.size("steps")) / part_returns).alias("parts"), F.max("starts").alias("any")).where("any").drop("any")
+
+    def nearest(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
+        _, low, high = (value.as_py() for value in key)
+        tickers = np.sort(np.array(table["ticker"].to_pylist(), object))
+        calendar = np.unique(table["day"].combine_chunks().flatten().to_numpy())
+        part = table["part"].to_numpy()
+        own = _slices(table.filter(pa.array(part == low)), tickers, calendar) if (part == low).any() else []
+        other = own if low == high else _slices(table.filter(pa.array(part == high)), tickers, calendar) if (part == high).any() else []
+        for i, a in enumerate(own):
+            for b in other[i:] if low == high else other:
+                width = min(a.rows.shape[1], b.rows.shape[1])
+                counted = a.starts[:, None] | b.starts
+                if width < least_days or not counted.any():
+                    continue
+                days, values = _correlations(a.rows[:, :width], b.rows[:, :width], least_days)
+                # Two histories that both started earlier were compared in an earlier period.
+                values[~counted | (a.places[:, None] == b.places)] = np.nan
+                a.add(b.places, days, values, k)
+                if a is not b:
+                    b.add(a.places, days.T, values.T, k)
         found = []
-        for left, right, days, values in sides:
-            rounded = np.round(values, 9)
-            # Peers are in order of their symbols, which a stable sort keeps among ties; NaN comes last.
-            best = np.argsort(-rounded, axis=1, kind="stable")[:, :k]
-            at = np.repeat(np.arange(len(left)), best.shape[1]), best.ravel()
-            kept = ~np.isnan(values[at])
-            found.append(pa.table([pa.array(tickers[left][at[0]][kept], pa.string()), pa.array(tickers[right][at[1]][kept], pa.string()),
-                                   days[at][kept], values[at][kept], rounded[at][kept]], ["ticker", "peer", "n_days", "correlation", "rounded"]))
+        for a in own if low == high else own + other:
+            rounded, peers, days, values = (part.ravel() for part in a.best)
+            kept = np.isfinite(rounded)
+            names = np.repeat(tickers[a.places], a.best.shape[2])[kept]
+            found.append(pa.table([pa.array(names, pa.string()), pa.array(tickers[peers[kept].astype(int)], pa.string()),
+                                   days[kept].astype(np.int64), values[kept], -rounded[kept]], ["ticker", "peer", "n_days", "correlation", "rounded"]))
         return pa.concat_tables(found)
 
-    block = F.pmod(F.xxhash64("ticker"), F.lit(blocks))
-    paired = series.withColumn("block", block).withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    peers = paired.groupBy(F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high")).applyInArrow(nearest, PEERS_SCHEMA)
-    # A block whose partner is empty is compared with itself again, so a pair can come twice.
+    placed = present.join(F.broadcast(periods), "period").withColumn("part", F.pmod(F.xxhash64("ticker"), F.col("parts")))
+    paired = placed.withColumn("partner", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))).select(
+        "period", F.least("part", "partner").alias("low"), F.greatest("part", "partner").alias("high"),
+        "part", "ticker", "starts", "steps.day", "steps.change")
+    peers = paired.groupBy("period", "low", "high").applyInArrow(nearest, PEERS_SCHEMA)
     order = Window.partitionBy("ticker").orderBy(F.desc("rounded"), "peer")
-    ranked = peers.dropDuplicates(["ticker", "peer"]).withColumn("rank", F.row_number().over(order))
+    ranked = peers.withColumn("rank", F.row_number().over(order))
     return ranked.where(F.col("rank") <= k).select("ticker", "rank", "peer", "n_days", "correlation")

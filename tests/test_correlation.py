@@ -25,7 +25,7 @@ def test_nearest_peers_equal_a_plain_search_for_any_block_size(spark):
                 found.append((-round(np.corrcoef(x, y)[0, 1], 9), peer, len(both)))
         want |= {(name, rank, peer, n, -value) for rank, (value, peer, n) in enumerate(sorted(found)[:3], 1)}
     returns = spark.createDataFrame(rows, "ticker string, date date, close_return double")
-    for size in (3, 100):
-        got = correlated_tickers(returns, k=3, least_days=20, block_tickers=size).collect()
+    for period, part in ((20, 300), (180, 1_000_000)):
+        got = correlated_tickers(returns, k=3, least_days=20, period_days=period, part_returns=part).collect()
         assert {(r.ticker, r.rank, r.peer, r.n_days, round(r.correlation, 9)) for r in got} == want and len(got) == len(want)
     assert correlated_tickers(returns.limit(0)).collect() == []
