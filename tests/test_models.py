@@ -161,3 +161,38 @@ def test_feature_builders_width_follows_the_ticker_count(spark, folder):
     price = models.price_features(spark, folder)
     plevels = price.select("ticker").distinct().count()
     assert price.first().features.size == len(ml.PRICE_NUMERIC) + (plevels - 1) + 3 * plevels
+
+
+def made_up_groups(spark, groups):
+    # Made-up rows: each group has its own slope, level and length.
+    rng = np.random.default_rng(3)
+    rows = [(f"G{g:04}", float(x), float(x) * (1 + g % 3) + g % 5 + float(e)) for g in range(groups)
+            for x, e in zip(rng.normal(5, 2, 4 + g % 7), rng.normal(0, 0.1, 11))]
+    return spark.createDataFrame([(i, None, *row) for i, row in enumerate(rows)], "record_id long, date date, ticker string, x double, y double")
+
+
+def test_grouped_fit_equals_a_fit_of_the_encoded_features(spark):
+    rows = made_up_groups(spark, 6).cache()
+    for settings in (ml.FitSettings(20, 0.05, 0.0), ml.FitSettings(20, 0.1, 0.5)):
+        encoded = ml.formula_stage(ml.formula("y", ["x"], ["x"])).fit(rows).transform(rows)
+        want = LinearRegression(maxIter=2000, tol=1e-12, regParam=settings.reg_param, elasticNetParam=settings.elastic_net_param).fit(encoded).transform(encoded)
+        want = {r.record_id: r.prediction for r in want.collect()}
+        for scaled in (False, True):
+            got = {r.record_id: r.prediction for r in ml.formula_pipeline("y", ["x"], ["x"], settings, scaled).fit(rows).transform(rows).collect()}
+            assert got.keys() == want.keys()
+            assert max(abs(got[i] - want[i]) for i in want) < 0.01
+
+
+def test_a_fit_holds_nothing_as_long_as_the_list_of_tickers(spark):
+    few, many = (ml.fit_and_score(made_up_groups(spark, n), ml.formula_pipeline("y", ["x"], ["x"], ml.FitSettings(3, 0.1, 0.5))) for n in (5, 500))
+    assert len(many.model.coefficients) == len(few.model.coefficients) == 1
+    assert {f.name for f in many.model.transform(made_up_groups(spark, 5)).schema if f.metadata} == set()
+
+
+def test_scaled_model_keeps_unscaled_terms_beside_scaled_ones(spark):
+    rows = made_up_groups(spark, 4)
+    got = ml.formula_pipeline("y", ["x"], ["x"], ml.FitSettings(5, 0.1, 0.5), scaled=True).fit(rows).transform(rows).collect()
+    deviation = np.std([r.x for r in got], ddof=1)
+    for r in got:
+        assert r.old_features == [r.x, 1.0, r.x]
+        assert r.features[0] == pytest.approx(r.x / deviation)
