@@ -19,7 +19,11 @@ from pyspark.sql import functions as F
 
 from barwise.functions.numeric import intraday_return_pct, round_half_up
 from barwise.operators.ordering import report_head
-from barwise.operators.running import RunningAgg, running_aggregates
+from barwise.operators.running import RunningAgg, running_aggregates, running_passes
+
+RETURN_STATS = {"avg": "average_daily_return", "max": "max_daily_return", "min": "min_daily_return"}
+CUMULATIVE_RETURN = RunningAgg("daily_return_CumSal", "sum", "daily_return")
+
 
 def return_order() -> list[Column]:
     """Return order inside a ticker: best return first, NULL returns last."""
@@ -51,21 +55,22 @@ def with_ticker_substring(df: DataFrame, text: str) -> DataFrame:
     return df.where(F.col("ticker").contains(F.lit(text)))
 
 
+def return_stats(which: tuple[str, ...] = ("avg", "max", "min")) -> list[RunningAgg]:
+    """The running mean, maximum and minimum of the returns, or those of them in ``which``."""
+    return [RunningAgg(RETURN_STATS[f], f, "daily_return") for f in which]
+
+
 def with_return_order_stats(returns: DataFrame, which: tuple[str, ...] = ("avg", "max", "min"),
                             num_blocks: int | None = None) -> DataFrame:
     """Add running ``average_daily_return``, ``max_daily_return`` and
     ``min_daily_return`` per ticker in return order (see module docs)."""
-    names = {"avg": "average_daily_return", "max": "max_daily_return", "min": "min_daily_return"}
-    aggs = [RunningAgg(names[f], f, "daily_return") for f in which]
-    return running_aggregates(returns, "ticker", return_order(), aggs, num_blocks)
+    return running_aggregates(returns, "ticker", return_order(), return_stats(which), num_blocks)
 
 
 def with_cumulative_return(returns: DataFrame, num_blocks: int | None = None) -> DataFrame:
     """Add ``daily_return_CumSal``: per ticker, the running sum of returns in
     date order. NULL returns are skipped; NULL while none has been seen."""
-    return running_aggregates(returns, "ticker", date_order(),
-                              [RunningAgg("daily_return_CumSal", "sum", "daily_return")],
-                              num_blocks)
+    return running_aggregates(returns, "ticker", date_order(), [CUMULATIVE_RETURN], num_blocks)
 
 
 def ticker_day_report(returns: DataFrame, num_blocks: int | None = None) -> DataFrame:
@@ -76,8 +81,8 @@ def ticker_day_report(returns: DataFrame, num_blocks: int | None = None) -> Data
     Unordered; use :func:`newest_first` where order matters (exports).
     """
     base = returns.select("record_id", "date", "open", "close", "daily_return", "volume", "ticker")
-    stats = with_return_order_stats(base, num_blocks=num_blocks)
-    return with_cumulative_return(stats, num_blocks).select(*TICKER_DAY_COLUMNS)
+    passes = [(return_order(), return_stats()), (date_order(), [CUMULATIVE_RETURN])]
+    return running_passes(base, "ticker", passes, num_blocks).select(*TICKER_DAY_COLUMNS)
 
 
 def newest_first(report: DataFrame) -> DataFrame:

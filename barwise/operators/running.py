@@ -1,10 +1,11 @@
 """Running (cumulative) aggregates per group that stay balanced under skew.
 
 A plain ``Window.partitionBy(group)`` puts every row of a group into one task.
-That breaks when one group is huge, for example the group of rows whose
-ticker is NULL, which grows with the data. ``running_aggregates`` computes the
-same ``ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW`` result as a parallel
-prefix scan:
+That is the cheapest way for groups that are small beside a task's usual share, and
+several orders of the same groups then share one exchange. It breaks when one group is huge, for
+example the group of rows whose ticker is NULL, which grows with the data. The groups are therefore
+counted first, and for the large ones the same ``ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW``
+result is computed as a parallel prefix scan:
 
 1. ``repartitionByRange`` on (group, order) cuts the total order into
    ``num_blocks`` contiguous blocks of similar size; Spark samples the keys, so a
@@ -30,13 +31,15 @@ from __future__ import annotations
 from dataclasses import dataclass
 from typing import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from barwise.session import stored
 
 _BLOCK = "_rb_block"
 _FUNCS = ("sum", "count", "max", "min", "avg")
+#: A group of so many rows is never large: a ticker has no more days.
+SMALL_GROUP = 10_000
 
 
 @dataclass(frozen=True)
@@ -82,12 +85,49 @@ def running_aggregates(df: DataFrame, group: str, order: Sequence[Column],
     ``group`` may hold NULLs; the NULL rows form one group. ``order`` is a list
     of sort expressions (with explicit null placement) ending with a unique
     key. The result has the input's rows and columns plus one column per
-    aggregate. Row order is not kept.
+    aggregate. Row order is not kept. With ``num_blocks``, every group is cut into
+    blocks, whatever its size.
     """
-    spark = df.sparkSession
-    if num_blocks is None:
-        num_blocks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return running_passes(df, group, [(order, aggs)], num_blocks)
 
+
+def running_passes(df: DataFrame, group: str, passes: Sequence[tuple[Sequence[Column], Sequence[RunningAgg]]],
+                   num_blocks: int | None = None) -> DataFrame:
+    """Like :func:`running_aggregates` for several orders, each with its own aggregates.
+
+    Groups are counted once, and small ones are moved once for all orders.
+    """
+    if num_blocks is not None:
+        return _in_blocks(df, group, passes, num_blocks)
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sizes = stored(df.groupBy(F.col(group).alias("_rb_group")).agg(F.count(F.lit(1)).alias("_rb_rows")), "group-sizes")
+    facts = sizes.agg(F.sum("_rb_rows").alias("total"), F.max("_rb_rows").alias("largest")).first()
+    limit = max(SMALL_GROUP, (facts.total or 0) // tasks)
+    # A group is large if it outweighs a task's share, so there are fewer of them than tasks.
+    large = F.broadcast(sizes.where(F.col("_rb_rows") > limit))
+    same = F.col(group).eqNullSafe(F.col("_rb_group"))
+    out = df.join(large, same, "left_anti")
+    for order, aggs in passes:
+        rows = Window.partitionBy(group).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        out = out.select("*", *[_running(agg, rows).alias(agg.output) for agg in aggs])
+    if (facts.largest or 0) <= limit:
+        return out
+    return out.unionByName(_in_blocks(df.join(large, same, "left_semi"), group, passes, tasks))
+
+
+def _running(agg: RunningAgg, rows: WindowSpec) -> Column:
+    if agg.func == "avg":
+        return F.try_divide(F.sum(agg.column).over(rows).cast("double"), F.count(agg.column).over(rows))
+    return _agg_fn(agg.func)(agg.column).over(rows)
+
+
+def _in_blocks(df: DataFrame, group: str, passes: Sequence[tuple[Sequence[Column], Sequence[RunningAgg]]], num_blocks: int) -> DataFrame:
+    for order, aggs in passes:
+        df = _prefix_scan(df, group, order, aggs, num_blocks)
+    return df
+
+
+def _prefix_scan(df: DataFrame, group: str, order: Sequence[Column], aggs: Sequence[RunningAgg], num_blocks: int) -> DataFrame:
     partials: dict[str, tuple[str, str]] = {}
     for agg in aggs:
         for kind, name in _partial_names(agg).items():

@@ -130,3 +130,29 @@ def test_hot_group_is_spread_evenly_over_blocks(spark):
     assert max(sizes) <= 2.5 * (60000 / 12)
     hot_blocks = blocks.where(F.col("g") == "HOT").select("_rb_block").distinct().count()
     assert hot_blocks >= 5
+
+
+def test_small_groups_move_once_for_all_orders_and_large_ones_are_cut(spark, monkeypatch):
+    from barwise.operators import running
+
+    # Made-up groups: "big" outweighs a task's share, the others do not.
+    rows = [("big" if i % 3 else f"g{i % 7}", i * 37 % 101, i) for i in range(3000)]
+    df = spark.createDataFrame(rows, "g string, v long, id long")
+    passes = [([F.col("v").desc(), F.col("id").asc()], [RunningAgg("top", "sum", "v")]), ([F.col("id").asc()], [RunningAgg("far", "avg", "v")])]
+    plan = running.running_passes(df, "g", passes)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(g#") == 1
+    monkeypatch.setattr(running, "SMALL_GROUP", 100)
+    got = {r.id: (r.top, r.far) for r in running.running_passes(df, "g", passes).collect()}
+    want = {}
+    for group in {g for g, _, _ in rows}:
+        own = [(v, i) for g, v, i in rows if g == group]
+        total = 0
+        for v, i in sorted(own, key=lambda r: (-r[0], r[1])):
+            total += v
+            want[i] = [total]
+        total = 0
+        for n, (v, i) in enumerate(sorted(own, key=lambda r: r[1]), 1):
+            total += v
+            want[i].append(total / n)
+    assert got.keys() == want.keys()
+    assert all(got[i][0] == want[i][0] and abs(got[i][1] - want[i][1]) < 1e-9 for i in want)
