@@ -17,6 +17,7 @@ from barwise.sources.deliveries import (
     read_price_history,
     read_price_updates,
     typed_bars,
+    typed_fields,
     typed_updates,
 )
 
@@ -51,6 +52,11 @@ def bars(spark: SparkSession, data_dir: str, columns: tuple[str, ...] | None = N
     return typed_bars(raw_history(spark, data_dir), columns=columns)
 
 
+def bar_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed bars of all records, repeated ones included, for steps that keep one version of each bar anyway."""
+    return raw_history(spark, data_dir).select("record_id", *typed_fields())
+
+
 def updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed update lines, one per distinct update_id."""
     return typed_updates(raw_updates(spark, data_dir))

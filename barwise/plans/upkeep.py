@@ -229,7 +229,7 @@ def bar_upsert(spark: SparkSession, data_dir: str, root: str | None = None) -> D
     """
     table = BarTable(spark, root or scratch_path(spark, "bar-table"), period="yyyy")
     if table.read() is None:
-        table.merge(history_versions(tables.bars(spark, data_dir)))
+        table.merge(history_versions(tables.bar_records(spark, data_dir)))
     table.merge(update_versions(tables.updates(spark, data_dir)))
     return table.read()
 

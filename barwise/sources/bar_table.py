@@ -46,9 +46,11 @@ class BarTable:
         self.spark.createDataFrame([(merge, phase, periods)], _LOG).coalesce(1).write.mode("append").parquet(f"{self.root}/log")
 
     def _write(self, bars: DataFrame, folder: str) -> None:
-        # Each period is written by few tasks, and a large one by several.
-        balanced = bars.hint("rebalance", F.col("period"))
-        balanced.write.mode("overwrite").partitionBy("period").option("partitionOverwriteMode", "dynamic").parquet(f"{self.root}/{folder}")
+        bars.write.mode("overwrite").partitionBy("period").option("partitionOverwriteMode", "dynamic").parquet(f"{self.root}/{folder}")
+
+    def _periods(self, bars: DataFrame) -> list[str]:
+        # One row for each period of the calendar.
+        return sorted(row.period for row in bars.select("period").distinct().collect())
 
     def _replace(self, merge: int) -> None:
         self._write(self.spark.read.schema(_BARS).parquet(f"{self.root}/staged/{merge}"), "bars")
@@ -62,16 +64,18 @@ class BarTable:
         phases = self._logged()
         for merge in sorted(merge for merge, seen in phases.items() if "done" not in seen):
             self._replace(merge)
-        incoming = versions.select(*MERGED_COLUMNS, self.period)
-        incoming = stored(incoming, "delivered-bars")
-        # One row for each period of the calendar.
-        periods = sorted(row.period for row in incoming.select("period").distinct().collect())
+        number = max(phases, default=-1) + 1
+        merged = versions.select(MERGED_COLUMNS)
+        if self.read() is not None:
+            merged = stored(merged, "delivered-bars")
+            merged = merged.unionByName(self.read(self._periods(merged.select(self.period))))
+        # Each period is written by few tasks, and a large one by several.
+        balanced = latest_versions(merged).select(*MERGED_COLUMNS, self.period).hint("rebalance", F.col("period"))
+        self._write(balanced, f"staged/{number}")
+        staged = read_parquet_if_present(self.spark, f"{self.root}/staged/{number}", _BARS)
+        periods = [] if staged is None else self._periods(staged)
         if not periods:
             return []
-        current = self.read(periods)
-        merged = incoming.select(MERGED_COLUMNS) if current is None else current.unionByName(incoming.select(MERGED_COLUMNS))
-        number = max(phases, default=-1) + 1
-        self._write(latest_versions(merged).select(*MERGED_COLUMNS, self.period), f"staged/{number}")
         self._log(number, "staged", periods)
         self._replace(number)
         return periods
