@@ -22,10 +22,11 @@ from pyspark.sql import types as T
 
 from barwise.functions.numeric import intraday_return_pct
 from barwise.operators.merge import MERGED_COLUMNS, history_versions, latest_versions, update_versions
-from barwise.operators.running import RunningAgg, running_aggregates
+from barwise.operators.returns import CUMULATIVE_RETURN, return_stats
+from barwise.operators.running import running_passes
 from barwise.plans import tables
 from barwise.plans.bars import TYPED_BARS_CTE
-from barwise.session import materialize, scratch_path
+from barwise.session import scratch_path, stored
 from barwise.sources.bar_table import BarTable
 from barwise.sources.files import read_parquet_if_present
 
@@ -95,13 +96,8 @@ def merged_report(bars: DataFrame, num_blocks: int | None = None) -> DataFrame:
     ret = bars.withColumn("daily_return", intraday_return_pct("open", "close"))
     by_return = [F.col("daily_return").desc_nulls_last(), F.col("date").asc_nulls_first()]
     by_date = [F.col("date").asc_nulls_first()]
-    stats = running_aggregates(ret, "ticker", by_return, [
-        RunningAgg("average_daily_return", "avg", "daily_return"),
-        RunningAgg("max_daily_return", "max", "daily_return"),
-        RunningAgg("min_daily_return", "min", "daily_return")], num_blocks)
-    cum = running_aggregates(stats, "ticker", by_date,
-                             [RunningAgg("daily_return_CumSal", "sum", "daily_return")], num_blocks)
-    return cum.select(*REPORT_COLUMNS, *[c for c in bars.columns if c == "bucket"])
+    stats = running_passes(ret, "ticker", [(by_return, return_stats()), (by_date, [CUMULATIVE_RETURN])], num_blocks)
+    return stats.select(*REPORT_COLUMNS, *[c for c in bars.columns if c == "bucket"])
 
 
 class TickerReportStore:
@@ -142,18 +138,16 @@ class TickerReportStore:
         return next_step, last, (pending[-1].asDict() if pending else None)
 
     # -- writing -----------------------------------------------------------
-    def _write_buckets(self, df: DataFrame, table: str, dynamic: bool) -> None:
+    def _write_buckets(self, df: DataFrame, table: str) -> None:
         # A bucket is written by few tasks, and a large one by several.
-        writer = df.hint("rebalance", F.col("bucket")).write.mode("overwrite").partitionBy("bucket")
-        if dynamic:
-            writer = writer.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self._path(table))
+        df.hint("rebalance", F.col("bucket")).write.mode("overwrite").partitionBy("bucket").parquet(self._path(table))
 
     def _finish(self, step: int, first: int, last: int) -> None:
         """Copy a staged step over the store's buckets and log it committed."""
         for table in ("bars", "report"):
+            # The staged files hold one bucket each, so they are copied as they are.
             staged = self.spark.read.parquet(self._path("staging", table))
-            self._write_buckets(staged, table, dynamic=True)
+            staged.write.mode("overwrite").partitionBy("bucket").option("partitionOverwriteMode", "dynamic").parquet(self._path(table))
         self._log(step, first, last, "committed")
 
     def initialize(self, typed_history: DataFrame) -> bool:
@@ -161,9 +155,8 @@ class TickerReportStore:
         if self.state()[1] is not None:
             return False
         bars = latest_versions(history_versions(typed_history)).withColumn("bucket", self.bucket_of())
-        bars = materialize(bars)
-        self._write_buckets(bars, "bars", dynamic=False)
-        self._write_buckets(merged_report(bars), "report", dynamic=False)
+        self._write_buckets(bars, "bars")
+        self._write_buckets(merged_report(self.spark.read.parquet(self._path("bars"))), "report")
         self._log(0, -1, -1, "committed")
         return True
 
@@ -176,16 +169,15 @@ class TickerReportStore:
         if committed is not None and first <= committed:
             raise ValueError(f"batch {first} is already applied (last committed {committed})")
         chosen = typed_updates.where(F.col("batch_id").between(first, last))
-        incoming = materialize(update_versions(chosen).withColumn("bucket", self.bucket_of()))
+        incoming = stored(update_versions(chosen).withColumn("bucket", self.bucket_of()), "incoming-bars")
         touched = sorted(r.bucket for r in incoming.select("bucket").distinct().collect())
         current = self.spark.read.parquet(self._path("bars")).where(F.col("bucket").isin(touched))
         merged = latest_versions(current.select(*MERGED_COLUMNS).unionByName(
             incoming.select(*MERGED_COLUMNS))).withColumn("bucket", self.bucket_of())
-        merged = materialize(merged)
         # One staging slot: a pending step is always finished before a new one.
-        stage = self._path("staging")
-        merged.write.mode("overwrite").partitionBy("bucket").parquet(f"{stage}/bars")
-        merged_report(merged).write.mode("overwrite").partitionBy("bucket").parquet(f"{stage}/report")
+        self._write_buckets(merged, "staging/bars")
+        staged = self.spark.read.parquet(self._path("staging", "bars"))
+        self._write_buckets(merged_report(staged), "staging/report")
         self._log(step, first, last, "staged")
         self._finish(step, first, last)
 
@@ -243,9 +235,9 @@ def incremental_ticker_report(spark: SparkSession, data_dir: str,
     rest. The final report equals a full recompute.
     """
     store_root = root or scratch_path(spark, "report-store")
-    updates = materialize(tables.updates(spark, data_dir))
+    updates = stored(tables.updates(spark, data_dir), "updates")
     store = TickerReportStore(spark, store_root)
-    store.initialize(tables.bars(spark, data_dir))
+    store.initialize(tables.bar_records(spark, data_dir))
     ids = updates.agg(F.percentile_approx("batch_id", 0.5).alias("mid")).first()
     if ids.mid is not None:
         store.run(updates, until_batch=int(ids.mid))
