@@ -11,10 +11,11 @@ import datetime
 import itertools
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barwise.operators import calendar, correlation, models, signals
+from barwise.operators import calendar, correlation, grouped_regression, models, signals
 from barwise.plans import tables
 from barwise.plans.history import CLEAN_BARS_CTE, clean_bars
 from barwise.session import stored
@@ -73,15 +74,20 @@ def forecast_tuning(spark: SparkSession, data_dir: str, years: Sequence[int] = r
     """
     rows = stored(signals.forecast_rows(clean_bars(spark, data_dir), cutoff), "forecast-rows")
     train = rows.where(F.col("split") == "train").withColumn("year", F.year("target_date"))
-    # One row for each year.
-    sizes = dict(train.groupBy("year").count().collect())
-    before = {year: sum(count for other, count in sizes.items() if other < year) for year in years}
+    columns = [*signals.FORECAST_FEATURES, "label"]
+    _, means, deviations = grouped_regression.column_units(train, columns)
+    # One small matrix for each year. Those of the years before add up to all that a fit needs to know.
+    sums = {row.year: grouped_regression.full_matrix(row.moments, len(columns) + 1)
+            for row in grouped_regression.group_moments(train, "year", columns, means, deviations).collect()}
     found = []
-    for year in (year for year in years if before[year] and year in sizes):
+    for year in years:
+        before = sum(matrix for other, matrix in sums.items() if other < year)
+        if year not in sums or not np.any(before):
+            continue
         for reg_param, elastic_net_param in itertools.product((0.1, 0.3), (0.1, 0.6, 0.8)):
             settings = dataclasses.replace(FORECAST_SETTINGS, reg_param=reg_param, elastic_net_param=elastic_net_param)
-            fitted = models.vector_pipeline(signals.FORECAST_FEATURES, "label", settings).fit(train.where(F.col("year") < year)).stages[-1]
-            found.append((reg_param, elastic_net_param, year, before[year], float(fitted.intercept), fitted.coefficients.toArray().tolist()))
+            intercept, weights = grouped_regression.fit_moments(before, settings, means, deviations)
+            found.append((reg_param, elastic_net_param, year, round(before[0, 0]), intercept, weights))
     fits = spark.createDataFrame(found, "reg_param double, elastic_net_param double, year int, n_train long, intercept double, weights array<double>")
     prediction = sum((F.get("weights", F.lit(i)) * F.col(name) for i, name in enumerate(signals.FORECAST_FEATURES)), F.col("intercept"))
     # A row for each setting and year, so it fits every executor, and all fits are tested in one pass.

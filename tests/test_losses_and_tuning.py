@@ -50,3 +50,21 @@ def test_tuning_tests_each_year_by_earlier_ones(spark, data_root, out_dir):
     chosen = [key for key in totals if key[2]]
     assert len(totals) == 6 and len(chosen) == 1 and sum(totals[chosen[0]]) == min(map(sum, totals.values()))
     assert "test" in {r.split for r in spark.read.parquet(f"{out_dir}/metrics").where("rmse is not null").collect()}
+
+
+def test_fit_from_sums_equals_a_fit_of_the_rows(spark):
+    import numpy as np
+
+    from barwise.operators import grouped_regression as grouped
+    from barwise.operators import models
+
+    # Made-up rows of two years.
+    rng = np.random.default_rng(4)
+    rows = spark.createDataFrame([(2020 + i % 2, float(a), float(b), float(3 * a - b + e + 7)) for i, (a, b, e) in enumerate(rng.normal(2, 3, (200, 3)))],
+                                 "year int, a double, b double, label double")
+    _, means, deviations = grouped.column_units(rows, ["a", "b", "label"])
+    found = {r.year: grouped.full_matrix(r.moments, 4) for r in grouped.group_moments(rows, "year", ["a", "b", "label"], means, deviations).collect()}
+    settings = models.FitSettings(100, 0.3, 0.6)
+    intercept, weights = grouped.fit_moments(found[2020], settings, means, deviations)
+    fit = models.vector_pipeline(["a", "b"], "label", settings).fit(rows.where("year = 2020")).stages[-1]
+    assert np.allclose(weights, fit.coefficients.toArray(), atol=1e-3) and abs(intercept - fit.intercept) < 1e-2
