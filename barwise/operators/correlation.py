@@ -1,13 +1,14 @@
 """Stocks whose returns move together.
 
-Two stocks are compared only if they can share enough days. The calendar is cut into periods, and a pair
-belongs to the period in which the later of the two histories starts. A period gets the stocks that start in it and those that go on long
-enough after its start, each with its returns from then on. Periods with many returns are cut into parts, and each pair of parts is a
-task of its own: matrix products over tickers times days. A task passes on only the nearest peers of each ticker.
+Two stocks are compared only if they can share enough days. The histories are sorted by start and end and stored in slices of some hundred
+stocks. Every two slices that share enough time meet in a join that reads the stored slices again and moves none of them, so what is
+written grows with the returns and not with the pairs. Matrix products over tickers times days then compare the
+stocks of two slices, and only the nearest peers of each ticker are passed on.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,12 +18,13 @@ from pyspark.sql import functions as F
 
 from barwise.session import stored
 
-#: Days in a period of the calendar.
+#: Histories that start in the same period of so many days are sorted by their end.
 PERIOD_DAYS = 180
-#: Returns in a part of a period, on average. A task holds two parts.
-PART_RETURNS = 2_000_000
-#: Tickers that one matrix product takes from each side.
+#: Returns in a stored part, on average. A part holds one or more slices.
+PART_RETURNS = 250_000
+#: Tickers in a slice, at most.
 SLICE_TICKERS = 500
+SLICE_SCHEMA = "first_day int, last_day int, tickers array<string>, sizes array<int>, days binary, changes binary"
 PEERS_SCHEMA = "ticker string, peer string, n_days long, correlation double, rounded double"
 
 
@@ -54,50 +56,49 @@ def _correlations(left: np.ndarray, right: np.ndarray, least_days: int) -> tuple
     return days.astype(np.int64), np.where(enough, found, np.nan)
 
 
-@dataclass
-class _Slice:
-    """Some tickers of a part, by their place among the task's sorted symbols, and their nearest peers so far.
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows of one ticker each as slices of up to ``SLICE_TICKERS``, with the tickers of a slice in order of their symbols."""
+    for batch in batches:
+        for at in range(0, len(batch), SLICE_TICKERS):
+            part = batch.slice(at, SLICE_TICKERS).sort_by("ticker")
+            days, changes = (part[name].flatten().to_numpy() for name in ("day", "change"))
+            values = [days.min(), days.max(), part["ticker"].to_pylist(), part["day"].value_lengths().to_pylist(),
+                      days.astype(np.int32).tobytes(), changes.tobytes()]
+            types = [pa.int32(), pa.int32(), pa.list_(pa.string()), pa.list_(pa.int32()), pa.binary(), pa.binary()]
+            yield pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(values, types)],
+                                             ["first_day", "last_day", "tickers", "sizes", "days", "changes"])
 
-    ``rows`` has a column for each day of the task up to the last one on which any of these tickers has a return.
-    """
 
-    places: np.ndarray
-    starts: np.ndarray
+@dataclass(frozen=True)
+class _Slice:
+    """The tickers of a slice in order of their symbols. ``rows`` has a column for each day of ``calendar``, NaN where there is no return."""
+
+    tickers: pa.Array
+    calendar: np.ndarray
     rows: np.ndarray
-    best: np.ndarray
-
-    def add(self, peers: np.ndarray, days: np.ndarray, values: np.ndarray, k: int) -> None:
-        """Keep the ``k`` best of the peers so far and these; ``best`` holds minus the rounded correlation, peer, days and correlation."""
-        shape = values.shape
-        rounded = np.where(np.isnan(values), np.inf, -np.round(values, 9))
-        # ``peers`` is in order of the symbols, which a stable sort keeps among ties.
-        near = np.argsort(rounded, axis=1, kind="stable")[:, :k]
-        more = [np.take_along_axis(part, near, axis=1) for part in (rounded, np.broadcast_to(peers, shape), days, values)]
-        both = np.concatenate([self.best, np.stack(more).astype(float)], axis=2)
-        order = np.lexsort((both[1], both[0]), axis=1)[:, :k]
-        self.best = np.take_along_axis(both, order[None], axis=2)
-
-
-def _slices(table: pa.Table, tickers: np.ndarray, calendar: np.ndarray) -> list[_Slice]:
-    """The rows of ``table`` in slices of tickers that end at about the same time, so that short histories stay short."""
-    places = np.searchsorted(tickers, np.array(table["ticker"].to_pylist(), object))
-    starts = table["starts"].to_numpy()
-    sizes = table["day"].combine_chunks().value_lengths().to_numpy()
-    columns = np.searchsorted(calendar, table["day"].combine_chunks().flatten().to_numpy())
-    changes = table["change"].combine_chunks().flatten().to_numpy()
-    ends = np.cumsum(sizes)
-    last = np.maximum.reduceat(columns, ends - sizes)
-    found = []
-    by_end = np.argsort(last, kind="stable")
-    for at in range(0, len(by_end), SLICE_TICKERS):
-        chosen = by_end[at:at + SLICE_TICKERS]
-        chosen = chosen[np.argsort(places[chosen])]
-        rows = np.full((len(chosen), last[chosen].max() + 1), np.nan)
-        for row, i in zip(rows, chosen):
-            own = slice(ends[i] - sizes[i], ends[i])
-            row[columns[own]] = changes[own]
-        found.append(_Slice(places[chosen], starts[chosen], rows, np.empty((4, len(chosen), 0))))
-    return found
+
+    @classmethod
+    def read(cls, batch: pa.RecordBatch, row: int, side: str) -> _Slice:
+        tickers, sizes = (batch[f"{side}_{name}"][row].values for name in ("tickers", "sizes"))
+        days, changes = (np.frombuffer(batch[f"{side}_{name}"][row].as_buffer(), kind) for name, kind in (("days", np.int32), ("changes", float)))
+        calendar, columns = np.unique(days, return_inverse=True)
+        rows = np.full((len(tickers), len(calendar)), np.nan)
+        rows[np.repeat(np.arange(len(tickers)), sizes.to_numpy()), columns] = changes
+        return cls(tickers, calendar, rows)
+
+
+def _nearest(tickers: pa.Array, peers: pa.Array, days: np.ndarray, values: np.ndarray, k: int) -> pa.RecordBatch:
+    """The ``k`` nearest of ``peers`` for each of ``tickers``, in the columns of ``PEERS_SCHEMA``."""
+    rounded = np.round(values, 9)
+    # NaN comes last. ``peers`` is in order of the symbols, which a stable sort keeps among ties.
+    near = np.argsort(-rounded, axis=1, kind="stable")[:, :k]
+    row = np.repeat(np.arange(len(tickers)), near.shape[1])
+    column = near.ravel()
+    kept = np.isfinite(values[row, column])
+    row, column = row[kept], column[kept]
+    return pa.RecordBatch.from_arrays([tickers.take(pa.array(row)), peers.take(pa.array(column)), pa.array(days[row, column]),
+                                       pa.array(values[row, column]), pa.array(rounded[row, column])],
+                                      ["ticker", "peer", "n_days", "correlation", "rounded"])
 
 
 def correlated_tickers(returns: DataFrame, k: int = 5, least_days: int = 120, period_days: int = PERIOD_DAYS,
@@ -115,51 +116,36 @@ def correlated_tickers(returns: DataFrame, k: int = 5, least_days: int = 120, pe
                                          (F.min("close_return") < F.max("close_return")).alias("varies"))
     # A ticker has no more returns than the calendar has days. Those that cannot have a peer are left out.
     series = stored(series.where((F.size("steps") >= least_days) & F.col("varies")).drop("varies"), "return-series")
-
-    def period(day: str, back: int = 0):
-        return F.floor((F.col(day) - back) / period_days)
-
-    starts = F.col("period") == period("first_day")
-    left = F.filter("steps", lambda step: step.day >= F.col("period") * period_days)
-    present = series.withColumn("period", F.explode(F.sequence(period("first_day"), period("last_day", least_days - 1)))).select(
-        "period", "ticker", starts.alias("starts"), F.when(starts, F.col("steps")).otherwise(left).alias("steps"))
-    present = present.where(F.size("steps") >= least_days)
-    # One row for each period of the calendar. Where no history starts, there is nothing to compare.
-    periods = present.groupBy("period").agg(F.ceil(F.sum(F.size("steps")) / part_returns).alias("parts"), F.max("starts").alias("any")).where("any").drop("any")
-
-    def nearest(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
-        _, low, high = (value.as_py() for value in key)
-        tickers = np.sort(np.array(table["ticker"].to_pylist(), object))
-        calendar = np.unique(table["day"].combine_chunks().flatten().to_numpy())
-        part = table["part"].to_numpy()
-        own = _slices(table.filter(pa.array(part == low)), tickers, calendar) if (part == low).any() else []
-        other = own if low == high else _slices(table.filter(pa.array(part == high)), tickers, calendar) if (part == high).any() else []
-        for i, a in enumerate(own):
-            for b in other[i:] if low == high else other:
-                width = min(a.rows.shape[1], b.rows.shape[1])
-                counted = a.starts[:, None] | b.starts
-                if width < least_days or not counted.any():
+    total = series.agg(F.sum(F.size("steps"))).first()[0] or 0
+    sorted_by = [F.floor(F.col("first_day") / period_days), F.col("last_day"), F.col("ticker")]
+    parts = series.repartitionByRange(total // part_returns + 1, *sorted_by).sortWithinPartitions(*sorted_by)
+    slices = stored(parts.select("ticker", "steps.day", "steps.change").mapInArrow(_packed, SLICE_SCHEMA)
+                    .withColumn("slice", F.monotonically_increasing_id()), "return-slices")
+
+    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen, left = None, None
+        for batch in batches:
+            for row in range(len(batch)):
+                here, there = batch["left_slice"][row].as_py(), batch["right_slice"][row].as_py()
+                # One slice meets many others in a row.
+                if here != seen:
+                    seen, left = here, _Slice.read(batch, row, "left")
+                right = left if here == there else _Slice.read(batch, row, "right")
+                shared, own, other = np.intersect1d(left.calendar, right.calendar, assume_unique=True, return_indices=True)
+                if len(shared) < least_days:
                     continue
-                days, values = _correlations(a.rows[:, :width], b.rows[:, :width], least_days)
-                # Two histories that both started earlier were compared in an earlier period.
-                values[~counted | (a.places[:, None] == b.places)] = np.nan
-                a.add(b.places, days, values, k)
-                if a is not b:
-                    b.add(a.places, days.T, values.T, k)
-        found = []
-        for a in own if low == high else own + other:
-            rounded, peers, days, values = (part.ravel() for part in a.best)
-            kept = np.isfinite(rounded)
-            names = np.repeat(tickers[a.places], a.best.shape[2])[kept]
-            found.append(pa.table([pa.array(names, pa.string()), pa.array(tickers[peers[kept].astype(int)], pa.string()),
-                                   days[kept].astype(np.int64), values[kept], -rounded[kept]], ["ticker", "peer", "n_days", "correlation", "rounded"]))
-        return pa.concat_tables(found)
-
-    placed = present.join(F.broadcast(periods), "period").withColumn("part", F.pmod(F.xxhash64("ticker"), F.col("parts")))
-    paired = placed.withColumn("partner", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))).select(
-        "period", F.least("part", "partner").alias("low"), F.greatest("part", "partner").alias("high"),
-        "part", "ticker", "starts", "steps.day", "steps.change")
-    peers = paired.groupBy("period", "low", "high").applyInArrow(nearest, PEERS_SCHEMA)
+                days, values = _correlations(left.rows[:, own], right.rows[:, other], least_days)
+                if here == there:
+                    np.fill_diagonal(values, np.nan)
+                else:
+                    yield _nearest(right.tickers, left.tickers, days.T, values.T, k)
+                yield _nearest(left.tickers, right.tickers, days, values, k)
+
+    left, right = (slices.select([F.col(name).alias(f"{side}_{name}") for name in slices.columns]) for side in ("left", "right"))
+    shared_time = F.least("left_last_day", "right_last_day") - F.greatest("left_first_day", "right_first_day") + 1
+    # Every pair of partitions is a task, which reads both from storage.
+    pairs = left.join(right.hint("shuffle_replicate_nl"), (F.col("left_slice") <= F.col("right_slice")) & (shared_time >= least_days))
+    peers = pairs.mapInArrow(compared, PEERS_SCHEMA)
     order = Window.partitionBy("ticker").orderBy(F.desc("rounded"), "peer")
     ranked = peers.withColumn("rank", F.row_number().over(order))
     return ranked.where(F.col("rank") <= k).select("ticker", "rank", "peer", "n_days", "correlation")

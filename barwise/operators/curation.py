@@ -48,6 +48,15 @@ def clean_bars(records: DataFrame) -> DataFrame:
     return latest_versions(records.where(F.col("reason").isNull())).select(*CLEAN_COLUMNS)
 
 
+def clean_closes(records: DataFrame) -> DataFrame:
+    """Ticker, date and close of ``clean_bars``, with each ticker in one partition.
+
+    For steps that follow each ticker through time: they need no exchange of their own, and only what decides over a close is moved.
+    """
+    accepted = records.where(F.col("reason").isNull()).select("ticker", "date", "close", "source", "source_id", "received_at")
+    return latest_versions(accepted.repartition("ticker"), ["close"])
+
+
 def rejected_records(records: DataFrame) -> DataFrame:
     """Each rejected record once, with its raw text and the reason."""
     raw = [f"raw_{name}" for name in BAR_TEXT_FIELDS]

@@ -15,6 +15,8 @@ twice gives the same table.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -45,12 +47,11 @@ def version_rank() -> Column:
     return F.struct(is_update.alias("u"), arrived.alias("t"), F.col("source_id").alias("i"))
 
 
-def latest_versions(versions: DataFrame) -> DataFrame:
-    """One row per (ticker, date): the highest-ranked version."""
-    payload = F.struct(*[F.col(c) for c in (*PAYLOAD, "source", "source_id", "received_at")])
+def latest_versions(versions: DataFrame, columns: Sequence[str] = (*PAYLOAD, "source", "source_id", "received_at")) -> DataFrame:
+    """One row per (ticker, date): the highest-ranked version, with those of its ``columns``."""
+    payload = F.struct(*[F.col(c) for c in columns])
     best = versions.groupBy("ticker", "date").agg(F.max_by(payload, version_rank()).alias("_v"))
-    return best.select("ticker", "date", *[F.col(f"_v.{c}").alias(c)
-                                           for c in (*PAYLOAD, "source", "source_id", "received_at")])
+    return best.select("ticker", "date", *[F.col(f"_v.{c}").alias(c) for c in columns])
 
 
 def upsert(current: DataFrame, incoming: DataFrame) -> DataFrame:

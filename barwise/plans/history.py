@@ -59,6 +59,11 @@ def clean_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return curation.clean_bars(_records(spark, data_dir))
 
 
+def clean_closes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The closes of the clean bars, laid out by ticker."""
+    return curation.clean_closes(_records(spark, data_dir))
+
+
 def clean_bar_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """One clean bar per ticker and day from the history and all updates.
 

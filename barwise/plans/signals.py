@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from barwise.operators import calendar, correlation, grouped_regression, models, signals
 from barwise.plans import tables
-from barwise.plans.history import CLEAN_BARS_CTE, clean_bars
+from barwise.plans.history import CLEAN_BARS_CTE, clean_bars, clean_closes
 from barwise.session import stored
 
 FORECAST_SETTINGS = models.FitSettings(max_iter=10, reg_param=0.3, elastic_net_param=0.8)
@@ -141,7 +141,7 @@ FROM pairs WHERE correlation IS NOT NULL QUALIFY rank <= 5"""
 
 def correlated_stocks(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """The stocks whose returns move most closely with each stock's own, so that they carry the same risk."""
-    return correlation.correlated_tickers(signals.close_returns(clean_bars(spark, data_dir)), k)
+    return correlation.correlated_tickers(signals.close_returns(clean_closes(spark, data_dir)), k)
 
 
 def portfolio_loss_simulation(spark: SparkSession, data_dir: str) -> DataFrame:

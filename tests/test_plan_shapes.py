@@ -5,7 +5,9 @@ import os
 
 import pytest
 
-from barwise.plans import bars, returns, volume
+from barwise.operators.correlation import correlated_tickers
+from barwise.operators.signals import close_returns
+from barwise.plans import bars, history, returns, volume
 
 
 @pytest.fixture(scope="module")
@@ -45,3 +47,10 @@ def test_no_python_in_report_plans(spark, folder, query):
 def test_running_report_uses_broadcast_offsets(spark, folder):
     plan = plan_of(returns.running_avg_return(spark, folder))
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+
+
+def test_comparing_stocks_moves_returns_once_and_no_pairs(spark, folder):
+    returns_by_ticker = close_returns(history.clean_closes(spark, folder))
+    assert plan_of(returns_by_ticker.groupBy("ticker").count()).count("Exchange hashpartitioning") == 1
+    plan = plan_of(correlated_tickers(returns_by_ticker))
+    assert "CartesianProduct" in plan and "FlatMapGroupsInArrow" not in plan
