@@ -135,7 +135,7 @@ def cumulative_return(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ticker_day_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bar with its ticker's running return statistics, in no order; exports sort it."""
-    return ops.ticker_day_report(tables.returns(spark, data_dir, DATE_VOLUME_TICKER))
+    return ops.ticker_day_report(tables.returns(spark, data_dir, DATE_VOLUME_TICKER), counted=tables.raw_history(spark, data_dir))
 
 
 def top_returns(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:

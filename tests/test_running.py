@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from barwise.operators.running import RunningAgg, running_aggregates
+from barwise.operators.running import RunningAgg, running_aggregates, running_passes
 
 AGGS = [RunningAgg("s", "sum", "v"), RunningAgg("c", "count", "v"), RunningAgg("mx", "max", "v"),
         RunningAgg("mn", "min", "v"), RunningAgg("a", "avg", "v")]
@@ -156,3 +156,12 @@ def test_small_groups_move_once_for_all_orders_and_large_ones_are_cut(spark, mon
             want[i].append(total / n)
     assert got.keys() == want.keys()
     assert all(got[i][0] == want[i][0] and abs(got[i][1] - want[i][1]) < 1e-9 for i in want)
+
+
+def test_groups_are_counted_in_the_plainer_table_alone(spark):
+    rows = spark.createDataFrame([("a", 1, 2.0), ("a", 2, 3.0), (None, 3, 5.0)], "g string, i long, x double")
+    passes = [([F.col("i").asc()], [RunningAgg("total", "sum", "x")])]
+    got = running_passes(rows, "g", passes, counted=rows.union(rows)).select("i", "total").collect()
+    assert sorted(map(tuple, got)) == [(1, 2.0), (2, 5.0), (3, 5.0)]
+    # These made-up rows fail as soon as they are read.
+    running_passes(rows.where(F.assert_true(F.col("i") < 0).isNull()), "g", passes, counted=rows)
