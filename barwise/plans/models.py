@@ -67,7 +67,7 @@ PRICE_FORMULA = ml.formula("open", ml.PRICE_NUMERIC, ml.PRICE_CROSSED)
 
 def return_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ticker-day report rows with every return-model input present."""
-    report = return_ops.ticker_day_report(tables.returns(spark, data_dir, DATE_VOLUME_TICKER))
+    report = return_ops.ticker_day_report(tables.returns(spark, data_dir, DATE_VOLUME_TICKER), counted=tables.raw_history(spark, data_dir))
     cols = ["daily_return", *ml.RETURN_NUMERIC, "ticker"]
     return ml.complete_rows(report, cols).select("record_id", "date", *cols)
 
