@@ -175,7 +175,8 @@ def _volume_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     base = tables.returns(spark, data_dir, DATE_VOLUME_TICKER).select(
         "record_id", "date", "open", "close", "daily_return", "volume", "ticker")
-    return ops.with_volume_order_stats(base, others=[(return_ops.return_order(), return_ops.return_stats(("avg",)))])
+    return ops.with_volume_order_stats(base, others=[(return_ops.return_order(), return_ops.return_stats(("avg",)))],
+                                       counted=tables.raw_history(spark, data_dir))
 
 
 def volume_report(spark: SparkSession, data_dir: str) -> DataFrame:
