@@ -196,3 +196,11 @@ def test_scaled_model_keeps_unscaled_terms_beside_scaled_ones(spark):
     for r in got:
         assert r.old_features == [r.x, 1.0, r.x]
         assert r.features[0] == pytest.approx(r.x / deviation)
+
+
+@pytest.mark.parametrize("rows,run,options,numbers", [
+    (models.return_rows, models.return_holdout_run, {}, ml.RETURN_NUMERIC),
+], ids=["return_model_holdout"])
+def test_driver_keeps_one_weight_for_each_plain_number(spark, folder, rows, run, options, numbers):
+    model = run(rows(spark, folder), **options).model.stages[-1]
+    assert len(model.coefficients) == len(model.deviations) == len(numbers)
