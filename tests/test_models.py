@@ -201,7 +201,8 @@ def test_scaled_model_keeps_unscaled_terms_beside_scaled_ones(spark):
 @pytest.mark.parametrize("rows,run,options,numbers", [
     (models.return_rows, models.return_holdout_run, {}, ml.RETURN_NUMERIC),
     (models.return_rows, models.return_model_run, {"scaled": True}, ml.RETURN_NUMERIC),
-], ids=["return_model_holdout", "return_model_scaled"])
+    (models.price_rows, models.price_model_run, {}, ml.PRICE_NUMERIC),
+], ids=["return_model_holdout", "return_model_scaled", "price_model"])
 def test_driver_keeps_one_weight_for_each_plain_number(spark, folder, rows, run, options, numbers):
     model = run(rows(spark, folder), **options).model.stages[-1]
     assert len(model.coefficients) == len(model.deviations) == len(numbers)
