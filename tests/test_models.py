@@ -203,7 +203,8 @@ def test_scaled_model_keeps_unscaled_terms_beside_scaled_ones(spark):
     (models.return_rows, models.return_model_run, {"scaled": True}, ml.RETURN_NUMERIC),
     (models.price_rows, models.price_model_run, {}, ml.PRICE_NUMERIC),
     (models.price_rows, models.price_model_run, {"scaled": True}, ml.PRICE_NUMERIC),
-], ids=["return_model_holdout", "return_model_scaled", "price_model", "price_model_scaled"])
+    (models.price_rows, models.price_holdout_run, {}, ml.PRICE_NUMERIC),
+], ids=["return_model_holdout", "return_model_scaled", "price_model", "price_model_scaled", "price_model_holdout"])
 def test_driver_keeps_one_weight_for_each_plain_number(spark, folder, rows, run, options, numbers):
     model = run(rows(spark, folder), **options).model.stages[-1]
     assert len(model.coefficients) == len(model.deviations) == len(numbers)
