@@ -208,3 +208,11 @@ def test_scaled_model_keeps_unscaled_terms_beside_scaled_ones(spark):
 def test_driver_keeps_one_weight_for_each_plain_number(spark, folder, rows, run, options, numbers):
     model = run(rows(spark, folder), **options).model.stages[-1]
     assert len(model.coefficients) == len(model.deviations) == len(numbers)
+
+
+def test_scoring_sends_no_table_of_tickers_through_the_driver(spark, folder):
+    returns = models.return_rows(spark, folder)
+    for run in (
+        models.return_holdout_run(returns),
+    ):
+        assert "Broadcast" not in run.scored._jdf.queryExecution().executedPlan().toString()
