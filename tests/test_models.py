@@ -214,5 +214,6 @@ def test_scoring_sends_no_table_of_tickers_through_the_driver(spark, folder):
     returns = models.return_rows(spark, folder)
     for run in (
         models.return_holdout_run(returns),
+        models.return_model_run(returns, scaled=True),
     ):
         assert "Broadcast" not in run.scored._jdf.queryExecution().executedPlan().toString()
