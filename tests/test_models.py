@@ -211,9 +211,10 @@ def test_driver_keeps_one_weight_for_each_plain_number(spark, folder, rows, run,
 
 
 def test_scoring_sends_no_table_of_tickers_through_the_driver(spark, folder):
-    returns = models.return_rows(spark, folder)
+    prices, returns = models.price_rows(spark, folder), models.return_rows(spark, folder)
     for run in (
         models.return_holdout_run(returns),
         models.return_model_run(returns, scaled=True),
+        models.price_model_run(prices),
     ):
         assert "Broadcast" not in run.scored._jdf.queryExecution().executedPlan().toString()
