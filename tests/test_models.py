@@ -217,5 +217,6 @@ def test_scoring_sends_no_table_of_tickers_through_the_driver(spark, folder):
         models.return_model_run(returns, scaled=True),
         models.price_model_run(prices),
         models.price_model_run(prices, scaled=True),
+        models.price_holdout_run(prices),
     ):
         assert "Broadcast" not in run.scored._jdf.queryExecution().executedPlan().toString()
