@@ -76,7 +76,9 @@ def test_scaled_features_divide_by_sample_deviation(spark, folder):
 
 
 def test_model_comparison_has_every_model_and_split(spark, folder):
-    rows = models.model_comparison(spark, folder).collect()
+    compared = models.model_comparison(spark, folder)
+    assert "Broadcast" not in compared._jdf.queryExecution().executedPlan().toString()
+    rows = compared.collect()
     keys = {(r.model, r.split) for r in rows}
     assert ("return_model_holdout", "test") in keys and ("price_model", "all") in keys
     assert len(keys) == 9
