@@ -83,6 +83,8 @@ def price_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _encoded(rows: DataFrame, formula_text: str) -> DataFrame:
     stage = ml.formula_stage(formula_text)
+    # The encoder reads the rows several times.
+    rows = stored(rows, "feature-rows")
     encoded = stage.fit(rows).transform(rows)
     return encoded.select("record_id", "date", "ticker", "features", "label")
 

@@ -7,7 +7,7 @@ import pytest
 
 from barwise.operators.correlation import correlated_tickers
 from barwise.operators.signals import close_returns
-from barwise.plans import bars, history, returns, volume
+from barwise.plans import bars, history, models, returns, volume
 
 
 @pytest.fixture(scope="module")
@@ -49,6 +49,11 @@ def test_running_report_uses_broadcast_offsets(spark, folder):
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
 
 
+def test_features_are_encoded_from_stored_bars(spark, folder):
+    plan = plan_of(models.price_features(spark, folder))
+    assert "Exchange" not in plan and "price_history" not in plan
+
+
 def test_comparing_stocks_moves_returns_once_and_no_pairs(spark, folder):
     returns_by_ticker = close_returns(history.clean_closes(spark, folder))
     assert plan_of(returns_by_ticker.groupBy("ticker").count()).count("Exchange hashpartitioning") == 1
