@@ -19,7 +19,7 @@ from barwise.plans import tables
 from barwise.plans.tables import DATE_TICKER, DATE_VOLUME, DATE_VOLUME_TICKER
 from barwise.plans.bars import TYPED_BARS_CTE
 from barwise.plans.returns import TICKER_DAY_CTE
-from barwise.session import materialize, stored
+from barwise.session import materialize
 from barwise.sources.deliveries import typed_bars
 
 _VOLUME_WINDOW = ("PARTITION BY ticker ORDER BY volume DESC NULLS LAST, date ASC NULLS FIRST, "
@@ -417,8 +417,12 @@ FREQUENCY_MEASURES = ("open", "close", "daily_return", "average_daily_return", "
 
 
 def volume_report_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile of the measures of the volume-day and the trading-frequency report, from one pass over the bars."""
-    stats = stored(_volume_statistics(spark, data_dir).withColumn("trading_frequency", ops.trading_frequency_value()), "volume-statistics")
-    parts = [reports.summary_stats(stats, columns).select(F.lit(name).alias("report"), "*")
+    """Profile of the measures of the volume-day and the trading-frequency report, from one pass over the bars.
+
+    Both reports have the same rows, so a measure that stands in both is profiled once.
+    """
+    stats = _volume_statistics(spark, data_dir).withColumn("trading_frequency", ops.trading_frequency_value())
+    profile = reports.summary_stats(stats, list(dict.fromkeys(VOLUME_REPORT_MEASURES + FREQUENCY_MEASURES)))
+    names = [F.when(F.col("column").isin(*columns), F.lit(name))
              for name, columns in (("volume_day_report", VOLUME_REPORT_MEASURES), ("trading_frequency", FREQUENCY_MEASURES))]
-    return parts[0].union(parts[1])
+    return profile.select(F.explode(F.array_compact(F.array(*names))).alias("report"), "*")

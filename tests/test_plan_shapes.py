@@ -49,6 +49,11 @@ def test_running_report_uses_broadcast_offsets(spark, folder):
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
 
 
+def test_volume_profile_takes_one_pass(spark, folder):
+    # One aggregate with its partial step, for both reports.
+    assert plan_of(volume.volume_report_profile(spark, folder)).count("ObjectHashAggregate") == 2
+
+
 def test_features_are_encoded_from_stored_bars(spark, folder):
     plan = plan_of(models.price_features(spark, folder))
     assert "Exchange" not in plan and "price_history" not in plan
