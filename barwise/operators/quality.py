@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barwise.session import materialize
-from barwise.sources.deliveries import BAR_TEXT_FIELDS, distinct_records, typed_fields
+from barwise.sources.deliveries import BAR_TEXT_FIELDS, typed_fields
 
 REASON_ORDER = ("ticker", "date", "price", "volume")
 
@@ -36,15 +36,16 @@ def with_status(typed: DataFrame) -> DataFrame:
 
 def validate_bars(raw_history: DataFrame, key: str = "record_id",
                   stamps: tuple[str, ...] = ()) -> DataFrame:
-    """Type and check each distinct record, keeping its raw text beside it.
+    """Type and check each distinct record, keeping the raw text of a rejected one beside it.
 
     Raw fields are kept as ``raw_<name>`` so a quarantined record can be
-    inspected exactly as delivered.
+    inspected exactly as delivered. They are NULL for valid records, which
+    therefore take less memory while repeated records are removed.
     """
     text = [c for c in BAR_TEXT_FIELDS if c in raw_history.columns]
-    raw = distinct_records(raw_history, key, [key, *stamps, *text])
-    raw_cols = [F.col(c).alias(f"raw_{c}") for c in BAR_TEXT_FIELDS if c in raw.columns]
-    return with_status(raw.select(key, *stamps, *typed_fields(), *raw_cols))
+    typed = raw_history.select(key, *stamps, *typed_fields(), F.struct(*text).alias("_raw"))
+    once = typed.withColumn("_raw", F.when(rejection_reason().isNotNull(), F.col("_raw"))).distinct()
+    return with_status(once.select("*", *[F.col(f"_raw.{c}").alias(f"raw_{c}") for c in text]).drop("_raw"))
 
 
 def route_records(checked: DataFrame, valid_path: str, quarantine_path: str,

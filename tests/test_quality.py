@@ -9,6 +9,13 @@ from barwise.operators.quality import REASON_ORDER, route_records, validate_bars
 from barwise.plans import tables
 
 
+def test_only_rejected_records_carry_their_text(spark, data_root):
+    checked = validate_bars(tables.raw_history(spark, os.path.join(data_root, "odd")))
+    text = F.coalesce(*[F.col(c) for c in checked.columns if c.startswith("raw_")])
+    assert {(r.status, r.text) for r in checked.select("status", text.isNotNull().alias("text")).distinct().collect()} == {
+        ("valid", False), ("rejected", True)}
+
+
 def test_quarantine_keeps_raw_text_and_nothing_is_lost(spark, data_root, out_dir):
     folder = os.path.join(data_root, "odd")
     raw = tables.raw_history(spark, folder)
